@@ -45,7 +45,7 @@ def name_lookups(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
             sources.appointment_types.select("ApptTypeID", "ApptTypeName"))
 
 
-def kpi_from_sums(sums: DataFrame, sources: Sources) -> DataFrame:
+def kpi_from_sums(sums: DataFrame, sources: Sources, keep_sums: bool = False) -> DataFrame:
     """Name the per-id sums and roll them up to the KPI grain with rates."""
     clinics, providers, types = name_lookups(sources)
     named = lookup_join(sums, clinics, "ClinicID")
@@ -54,11 +54,14 @@ def kpi_from_sums(sums: DataFrame, sources: Sources) -> DataFrame:
     rolled = (named.withColumnRenamed("AppointmentDate", "Date").groupBy(*NAME_GRAIN)
               .agg(*[F.sum(c).cast("long").alias(c)
                      for c in ("ApptCount", "CompletedCount", "NoShowCount", "CancelCount", "WaitSum")]))
-    return finish_kpi(rolled)
+    return finish_kpi(rolled, keep_sums)
 
 
-def finish_kpi(rolled: DataFrame) -> DataFrame:
-    """Calendar attributes and two-decimal rates from summed counts."""
+def finish_kpi(rolled: DataFrame, keep_sums: bool = False) -> DataFrame:
+    """Calendar attributes and two-decimal rates from summed counts.
+
+    ``keep_sums`` keeps the exact wait-day total as ``WaitSum`` for pooled means."""
+    extra = ["WaitSum"] if keep_sums else []
     return rolled.select(
         "Date",
         F.year("Date").alias("Year"),
@@ -71,14 +74,15 @@ def finish_kpi(rolled: DataFrame) -> DataFrame:
         pct_2dp("CancelCount", "ApptCount").alias("CancelRatePct"),
         pct_2dp("CompletedCount", "ApptCount").alias("UtilizationPct"),
         mean_2dp("WaitSum", "ApptCount").alias("AvgWaitDays"),
+        *extra,
     )
 
 
-def appointment_kpi(sources: Sources, as_of: str | dt.date | None = None) -> DataFrame:
+def appointment_kpi(sources: Sources, as_of: str | dt.date | None = None, keep_sums: bool = False) -> DataFrame:
     """Daily KPI rows per date, clinic name, provider name, specialty and type name."""
     bounds = reporting_calendar(as_of)
     rows = matched_appointments(sources, KPI_SOURCE_COLUMNS, bounds=bounds, check=("patient",))
-    return kpi_from_sums(partial_kpi_sums(rows), sources)
+    return kpi_from_sums(partial_kpi_sums(rows), sources, keep_sums)
 
 
 DETAIL_SOURCE_COLUMNS = ["AppointmentDate", "BookedDate", "StartTime", "DurationMins", "Status", "PatientID",

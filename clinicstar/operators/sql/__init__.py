@@ -13,8 +13,13 @@ HERE = Path(__file__).parent
 
 
 def statement(name: str) -> str:
-    """The full statement of a query: shared definitions, then its SELECT."""
-    return (HERE / "common_ctes.sql").read_text() + "\n" + (HERE / f"{name}.sql").read_text()
+    """The full statement of a query: shared definitions, then its SELECT.
+
+    A query file that opens with its own ``WITH`` continues the shared list."""
+    body = (HERE / f"{name}.sql").read_text().lstrip()
+    if body[:4].upper() == "WITH":
+        body = "," + body[4:]
+    return (HERE / "common_ctes.sql").read_text() + body
 
 
 def names() -> list[str]:

@@ -48,7 +48,7 @@ def violation_counts(df: DataFrame, table: str) -> DataFrame:
         F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("violations"))
         for i, (name, _) in enumerate(table_rules)]))
     return (counts.select(stacked.alias("v"))
-            .select(F.lit(table).alias("table_name"), "v.rule", F.col("v.violations").cast("long")))
+            .select(F.lit(table).alias("table_name"), "v.rule", F.col("v.violations").cast("long").alias("violations")))
 
 
 def schema_violations(tables: dict[str, DataFrame]) -> DataFrame:
