@@ -244,3 +244,80 @@ def status_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     return quality.namesake_groups(src.clinics, src.providers)
+
+
+# Jobs that write.  Each run writes into a fresh folder of its own under the
+# session's shared checkpoint folder.
+
+def _store(spark: SparkSession, job: str):
+    from .session import new_work_dir
+    from .sources.store import TableStore
+    return TableStore(spark, new_work_dir(spark, job))
+
+
+def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and load clinics, providers and appointment types into raw."""
+    from .plans import warehouse
+    counts, _ = warehouse.load_lookup_tables(_store(spark, "load_lookup_tables"), _sources(spark, data_dir))
+    return counts
+
+
+def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the five extracts, taken as the raw layer, to staging."""
+    from .plans import warehouse
+    counts, _ = warehouse.stage_tables(_store(spark, "stage_tables"), _sources(spark, data_dir))
+    return counts
+
+
+def ingest_appointment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, quarantine, repair and append the appointment extract to raw."""
+    from .plans import warehouse
+    accepted, _ = warehouse.ingest_appointment_extract(_store(spark, "ingest_appointment_extract"),
+                                                       _sources(spark, data_dir).appointments)
+    return accepted
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh from the extracts to the star schema and both views."""
+    from .plans import warehouse
+    return warehouse.build_warehouse(_store(spark, "build_warehouse"), _sources(spark, data_dir))
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the KPI and detail views for SQL users and count their rows."""
+    from .plans import warehouse
+    src = _sources(spark, data_dir)
+    return warehouse.publish_views(spark, marts.appointment_kpi(src), marts.appointment_detail(src))
+
+
+def snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze the KPI and detail rows as snapshots; returns the KPI snapshot."""
+    from .plans import warehouse
+    src = _sources(spark, data_dir)
+    return warehouse.snapshot_extract(_store(spark, "snapshot_extract"), marts.appointment_kpi(src),
+                                      marts.appointment_detail(src))
+
+
+def write_clustered_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write current appointments partitioned by visit month, sorted by clinic and provider."""
+    from .plans import warehouse
+    current = star.current_appointments(_sources(spark, data_dir).appointments)
+    return warehouse.write_clustered_appointments(_store(spark, "write_clustered_appointments"), current)
+
+
+def kpi_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the KPI view as CSV and read it back with its declared schema."""
+    from . import schemas
+    from .plans import warehouse
+    store = _store(spark, "kpi_csv_round_trip")
+    return warehouse.csv_round_trip(spark, marts.appointment_kpi(_sources(spark, data_dir)),
+                                    f"{store.root}/kpi_csv", schemas.KPI)
+
+
+def detail_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detail view as CSV and read it back with its declared schema."""
+    from . import schemas
+    from .plans import warehouse
+    store = _store(spark, "detail_csv_round_trip")
+    return warehouse.csv_round_trip(spark, marts.appointment_detail(_sources(spark, data_dir)),
+                                    f"{store.root}/detail_csv", schemas.DETAIL)

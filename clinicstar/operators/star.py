@@ -140,20 +140,35 @@ def matched_appointments(sources: Sources, columns: tuple[str, ...] | list[str]
     return with_measures(matched)
 
 
-def fact_appointment(sources: Sources) -> DataFrame:
+def dimensions(sources: Sources) -> dict[str, DataFrame]:
+    """The four entity dimensions, by table name."""
+    return {
+        "DimClinic": dim_clinic(sources.clinics),
+        "DimProvider": dim_provider(sources.providers),
+        "DimApptType": dim_appt_type(sources.appointment_types),
+        "DimPatient": dim_patient(sources.patients),
+    }
+
+
+def fact_appointment(sources: Sources, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per current appointment with all four ids matched: surrogate
-    keys, date keys, wait days and status flags."""
+    keys, date keys, wait days and status flags.
+
+    ``dims`` are stored dimensions to take the keys from; by default they
+    are built from ``sources``."""
+    sized = {}
+    if dims is None:
+        dims = dimensions(sources)
+        sized = {"DimClinic": sources.clinics, "DimApptType": sources.appointment_types,
+                 "DimProvider": sources.providers, "DimPatient": patient_ids(sources.patients)}
     current = current_appointments(sources.appointments, [
         "PatientID", "ProviderID", "ClinicID", "ApptTypeID", "BookedDate", "AppointmentDate",
         "StartTime", "DurationMins", "Status"])
-    keyed = lookup_join(current, dim_clinic(sources.clinics).select("ClinicID", "ClinicKey"), "ClinicID",
-                        sized_by=sources.clinics)
-    keyed = lookup_join(keyed, dim_appt_type(sources.appointment_types).select("ApptTypeID", "ApptTypeKey"),
-                        "ApptTypeID", sized_by=sources.appointment_types)
-    keyed = lookup_join(keyed, dim_provider(sources.providers).select("ProviderID", "ProviderKey"),
-                        "ProviderID", sized_by=sources.providers)
-    keyed = lookup_join(keyed, dim_patient(sources.patients).select("PatientID", "PatientKey"),
-                        "PatientID", sized_by=patient_ids(sources.patients))
+    keyed = current
+    for dim, natural, surrogate in (("DimClinic", "ClinicID", "ClinicKey"), ("DimApptType", "ApptTypeID", "ApptTypeKey"),
+                                    ("DimProvider", "ProviderID", "ProviderKey"),
+                                    ("DimPatient", "PatientID", "PatientKey")):
+        keyed = lookup_join(keyed, dims[dim].select(natural, surrogate), natural, sized_by=sized.get(dim))
     flags = status_fn.status_flags("Status")
     return keyed.select(
         "AppointmentID",

@@ -78,11 +78,15 @@ def accepted(df: DataFrame, table: str = "appointments") -> DataFrame:
 def enforce_schema(df: DataFrame, table: str) -> DataFrame:
     """Cast to the declared schema and fail if any row breaks a load rule.
 
-    The check is one aggregate over the table; the time-format rule is left to
-    the appointment quarantine, as the source load does not reject on it."""
+    A load is rejected for a NULL in a required column or a text longer than
+    its declared width.  The check is one aggregate over the table; the
+    time-format rule is left to the appointment quarantine, as the source
+    load does not reject on it."""
     declared = schemas.SOURCE_SCHEMAS[table]
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
-    load_rules = [(n, t) for n, t in rules(table) if not n.startswith("time_format")]
+    load_rules = [(n, t) for n, t in rules(table) if n.startswith(("not_null", "max_length"))]
+    load_rules += [(f"max_length:{name}", F.char_length(name) > width)
+                   for name, width in schemas.EXACT_LENGTH.get(table, {}).items()]
     row = typed.agg(*[F.count_if(t).alias(f"r{i}") for i, (_, t) in enumerate(load_rules)]).first()
     broken = {name: row[f"r{i}"] for i, (name, _) in enumerate(load_rules) if row[f"r{i}"]}
     if broken:

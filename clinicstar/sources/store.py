@@ -1,0 +1,136 @@
+"""A folder of Parquet tables that are replaced or appended without deleting anything.
+
+Every write goes to a new folder ``<root>/<layer>/<table>/run=<run id>``.  A
+write becomes visible only when its run commits, by appending one record per
+written table to the commit log ``<root>/_commits``.  Readers take, per table,
+the latest committed full refresh and every append committed after it.  So:
+
+* a full refresh replaces a table for every reader at once, and several
+  tables written by one run (a whole star schema) switch together;
+* a run that fails before committing leaves the published tables untouched,
+  and can simply be run again;
+* nothing is ever deleted; old folders stay until an operator prunes them.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import run_id as new_run_id
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("run", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("schema", T.StringType()),
+])
+
+PART_COLUMN = "_part"
+
+
+@dataclass(frozen=True)
+class Written:
+    """One table written by a run, not yet visible."""
+
+    layer: str
+    table: str
+    mode: str
+    path: str
+    schema: str
+    part: str | None = None
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def folder(self, layer: str, table: str, run: str) -> str:
+        return f"{self.root}/{layer}/{table}/run={run}"
+
+    def write(self, df: DataFrame, layer: str, table: str, run: str, mode: str = "replace",
+              partition_by: list[str] | None = None) -> Written:
+        """Write ``df`` into a new folder of this run; visible after ``commit``."""
+        path = self.folder(layer, table, run)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return Written(layer, table, mode, path, df.schema.json())
+
+    def write_split(self, df: DataFrame, layer: str, run: str, part_column: str,
+                    tables: dict[str, str], mode: str = "append") -> list[Written]:
+        """Write rows once, split by the value of ``part_column``, as several tables.
+
+        ``tables`` maps a value of ``part_column`` to the table its rows form."""
+        path = self.folder(layer, "+".join(sorted(tables.values())), run)
+        out = df.withColumnRenamed(part_column, PART_COLUMN)
+        out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(path)
+        schema = df.drop(part_column).schema.json()
+        return [Written(layer, table, mode, path, schema, part) for part, table in tables.items()]
+
+    def commit(self, run: str, written: list[Written]) -> None:
+        """Publish every table a run wrote, in one append to the log."""
+        rows = [(run, w.layer, w.table, w.mode, w.path, w.part, w.schema) for w in written]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(self.log_path))
+
+    def log(self) -> list[dict]:
+        try:
+            records = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return []
+            raise
+        return sorted((r.asDict() for r in records), key=lambda r: r["run"])
+
+    def committed_runs(self) -> set[str]:
+        return {r["run"] for r in self.log()}
+
+    def entries(self, layer: str, table: str) -> list[dict]:
+        """Log records that make up the table now: the last refresh and later appends."""
+        records = [r for r in self.log() if r["layer"] == layer and r["table"] == table]
+        last_refresh = max((i for i, r in enumerate(records) if r["mode"] == "replace"), default=None)
+        return records if last_refresh is None else records[last_refresh:]
+
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self.entries(layer, table))
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        entries = self.entries(layer, table)
+        if not entries:
+            raise FileNotFoundError(f"no committed table {layer}.{table} under {self.root}")
+        parts = [self._read_entry(e) for e in entries]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def read_written(self, written: Written) -> DataFrame:
+        """The rows of one write, committed or not (for checks before a commit)."""
+        return self._read_entry({"path": written.path, "part": written.part, "schema": written.schema})
+
+    def _read_entry(self, entry: dict) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        if entry["part"] is None:
+            return self.spark.read.schema(schema).parquet(entry["path"])
+        with_part = T.StructType(schema.fields + [T.StructField(PART_COLUMN, T.StringType())])
+        return (self.spark.read.schema(with_part).parquet(entry["path"])
+                .where(F.col(PART_COLUMN) == entry["part"]).drop(PART_COLUMN))
+
+
+def new_run() -> str:
+    return new_run_id()
