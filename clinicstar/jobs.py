@@ -321,3 +321,38 @@ def detail_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "detail_csv_round_trip")
     return warehouse.csv_round_trip(spark, marts.appointment_detail(_sources(spark, data_dir)),
                                     f"{store.root}/detail_csv", schemas.DETAIL)
+
+
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Stored KPI table after merging the rows loaded since ``cutoff`` into
+    the state built from the rows loaded before it (default: 60 days before
+    the reporting date)."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from . import DEFAULT_AS_OF
+    from .plans import incremental
+    src = _sources(spark, data_dir)
+    split_at = dt.datetime.fromisoformat(cutoff) if cutoff else \
+        dt.datetime.fromisoformat(DEFAULT_AS_OF) - dt.timedelta(days=60)
+    loaded_before = F.col("CreatedAt") < F.lit(split_at)
+    earlier = src.appointments.where(loaded_before)
+    batch = src.appointments.where(~loaded_before | F.col("CreatedAt").isNull())
+    return incremental.incremental_kpi_refresh(_store(spark, "incremental_kpi_refresh"), src, earlier, batch)
+
+
+def stream_appointment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw appointments after streaming the extract through validation and repair."""
+    from .streaming import appointments as streaming
+    store = _store(spark, "stream_appointment_ingest")
+    return streaming.run_ingest(spark, f"{data_dir.rstrip('/')}/appointments.parquet", store,
+                                f"{store.root}/_stream_checkpoint")
+
+
+def stream_appointment_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI table maintained from the appointment stream."""
+    from .streaming import appointments as streaming
+    store = _store(spark, "stream_appointment_kpi")
+    return streaming.run_kpi(spark, f"{data_dir.rstrip('/')}/appointments.parquet", _sources(spark, data_dir),
+                             store, f"{store.root}/_stream_checkpoint")

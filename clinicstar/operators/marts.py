@@ -78,10 +78,17 @@ def finish_kpi(rolled: DataFrame, keep_sums: bool = False) -> DataFrame:
     )
 
 
-def appointment_kpi(sources: Sources, as_of: str | dt.date | None = None, keep_sums: bool = False) -> DataFrame:
-    """Daily KPI rows per date, clinic name, provider name, specialty and type name."""
+def appointment_kpi(sources: Sources, as_of: str | dt.date | None = None, keep_sums: bool = False,
+                    current: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+    """Daily KPI rows per date, clinic name, provider name, specialty and type name.
+
+    ``current`` is a stored current-appointment state to use instead of the
+    extract; ``days`` (one ``Date`` column) limits the result to those dates."""
     bounds = reporting_calendar(as_of)
-    rows = matched_appointments(sources, KPI_SOURCE_COLUMNS, bounds=bounds, check=("patient",))
+    rows = matched_appointments(sources, KPI_SOURCE_COLUMNS, bounds=bounds, check=("patient",), current=current)
+    if days is not None:
+        rows = rows.join(F.broadcast(days.withColumnRenamed("Date", "AppointmentDate")), "AppointmentDate",
+                         "left_semi")
     return kpi_from_sums(partial_kpi_sums(rows), sources, keep_sums)
 
 

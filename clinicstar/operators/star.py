@@ -114,16 +114,21 @@ LOOKUPS = ("clinic", "type", "provider", "patient")
 def matched_appointments(sources: Sources, columns: tuple[str, ...] | list[str] = APPOINTMENT_COLUMNS,
                          bounds: tuple[dt.date, dt.date] | None = None,
                          booked_in_bounds: bool = False,
-                         check: tuple[str, ...] = LOOKUPS) -> DataFrame:
+                         check: tuple[str, ...] = LOOKUPS,
+                         current: DataFrame | None = None) -> DataFrame:
     """Current appointments whose four ids all match a lookup row: the fact's
     rows by natural id, with wait days and flags.
 
     ``bounds`` keeps visits inside the calendar; ``booked_in_bounds`` also
     requires the booking date inside it.  ``check`` names the lookups to
     semi-join here; a caller that inner-joins a lookup later for its
-    attributes leaves it out, since that join drops the same rows."""
+    attributes leaves it out, since that join drops the same rows.  A stored
+    ``current`` state replaces the one derived from the extract."""
     need = set(columns) | {"PatientID", "ProviderID", "ClinicID", "ApptTypeID", "AppointmentDate"}
-    current = current_appointments(sources.appointments, [c for c in APPOINTMENT_COLUMNS if c in need])
+    if current is None:
+        current = current_appointments(sources.appointments, [c for c in APPOINTMENT_COLUMNS if c in need])
+    else:
+        current = current.select("AppointmentID", *[c for c in APPOINTMENT_COLUMNS if c in need])
     if bounds is not None:
         current = current.where(dates.in_range("AppointmentDate", bounds))
         if booked_in_bounds:
