@@ -356,3 +356,17 @@ def stream_appointment_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "stream_appointment_kpi")
     return streaming.run_kpi(spark, f"{data_dir.rstrip('/')}/appointments.parquet", _sources(spark, data_dir),
                              store, f"{store.root}/_stream_checkpoint")
+
+
+def no_show_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show probability for every appointment still scheduled after the reporting date."""
+    from .operators import risk
+    return risk.no_show_risk_scores(_sources(spark, data_dir))
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, provider bars, weekly trend and heatmap from shared snapshots."""
+    from .plans import warehouse
+    src = _sources(spark, data_dir)
+    return warehouse.dashboard_tables(_store(spark, "dashboard_tables"), marts.appointment_kpi(src, keep_sums=True),
+                                      marts.appointment_detail(src))

@@ -200,3 +200,29 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: T.St
     """Export ``df`` as CSV into the new folder ``folder`` and read it back with ``schema``."""
     csv_io.export_csv(df, folder)
     return csv_io.read_csv(spark, folder, schema)
+
+
+def dashboard_tables(store: TableStore, kpi_with_sums: DataFrame, detail: DataFrame,
+                     run: str | None = None) -> DataFrame:
+    """The six result tables behind the dashboard, computed from one shared
+    snapshot of the KPI and detail rows and published together.
+
+    Returns one row per result table: table_name, row_count."""
+    from ..operators import reports
+
+    run = run or new_run()
+    snap = [store.write(kpi_with_sums, "snapshot", "kpi", f"{run}-1"),
+            store.write(detail, "snapshot", "detail", f"{run}-1")]
+    store.commit(f"{run}-1", snap)
+    kpi, rows = store.read("snapshot", "kpi"), store.read("snapshot", "detail")
+    sheets = {
+        "card_no_show_rate": reports.card_no_show_rate(kpi),
+        "card_cancel_rate": reports.card_cancel_rate(kpi),
+        "card_avg_wait_days": reports.card_avg_wait_days(kpi),
+        "no_show_by_provider": reports.no_show_by_provider(kpi),
+        "weekly_no_show_trend": reports.weekly_no_show_trend(kpi),
+        "no_show_heatmap": reports.no_show_heatmap(rows),
+    }
+    written = [store.write(df, "dashboard", name, f"{run}-2") for name, df in sheets.items()]
+    store.commit(f"{run}-2", written)
+    return _counts(store.spark, store, written)
