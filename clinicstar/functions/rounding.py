@@ -27,9 +27,10 @@ def hundredths(numerator: Column | str, denominator: Column | str) -> Column:
 def int_div(x: Column, m: Column) -> Column:
     """Exact floor division of non-negative longs.
 
-    ``x - pmod(x, m)`` is an exact multiple of ``m``, so the floating-point
-    quotient is within rounding error of a small integer and rounds to it."""
-    return F.round((x - F.pmod(x, m)) / m).cast("long")
+    ``x - pmod(x, m)`` is an exact multiple of ``m``, so its decimal quotient
+    has no fractional part and converts to a long without rounding."""
+    exact = (x - F.pmod(x, m)).cast("decimal(38,0)") / m.cast("decimal(38,0)")
+    return exact.cast("long")
 
 
 def to_decimal(hundredths_col: Column, precision: int) -> Column:
