@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ..functions import buckets, dates
 from ..functions.rounding import mean_2dp, pct_2dp
 from ..sources.tables import Sources
-from .joins import lookup_join
-from .star import matched_appointments, patient_ids, reporting_calendar
+from .joins import source_join
+from .star import matched_appointments, patient_semi_join, reporting_calendar
 
 OUTCOMES = (("CompletedCount", "IsCompleted"), ("NoShowCount", "IsNoShow"),
             ("CancelCount", "IsCanceled"), ("RescheduledCount", "IsRescheduled"))
@@ -39,7 +39,7 @@ def status_counts_by_clinic(sources: Sources, as_of=None) -> DataFrame:
     rows = calendar_fact(sources, ["Status"], as_of, check=("type", "provider", "patient"))
     per_id = rows.groupBy("ClinicID").agg(
         F.count(F.lit(1)).alias("ApptCount"), *[F.count_if(flag).alias(name) for name, flag in OUTCOMES])
-    named = lookup_join(per_id, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(per_id, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     return named.groupBy("ClinicName").agg(_sum_long("ApptCount"), *[_sum_long(name) for name, _ in OUTCOMES])
 
 
@@ -49,7 +49,7 @@ def daily_volume_by_clinic(sources: Sources, as_of=None) -> DataFrame:
         F.count(F.lit(1)).alias("ApptCount"), *[F.count_if(flag).alias(name) for name, flag in OUTCOMES],
         F.sum("DurationMins").alias("booked_minutes"),
         F.sum(F.when(F.col("IsCompleted"), F.col("DurationMins")).otherwise(0)).alias("completed_minutes"))
-    named = lookup_join(per_id, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(per_id, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     return named.groupBy("AppointmentDate", "ClinicName").agg(
         _sum_long("ApptCount"), *[_sum_long(name) for name, _ in OUTCOMES],
         _sum_long("booked_minutes"), _sum_long("completed_minutes"))
@@ -63,7 +63,7 @@ def provider_daily_minutes(sources: Sources, as_of=None) -> DataFrame:
         F.sum(F.when(F.col("IsCompleted"), F.col("DurationMins")).otherwise(0)).cast("long")
         .alias("completed_minutes"),
         F.sum(F.when(F.col("IsNoShow"), F.col("DurationMins")).otherwise(0)).cast("long").alias("no_show_minutes"))
-    named = lookup_join(per_id, sources.providers.select("ProviderID", "ProviderName"), "ProviderID")
+    named = source_join(per_id, sources, "providers", sources.providers.select("ProviderID", "ProviderName"), "ProviderID")
     return named.select("ProviderID", "AppointmentDate", "ProviderName", "appointments", "booked_minutes",
                         "completed_minutes", "no_show_minutes")
 
@@ -73,7 +73,8 @@ def wait_days_by_type(sources: Sources, as_of=None) -> DataFrame:
     per_id = rows.groupBy("ApptTypeID").agg(
         F.count(F.lit(1)).alias("n"), F.min("WaitDays").alias("lo"), F.max("WaitDays").alias("hi"),
         F.sum(F.col("WaitDays").cast("long")).alias("total"), F.count_if(F.col("WaitDays") == 0).alias("same_day"))
-    named = lookup_join(per_id, sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
+    named = source_join(per_id, sources, "appointment_types",
+                        sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
     return named.groupBy("ApptTypeName").agg(
         F.sum("n").cast("long").alias("appointments"), F.min("lo").alias("min_wait"), F.max("hi").alias("max_wait"),
         (F.sum("total").cast("double") / F.sum("n")).alias("avg_wait_days"),
@@ -87,7 +88,7 @@ def monthly_clinic_rates(sources: Sources, as_of=None) -> DataFrame:
         F.count(F.lit(1)).alias("ApptCount"), F.count_if("IsNoShow").alias("ns"),
         F.count_if("IsCanceled").alias("cx"), F.count_if("IsCompleted").alias("done"),
         F.sum(F.col("WaitDays").cast("long")).alias("wait"))
-    named = lookup_join(per_id, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(per_id, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     sums = named.groupBy("Year", "Month", "ClinicName").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("ApptCount", "ns", "cx", "done", "wait")])
     return sums.select("Year", "Month", "ClinicName", "ApptCount",
@@ -108,8 +109,8 @@ def provider_scorecard(sources: Sources, as_of=None) -> DataFrame:
         F.avg(F.col("WaitDays").cast("double")).alias("avg_wait_days"),
         F.sum("DurationMins").cast("long").alias("booked_minutes"),
         F.count_distinct("ClinicID").cast("long").alias("clinics"))
-    named = lookup_join(per_id, sources.providers.select("ProviderID", "ProviderName", "Specialty", "ActiveFlag"),
-                        "ProviderID")
+    named = source_join(per_id, sources, "providers",
+                        sources.providers.select("ProviderID", "ProviderName", "Specialty", "ActiveFlag"), "ProviderID")
     n = F.col("appointments").cast("double")
     return named.select("ProviderID", "ProviderName", "Specialty", "ActiveFlag", "appointments", "completed",
                         "no_shows", "canceled", (F.col("completed") / n).alias("completion_rate"),
@@ -120,8 +121,9 @@ def provider_scorecard(sources: Sources, as_of=None) -> DataFrame:
 def type_mix_by_clinic(sources: Sources, as_of=None) -> DataFrame:
     rows = calendar_fact(sources, ["Status"], as_of, check=("provider", "patient"))
     per_id = rows.groupBy("ClinicID", "ApptTypeID").agg(F.count(F.lit(1)).alias("n"))
-    named = lookup_join(per_id, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
-    named = lookup_join(named, sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
+    named = source_join(per_id, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(named, sources, "appointment_types",
+                        sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
     mix = named.groupBy("ClinicName", "ApptTypeName").agg(F.sum("n").cast("long").alias("appointments"))
     return (mix.withColumn("clinic_total", F.sum("appointments").over(Window.partitionBy("ClinicName")).cast("long"))
             .withColumn("share", F.col("appointments").cast("double") / F.col("clinic_total")))
@@ -138,7 +140,7 @@ def rolling_28_day_no_show_rate(sources: Sources, as_of=None, days: int = 28) ->
     rows = calendar_fact(sources, ["Status"], as_of, check=("type", "provider", "patient"))
     daily = rows.groupBy("ClinicID", "AppointmentDate").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("IsNoShow").alias("ns"))
-    named = lookup_join(daily, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(daily, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     per_name = named.groupBy("ClinicName", "AppointmentDate").agg(F.sum("n").alias("n"), F.sum("ns").alias("ns"))
     last_day = F.least(F.date_add("AppointmentDate", days - 1), F.lit(end))
     spread = per_name.select("ClinicName", "n", "ns",
@@ -157,7 +159,7 @@ def _patient_outcomes(sources: Sources) -> DataFrame:
         F.count_if("IsCompleted").alias("completed"), F.count_if("IsNoShow").alias("no_shows"),
         F.count_if("IsCanceled").alias("canceled"), F.count_if("IsRescheduled").alias("rescheduled"),
         F.min("AppointmentDate").alias("first_visit"), F.max("AppointmentDate").alias("last_visit"))
-    return lookup_join(per_patient, patient_ids(sources.patients), "PatientID", "left_semi")
+    return patient_semi_join(per_patient, sources)
 
 
 def patient_attendance_history(sources: Sources) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import Sources
 from .analytics import calendar_fact
-from .joins import lookup_join
+from .joins import source_join
 
 # HyperLogLog sketch size: 2^14 registers, about 0.8 % relative standard error.
 HLL_LG_K = 14
@@ -30,7 +30,7 @@ def approx_distinct_patients_by_clinic_month(sources: Sources, as_of=None) -> Da
     sketches = rows.groupBy(F.year("AppointmentDate").alias("Year"), F.month("AppointmentDate").alias("Month"),
                             "ClinicID").agg(
         F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("PatientID", HLL_LG_K).alias("sketch"))
-    named = lookup_join(sketches, sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    named = source_join(sketches, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     merged = named.groupBy("Year", "Month", "ClinicName").agg(
         F.sum("n").cast("long").alias("appointments"), F.hll_union_agg("sketch").alias("sketch"))
     return merged.select("Year", "Month", "ClinicName", "appointments",
@@ -39,8 +39,8 @@ def approx_distinct_patients_by_clinic_month(sources: Sources, as_of=None) -> Da
 
 def approx_wait_quantiles_by_clinic(sources: Sources, as_of=None) -> DataFrame:
     rows = calendar_fact(sources, ["BookedDate", "Status"], as_of, check=("type", "provider", "patient"))
-    named = lookup_join(rows.select("ClinicID", "WaitDays"), sources.clinics.select("ClinicID", "ClinicName"),
-                        "ClinicID")
+    named = source_join(rows.select("ClinicID", "WaitDays"), sources, "clinics",
+                        sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
     q = F.percentile_approx("WaitDays", [0.5, 0.9], QUANTILE_ACCURACY)
     return (named.groupBy("ClinicName").agg(F.count(F.lit(1)).cast("long").alias("appointments"), q.alias("q"))
             .select("ClinicName", "appointments", F.col("q")[0].cast("int").alias("median_wait"),

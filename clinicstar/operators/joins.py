@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def source_join(big: DataFrame, sources, table: str, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` against a projection of one of the source lookup tables,
+    using the size check that ``sources`` keeps for all of them."""
+    return lookup_join(big, lookup, key, how, small=sources.is_small(table, BROADCAST_MAX_ROWS))
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """Whether ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` rows per task."""
     return df.limit(limit + 1).count() <= limit
@@ -40,15 +46,18 @@ def hot_keys(big: DataFrame, key: str, share: float | None = None) -> DataFrame:
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
                 broadcast_max_rows: int = BROADCAST_MAX_ROWS, share: float | None = None,
-                sized_by: DataFrame | None = None) -> DataFrame:
+                sized_by: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Join ``big`` to ``lookup`` (unique on ``key``): broadcast when the
     lookup is small enough, otherwise a shuffle join with hot keys split off.
 
-    ``sized_by`` is a cheaper DataFrame with the same row count as
-    ``lookup`` to run the size check on."""
+    ``small`` is the answer of a size check the caller already made;
+    otherwise ``sized_by`` (a cheaper DataFrame with at least as many rows as
+    ``lookup``) or ``lookup`` itself is counted, up to the limit."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    if row_count_at_most(sized_by if sized_by is not None else lookup, broadcast_max_rows):
+    if small is None:
+        small = row_count_at_most(sized_by if sized_by is not None else lookup, broadcast_max_rows)
+    if small:
         return big.join(F.broadcast(lookup), key, how)
     hot = F.broadcast(hot_keys(big, key, share))
     hot_lookup = lookup.join(hot, key, "left_semi")

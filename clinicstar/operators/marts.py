@@ -19,7 +19,7 @@ from .. import schemas
 from ..functions import dates
 from ..functions.rounding import mean_2dp, pct_2dp
 from ..sources.tables import Sources
-from .joins import lookup_join
+from .joins import lookup_join, source_join
 from .star import distinct_patients, matched_appointments, reporting_calendar
 
 KPI_SOURCE_COLUMNS = ["AppointmentDate", "BookedDate", "Status", "PatientID", "ProviderID", "ClinicID",
@@ -48,9 +48,9 @@ def name_lookups(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
 def kpi_from_sums(sums: DataFrame, sources: Sources, keep_sums: bool = False) -> DataFrame:
     """Name the per-id sums and roll them up to the KPI grain with rates."""
     clinics, providers, types = name_lookups(sources)
-    named = lookup_join(sums, clinics, "ClinicID")
-    named = lookup_join(named, providers, "ProviderID")
-    named = lookup_join(named, types, "ApptTypeID")
+    named = source_join(sums, sources, "clinics", clinics, "ClinicID")
+    named = source_join(named, sources, "providers", providers, "ProviderID")
+    named = source_join(named, sources, "appointment_types", types, "ApptTypeID")
     rolled = (named.withColumnRenamed("AppointmentDate", "Date").groupBy(*NAME_GRAIN)
               .agg(*[F.sum(c).cast("long").alias(c)
                      for c in ("ApptCount", "CompletedCount", "NoShowCount", "CancelCount", "WaitSum")]))
@@ -100,11 +100,14 @@ def detail_rows(sources: Sources, as_of: str | dt.date | None = None, extra: tup
     """Detail columns plus any of the fact's measures named in ``extra``."""
     bounds = reporting_calendar(as_of)
     rows = matched_appointments(sources, DETAIL_SOURCE_COLUMNS, bounds=bounds, booked_in_bounds=True, check=())
-    detail = lookup_join(rows, sources.clinics.select("ClinicID", "ClinicName", "City", "StateCode"), "ClinicID")
-    detail = lookup_join(detail, sources.providers.select("ProviderID", "ProviderName", "Specialty"), "ProviderID")
-    detail = lookup_join(detail, sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
+    detail = source_join(rows, sources, "clinics",
+                         sources.clinics.select("ClinicID", "ClinicName", "City", "StateCode"), "ClinicID")
+    detail = source_join(detail, sources, "providers",
+                         sources.providers.select("ProviderID", "ProviderName", "Specialty"), "ProviderID")
+    detail = source_join(detail, sources, "appointment_types",
+                         sources.appointment_types.select("ApptTypeID", "ApptTypeName"), "ApptTypeID")
     patients = distinct_patients(sources.patients).select("PatientID", "Gender", "ZipCode", "DOB")
-    detail = lookup_join(detail, patients, "PatientID", sized_by=patients.select("PatientID"))
+    detail = source_join(detail, sources, "patients", patients, "PatientID")
     return detail.select(*[f.name for f in schemas.DETAIL.fields], *extra)
 
 

@@ -17,7 +17,7 @@ from ..functions import dates
 from ..functions import status as status_fn
 from ..sources.tables import Sources
 from . import validate
-from .joins import lookup_join
+from .joins import BROADCAST_MAX_ROWS, lookup_join, source_join
 from .keys import dense_keys
 from .versions import latest_versions, repair_booked_date
 
@@ -100,6 +100,25 @@ def current_appointments(appointments: DataFrame, columns: tuple[str, ...] | lis
     return current
 
 
+FIXED_WIDTH_COLUMNS = ("PatientID", "ProviderID", "ClinicID", "ApptTypeID", "BookedDate", "AppointmentDate",
+                       "DurationMins")
+
+
+def current_measures(appointments: DataFrame, columns: tuple[str, ...] | list[str], days: int = 7) -> DataFrame:
+    """Current state as fixed-width columns only: the requested ids, dates and
+    minutes, ``WaitDays`` and the four status flags (no status text).
+
+    Wait days and flags are row functions, so they are computed before the
+    shuffle and the latest-version pick becomes a hash aggregate."""
+    wanted = [c for c in APPOINTMENT_COLUMNS
+              if c in FIXED_WIDTH_COLUMNS and (c in columns or c in ("BookedDate", "AppointmentDate"))]
+    valid = validate.accepted(appointments, "appointments").select("AppointmentID", "CreatedAt", *wanted, "Status")
+    rows = (repair_booked_date(valid, days)
+            .withColumn("WaitDays", F.datediff("AppointmentDate", "BookedDate"))
+            .withColumns(status_fn.status_flags("Status")).drop("Status"))
+    return latest_versions(rows)
+
+
 def with_measures(df: DataFrame) -> DataFrame:
     """Add ``WaitDays`` and the four status flags of the fact."""
     out = df
@@ -125,24 +144,41 @@ def matched_appointments(sources: Sources, columns: tuple[str, ...] | list[str]
     attributes leaves it out, since that join drops the same rows.  A stored
     ``current`` state replaces the one derived from the extract."""
     need = set(columns) | {"PatientID", "ProviderID", "ClinicID", "ApptTypeID", "AppointmentDate"}
-    if current is None:
-        current = current_appointments(sources.appointments, [c for c in APPOINTMENT_COLUMNS if c in need])
-    else:
+    measured = False
+    if current is not None:
         current = current.select("AppointmentID", *[c for c in APPOINTMENT_COLUMNS if c in need])
+    elif need <= set(FIXED_WIDTH_COLUMNS) | {"Status"}:
+        current = current_measures(sources.appointments, sorted(need))
+        measured = True
+    else:
+        current = current_appointments(sources.appointments, [c for c in APPOINTMENT_COLUMNS if c in need])
     if bounds is not None:
         current = current.where(dates.in_range("AppointmentDate", bounds))
         if booked_in_bounds:
             current = current.where(dates.in_range("BookedDate", bounds))
     matched = current
     if "clinic" in check:
-        matched = lookup_join(matched, sources.clinics.select("ClinicID"), "ClinicID", "left_semi")
+        matched = source_join(matched, sources, "clinics", sources.clinics.select("ClinicID"), "ClinicID", "left_semi")
     if "type" in check:
-        matched = lookup_join(matched, sources.appointment_types.select("ApptTypeID"), "ApptTypeID", "left_semi")
+        matched = source_join(matched, sources, "appointment_types", sources.appointment_types.select("ApptTypeID"),
+                              "ApptTypeID", "left_semi")
     if "provider" in check:
-        matched = lookup_join(matched, sources.providers.select("ProviderID"), "ProviderID", "left_semi")
+        matched = source_join(matched, sources, "providers", sources.providers.select("ProviderID"), "ProviderID",
+                              "left_semi")
     if "patient" in check:
-        matched = lookup_join(matched, patient_ids(sources.patients), "PatientID", "left_semi")
-    return with_measures(matched)
+        matched = patient_semi_join(matched, sources)
+    return matched if measured else with_measures(matched)
+
+
+def patient_semi_join(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Keep rows whose PatientID has a patient record.
+
+    A small patient table is broadcast as is (reloaded copies do no harm to a
+    semi join); a large one is deduplicated first, then joined with hot
+    patients split off."""
+    if sources.is_small("patients", BROADCAST_MAX_ROWS):
+        return rows.join(F.broadcast(sources.patients.select("PatientID")), "PatientID", "left_semi")
+    return lookup_join(rows, patient_ids(sources.patients), "PatientID", "left_semi", small=False)
 
 
 def dimensions(sources: Sources) -> dict[str, DataFrame]:
@@ -161,11 +197,10 @@ def fact_appointment(sources: Sources, dims: dict[str, DataFrame] | None = None)
 
     ``dims`` are stored dimensions to take the keys from; by default they
     are built from ``sources``."""
-    sized = {}
     if dims is None:
         dims = dimensions(sources)
-        sized = {"DimClinic": sources.clinics, "DimApptType": sources.appointment_types,
-                 "DimProvider": sources.providers, "DimPatient": patient_ids(sources.patients)}
+    source_of = {"DimClinic": "clinics", "DimApptType": "appointment_types", "DimProvider": "providers",
+                 "DimPatient": "patients"}
     current = current_appointments(sources.appointments, [
         "PatientID", "ProviderID", "ClinicID", "ApptTypeID", "BookedDate", "AppointmentDate",
         "StartTime", "DurationMins", "Status"])
@@ -173,7 +208,8 @@ def fact_appointment(sources: Sources, dims: dict[str, DataFrame] | None = None)
     for dim, natural, surrogate in (("DimClinic", "ClinicID", "ClinicKey"), ("DimApptType", "ApptTypeID", "ApptTypeKey"),
                                     ("DimProvider", "ProviderID", "ProviderKey"),
                                     ("DimPatient", "PatientID", "PatientKey")):
-        keyed = lookup_join(keyed, dims[dim].select(natural, surrogate), natural, sized_by=sized.get(dim))
+        keyed = lookup_join(keyed, dims[dim].select(natural, surrogate), natural,
+                            small=sources.is_small(source_of[dim], BROADCAST_MAX_ROWS))
     flags = status_fn.status_flags("Status")
     return keyed.select(
         "AppointmentID",

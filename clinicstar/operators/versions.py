@@ -5,17 +5,21 @@ appointment.  The current state keeps, per ``AppointmentID``, the row with the
 greatest ``CreatedAt``; rows equal in id and load time are identical, so the
 choice is unique.
 
-The latest version is found with one aggregate keyed by ``AppointmentID``
-(``max_by`` over a struct of the remaining columns).  Its partial aggregation
-collapses copies inside each input partition before the shuffle, so even an id
-loaded millions of times moves at most one row per input task.  Callers
-project the columns they need first; the struct then carries only those.
+The latest version is found with one aggregate keyed by ``AppointmentID``.
+Its partial aggregation collapses copies inside each input partition before
+the shuffle, so even an id loaded millions of times moves at most one row per
+input task.  When every carried column has a fixed width (ids, dates, flags,
+numbers) each column is picked with its own ``max_by`` and the aggregate runs
+as a hash aggregate; text columns are carried in one struct, which Spark
+aggregates by sorting.  Callers project the columns they need first, and
+turn text into fixed-width values (status flags) where they can.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import status as status_fn
 
@@ -30,9 +34,20 @@ def repair_booked_date(df: DataFrame, days: int = 7) -> DataFrame:
     return df.withColumn("BookedDate", repaired)
 
 
+FIXED_WIDTH_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DateType, T.BooleanType,
+                     T.DoubleType, T.FloatType, T.TimestampType, T.TimestampNTZType)
+
+
 def latest_versions(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``; columns and order kept."""
+    """One row per ``key``: the row with the greatest ``version``; columns and order kept.
+
+    Rows equal in ``key`` and ``version`` must be identical, as reloads are."""
     others = [c for c in df.columns if c != key]
+    fixed = all(isinstance(df.schema[c].dataType, FIXED_WIDTH_TYPES) for c in others)
+    if fixed:
+        picks = [F.max(version).alias(version) if c == version else F.max_by(c, F.col(version)).alias(c)
+                 for c in others]
+        return df.groupBy(key).agg(*picks).select(*df.columns)
     picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 
@@ -20,6 +21,23 @@ class Sources:
     appointment_types: DataFrame
     patients: DataFrame
     appointments: DataFrame
+    _small: dict = field(default_factory=dict, compare=False, repr=False)
+
+    LOOKUP_TABLES = ("clinics", "providers", "appointment_types", "patients")
+
+    def is_small(self, name: str, limit: int) -> bool:
+        """Whether lookup table ``name`` has at most ``limit`` rows.
+
+        The first call checks all four lookup tables in one job that reads at
+        most ``limit + 1`` rows of each per task; the answers are kept."""
+        if limit not in self._small:
+            probes = [getattr(self, t).limit(limit + 1).select(F.lit(t).alias("t")) for t in self.LOOKUP_TABLES]
+            union = probes[0]
+            for probe in probes[1:]:
+                union = union.unionByName(probe)
+            sizes = {r.t: r.n for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            self._small[limit] = {t: sizes.get(t, 0) <= limit for t in self.LOOKUP_TABLES}
+        return self._small[limit][name]
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
