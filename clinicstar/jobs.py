@@ -69,179 +69,221 @@ def upsert_current_appointments(spark: SparkSession, data_dir: str) -> DataFrame
 # Dashboard sheets on the KPI table.
 
 def card_no_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show card: equal-weight mean of the KPI rows' rounded rates, with the pooled rate."""
     return reports.card_no_show_rate(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def card_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancel card: equal-weight mean of the KPI rows' rounded rates, with the pooled rate."""
     return reports.card_cancel_rate(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def card_avg_wait_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card titled 'Utilization', which shows mean wait days, with the pooled mean wait."""
     return reports.card_avg_wait_days(marts.appointment_kpi(_sources(spark, data_dir), keep_sums=True))
 
 
 def kpi_card_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three card values formatted as the dashboard displays them."""
     return reports.kpi_card_labels(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def no_show_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider bars: mean no-show percentage per provider name, pooled rate and bar order."""
     return reports.no_show_by_provider(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def weekly_no_show_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled no-show rate per week number, years folded together."""
     return reports.weekly_no_show_trend(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def weekly_no_show_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled no-show rate per calendar year and week number."""
     return reports.weekly_no_show_trend_by_year(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def weekly_trend_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly no-show trend per clinic name."""
     return reports.weekly_trend_by_clinic(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def no_show_rate_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled no-show rate per specialty, a ratio of sums over the KPI rows."""
     return reports.no_show_rate_by_specialty(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 def monthly_no_show_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled no-show rate per calendar month, a ratio of sums over the KPI rows."""
     return reports.monthly_no_show_rollup(marts.appointment_kpi(_sources(spark, data_dir)))
 
 
 # Dashboard sheets on the detail rows.
 
 def no_show_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate per weekday and two-hour bucket from the detail rows."""
     return reports.no_show_heatmap(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def no_show_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap as a weekday-by-bucket matrix, NULL in empty cells."""
     return reports.no_show_heatmap_matrix(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def heatmap_cell_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday-and-bucket cell's share of that weekday's appointments."""
     return reports.heatmap_cell_share(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def clinic_no_show_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday-by-hour heatmap per clinic name."""
     return reports.clinic_no_show_heatmap(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four documented KPIs pooled over all detail rows."""
     return reports.headline_kpis(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def headline_kpis_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four documented KPIs pooled per clinic name."""
     return reports.headline_kpis_by_clinic(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def no_show_rate_detail_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 'NoShow' rows over appointment ids per clinic name, from the detail rows."""
     return reports.no_show_rate_detail_by_clinic(marts.appointment_detail(_sources(spark, data_dir)))
 
 
 def no_show_by_wait_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate by booking lead-time band."""
     return analytics.no_show_by_wait_band(marts.detail_rows(_sources(spark, data_dir), extra=("IsNoShow",)))
 
 
 def no_show_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate by patient age band at the visit and gender."""
     return analytics.no_show_by_age_gender(marts.detail_rows(_sources(spark, data_dir), extra=("IsNoShow",)))
 
 
 def no_show_by_zip3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate by the first three digits of the patient's zip code."""
     return analytics.no_show_by_zip3(marts.detail_rows(_sources(spark, data_dir), extra=("IsNoShow",)))
 
 
 # Roll-ups of the fact rows.
 
 def status_counts_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointment counts by outcome per clinic name over the calendar."""
     return analytics.status_counts_by_clinic(_sources(spark, data_dir))
 
 
 def daily_volume_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily appointments and booked minutes by outcome per clinic name."""
     return analytics.daily_volume_by_clinic(_sources(spark, data_dir))
 
 
 def provider_daily_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked, completed and no-show minutes per provider id and day."""
     return analytics.provider_daily_minutes(_sources(spark, data_dir))
 
 
 def wait_days_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest, longest and mean wait and same-day share per appointment type name."""
     return analytics.wait_days_by_type(_sources(spark, data_dir))
 
 
 def monthly_clinic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly no-show, cancel and completion percentages and mean wait per clinic name."""
     return analytics.monthly_clinic_rates(_sources(spark, data_dir))
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-provider volume, outcomes, rates, mean wait, booked minutes and clinics served."""
     return analytics.provider_scorecard(_sources(spark, data_dir))
 
 
 def type_mix_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each appointment type's share of a clinic name's appointments."""
     return analytics.type_mix_by_clinic(_sources(spark, data_dir))
 
 
 def rolling_28_day_no_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 28-day no-show rate per clinic name for every calendar day."""
     return analytics.rolling_28_day_no_show_rate(_sources(spark, data_dir))
 
 
 def patient_attendance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-patient outcome counts, first and last visit and no-show rate."""
     return analytics.patient_attendance_history(_sources(spark, data_dir))
 
 
 def top_no_show_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 patients with the most no-shows, for outreach."""
     return analytics.top_no_show_patients(_sources(spark, data_dir))
 
 
 # Approximate reports.
 
 def approx_distinct_patients_by_clinic_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per clinic name and month (HyperLogLog)."""
     return approx.approx_distinct_patients_by_clinic_month(_sources(spark, data_dir))
 
 
 def approx_wait_quantiles_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile wait per clinic name."""
     return approx.approx_wait_quantiles_by_clinic(_sources(spark, data_dir))
 
 
 def approx_busiest_provider_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider-days holding at least a given share of all calendar appointments."""
     return approx.approx_busiest_provider_days(_sources(spark, data_dir))
 
 
 # Data quality.
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each declared-schema rule, per table and rule."""
     return validate.schema_violations(_sources(spark, data_dir).as_dict())
 
 
 def quarantined_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows that ingest rejects, with the first rule each breaks."""
     return validate.quarantined(_sources(spark, data_dir).appointments)
 
 
 def duplicate_appointment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointment ids on several rows: exact reloads versus conflicting versions."""
     return versions.duplicate_keys(_sources(spark, data_dir).appointments)
 
 
 def booked_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract row booked after its visit, with the repaired booking date."""
     return versions.booked_date_repairs(_sources(spark, data_dir).appointments)
 
 
 def derive_cancel_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancel reason each current appointment's status implies."""
     current = star.current_appointments(_sources(spark, data_dir).appointments, ["Status"])
     return versions.derive_cancel_reason(current)
 
 
 def orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current appointments the fact drops for an unknown patient, provider, clinic or type."""
     return quality.orphan_appointments(_sources(spark, data_dir))
 
 
 def out_of_calendar_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact appointments a view drops because a date lies outside the calendar."""
     return quality.out_of_calendar_appointments(_sources(spark, data_dir))
 
 
 def status_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct status string as keyed, its row count and canonical outcome."""
     return quality.status_value_profile(_sources(spark, data_dir).appointments)
 
 
 def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic and provider names carried by several ids."""
     src = _sources(spark, data_dir)
     return quality.namesake_groups(src.clinics, src.providers)
 

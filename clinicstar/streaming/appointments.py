@@ -44,11 +44,10 @@ def appointment_stream(spark: SparkSession, source: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = source.rstrip("/")
+    name = source.rsplit("/", 1)[-1]
     files = spark.read.schema(schemas.APPOINTMENTS).parquet(source).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(source.split("/")[-1]) and \
-            files[0].rstrip("/").split("/")[-1] == source.split("/")[-1]:
-        folder, name = source.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return reader.option("pathGlobFilter", name).parquet(source.rsplit("/", 1)[0])
     return reader.parquet(source)
 
 

@@ -118,3 +118,21 @@ def test_fact_rollups(src):
     assert history[(1,)].appointments == 4 and history[(1,)].first_visit == D("2025-12-29")
     top = analytics.top_no_show_patients(src).collect()
     assert [(r.rank, r.PatientID) for r in top] == [(1, 1), (2, 2)]
+
+
+def test_fact_keys_point_at_the_right_dimension_rows(spark, small_dir):
+    from clinicstar.sources.tables import read_sources
+
+    src = read_sources(spark, small_dir)
+    fact = star.fact_appointment(src)
+    dims = star.dimensions(src)
+    back = (fact.join(dims["DimClinic"], "ClinicKey").join(dims["DimProvider"], "ProviderKey")
+            .join(dims["DimApptType"], "ApptTypeKey").join(dims["DimPatient"], "PatientKey")
+            .select("AppointmentID", "PatientID", "ProviderID", "ClinicID", "ApptTypeID"))
+    current = star.current_appointments(src.appointments).select(
+        "AppointmentID", "PatientID", "ProviderID", "ClinicID", "ApptTypeID")
+    assert back.count() == fact.count()
+    assert back.exceptAll(current).count() == 0
+    for name, key in (("DimClinic", "ClinicKey"), ("DimPatient", "PatientKey")):
+        keys = sorted(r[0] for r in dims[name].select(key).collect())
+        assert keys == list(range(1, len(keys) + 1))
