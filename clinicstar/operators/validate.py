@@ -76,7 +76,13 @@ def accepted(df: DataFrame, table: str = "appointments") -> DataFrame:
 
 
 def enforce_schema(df: DataFrame, table: str) -> DataFrame:
-    """Cast to the declared schema and fail if any row breaks a load rule.
+    """Cast to the declared schema and fail if any row breaks a load rule."""
+    return checked_load(df, table)[0]
+
+
+def checked_load(df: DataFrame, table: str) -> tuple[DataFrame, int]:
+    """Cast to the declared schema, fail if any row breaks a load rule, and
+    return the typed rows with their count (taken in the same pass).
 
     A load is rejected for a NULL in a required column or a text longer than
     its declared width.  The check is one aggregate over the table; the
@@ -87,18 +93,22 @@ def enforce_schema(df: DataFrame, table: str) -> DataFrame:
     load_rules = [(n, t) for n, t in rules(table) if n.startswith(("not_null", "max_length"))]
     load_rules += [(f"max_length:{name}", F.char_length(name) > width)
                    for name, width in schemas.EXACT_LENGTH.get(table, {}).items()]
-    row = typed.agg(*[F.count_if(t).alias(f"r{i}") for i, (_, t) in enumerate(load_rules)]).first()
+    row = typed.agg(F.count(F.lit(1)).alias("rows"),
+                    *[F.count_if(t).alias(f"r{i}") for i, (_, t) in enumerate(load_rules)]).first()
     broken = {name: row[f"r{i}"] for i, (name, _) in enumerate(load_rules) if row[f"r{i}"]}
     if broken:
         raise SchemaViolation(f"{table}: rows break the declared schema: {broken}")
-    return typed
+    return typed, row["rows"]
+
 
+def check_primary_key(df: DataFrame, key: list[str] | str, table: str) -> int:
+    """Fail if any key value occurs on more than one row or is NULL; return the row count.
 
-def check_primary_key(df: DataFrame, key: list[str] | str, table: str) -> None:
-    """Fail if any key value occurs on more than one row (or is NULL)."""
+    One grouped pass: the largest group size and the total come out together."""
     cols = [key] if isinstance(key, str) else list(key)
-    null_key = F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull().cast("int")
-    dupes = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.max(null_key).alias("has_null"))
-             .where((F.col("n") > 1) | (F.col("has_null") == 1)).limit(1).collect())
-    if dupes:
-        raise SchemaViolation(f"{table}: primary key {cols} is not unique, e.g. {dupes[0].asDict()}")
+    null_key = F.greatest(*[F.col(c).isNull().cast("int") for c in cols], F.lit(0))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.max(null_key).alias("has_null"))
+    row = groups.agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.max("has_null").alias("nulls")).first()
+    if (row["most"] or 0) > 1 or (row["nulls"] or 0) > 0:
+        raise SchemaViolation(f"{table}: primary key {cols} is not unique or holds NULL")
+    return int(row["rows"] or 0)

@@ -47,11 +47,11 @@ def load_lookup_tables(store: TableStore, sources: Sources, run: str | None = No
     Returns (row counts per table, the writes) ; fails before writing anything
     if a table breaks its schema."""
     run = run or new_run()
-    checked = {name: validate.enforce_schema(getattr(sources, name), name) for name in LOOKUPS}
-    written = [store.write(df, "raw", name, run) for name, df in checked.items()]
+    checked = {name: validate.checked_load(getattr(sources, name), name) for name in LOOKUPS}
+    written = [store.write(df, "raw", name, run) for name, (df, _) in checked.items()]
     if commit:
         store.commit(run, written)
-    return _counts(store.spark, store, written), written
+    return _counts(store.spark, [(name, rows) for name, (_, rows) in checked.items()]), written
 
 
 def split_extract(store: TableStore, appointments: DataFrame, run: str, mode: str = "append",
@@ -93,22 +93,25 @@ def stage_tables(store: TableStore, raw: Sources, run: str | None = None,
                  commit: bool = True) -> tuple[DataFrame, list[Written]]:
     """Copy the five raw tables to staging unchanged, enforcing the declared schemas."""
     run = run or new_run()
-    checked = {name: validate.enforce_schema(getattr(raw, name), name) for name in TABLE_NAMES}
-    written = [store.write(df, "stg", name, run) for name, df in checked.items()]
+    checked = {name: validate.checked_load(getattr(raw, name), name) for name in TABLE_NAMES}
+    written = [store.write(df, "stg", name, run) for name, (df, _) in checked.items()]
     if commit:
         store.commit(run, written)
-    return _counts(store.spark, store, written), written
+    return _counts(store.spark, [(name, rows) for name, (_, rows) in checked.items()]), written
 
 
-def _counts(spark: SparkSession, store: TableStore, written: list[Written]) -> DataFrame:
-    rows = [(w.table, store.read_written(w).count()) for w in written]
+def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS)
 
 
-def build_star(store: TableStore, stg: Sources, run: str, as_of: str | dt.date | None = None) -> list[Written]:
+def build_star(store: TableStore, stg: Sources, run: str, as_of: str | dt.date | None = None,
+               row_counts: dict | None = None) -> list[Written]:
     """Write the calendar, four dimensions, the fact and both views for one
     run, and check every primary key on what was written.  Nothing is
-    committed here; a failed check raises before the caller commits."""
+    committed here; a failed check raises before the caller commits.
+
+    ``row_counts``, when given, receives the row count of every written table."""
+    row_counts = {} if row_counts is None else row_counts
     written = {"DimDate": store.write(star.dim_date(store.spark, as_of), "dm", "DimDate", run)}
     for name, df in star.dimensions(stg).items():
         written[name] = store.write(df, "dm", name, run)
@@ -117,13 +120,15 @@ def build_star(store: TableStore, stg: Sources, run: str, as_of: str | dt.date |
     written["FactAppointment"] = store.write(fact, "dm", "FactAppointment", run)
     stored["FactAppointment"] = store.read_written(written["FactAppointment"])
     for name, key in DM_KEYS.items():
-        check_primary_key(stored[name], key, f"dm.{name}")
+        row_counts[name] = check_primary_key(stored[name], key, f"dm.{name}")
     kpi = marts.kpi_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
                               stored["DimProvider"], stored["DimApptType"])
     detail = marts.detail_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
                                     stored["DimProvider"], stored["DimApptType"], stored["DimPatient"])
     written[VIEW_KPI] = store.write(kpi, "dm", VIEW_KPI, run)
     written[VIEW_DETAIL] = store.write(detail, "dm", VIEW_DETAIL, run)
+    for name in (VIEW_KPI, VIEW_DETAIL):
+        row_counts[name] = store.read_written(written[name]).count()
     return list(written.values())
 
 
@@ -140,22 +145,26 @@ def build_warehouse(store: TableStore, sources: Sources, as_of: str | dt.date |
     run = run or new_run()
     raw_run, stg_run, dm_run = f"{run}-1raw", f"{run}-2stg", f"{run}-3dm"
 
-    lookups = {name: validate.enforce_schema(getattr(sources, name), name) for name in LOOKUPS}
-    raw_written = [store.write(df, "raw", name, raw_run) for name, df in lookups.items()]
+    lookups = {name: validate.checked_load(getattr(sources, name), name) for name in LOOKUPS}
+    raw_written = [store.write(df, "raw", name, raw_run) for name, (df, _) in lookups.items()]
     raw_written.append(store.write(_declared(sources.patients, "patients"), "raw", "patients", raw_run))
-    raw_written += list(split_extract(store, sources.appointments, raw_run, mode="replace"))
+    accepted, quarantine = split_extract(store, sources.appointments, raw_run, mode="replace")
+    raw_written += [accepted, quarantine]
     store.commit(raw_run, raw_written)
 
     raw = Sources(**{name: store.read("raw", name) for name in TABLE_NAMES})
-    _, stg_written = stage_tables(store, raw, stg_run)
+    stg_counts, stg_written = stage_tables(store, raw, stg_run)
 
     stg = Sources(**{name: store.read("stg", name) for name in TABLE_NAMES})
-    dm_written = build_star(store, stg, dm_run, as_of)
+    dm_counts: dict = {}
+    dm_written = build_star(store, stg, dm_run, as_of, dm_counts)
     store.commit(dm_run, dm_written)
 
     publish_views(spark, store.read("dm", VIEW_KPI), store.read("dm", VIEW_DETAIL))
-    rows = [(w.layer, w.table, store.read_written(w).count())
-            for w in raw_written + stg_written + dm_written if w.layer != "raw" or w.table in TABLE_NAMES]
+    staged = {r.table_name: r.row_count for r in stg_counts.collect()}
+    rows = ([("raw", name, staged[name]) for name in TABLE_NAMES]
+            + [("stg", name, staged[name]) for name in TABLE_NAMES]
+            + [("dm", w.table, dm_counts[w.table]) for w in dm_written])
     return spark.createDataFrame(rows, LAYER_COUNTS)
 
 
@@ -225,4 +234,4 @@ def dashboard_tables(store: TableStore, kpi_with_sums: DataFrame, detail: DataFr
     }
     written = [store.write(df, "dashboard", name, f"{run}-2") for name, df in sheets.items()]
     store.commit(f"{run}-2", written)
-    return _counts(store.spark, store, written)
+    return _counts(store.spark, [(w.table, store.read_written(w).count()) for w in written])
