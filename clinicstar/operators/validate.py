@@ -19,27 +19,32 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 
-TIME_PATTERN = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+TIME_PATTERN = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
 
 
 class SchemaViolation(ValueError):
     """A load broke the declared schema or a primary key."""
 
 
-def rules(table: str) -> list[tuple[str, Column]]:
-    """(rule name, violation test) pairs of a source table, in checking order."""
-    out: list[tuple[str, Column]] = []
+def rule_tests(table: str) -> list[tuple[str, str]]:
+    """(rule name, violation test as a SQL expression) pairs of a source table, in checking order."""
+    out: list[tuple[str, str]] = []
     for name in schemas.required_columns(table):
-        out.append((f"not_null:{name}", F.col(name).isNull()))
+        out.append((f"not_null:{name}", f"`{name}` IS NULL"))
     for name in schemas.TIME_COLUMNS.get(table, ()):
-        out.append((f"time_format:{name}", ~F.col(name).rlike(TIME_PATTERN)))
+        out.append((f"time_format:{name}", f"NOT `{name}` RLIKE '{TIME_PATTERN}'"))
     for name, limit in schemas.MAX_LENGTH.get(table, {}).items():
-        out.append((f"max_length:{name}", F.char_length(name) > limit))
+        out.append((f"max_length:{name}", f"char_length(`{name}`) > {limit}"))
     for name, width in schemas.EXACT_LENGTH.get(table, {}).items():
-        out.append((f"exact_length:{name}", F.char_length(name) != width))
+        out.append((f"exact_length:{name}", f"char_length(`{name}`) <> {width}"))
     return out
 
 
+def rules(table: str) -> list[tuple[str, Column]]:
+    """(rule name, violation test) pairs of a source table, in checking order."""
+    return [(name, F.expr(test)) for name, test in rule_tests(table)]
+
+
 def violation_counts(df: DataFrame, table: str) -> DataFrame:
     """One row per rule of ``table``: table_name, rule, violations (rows breaking it)."""
     table_rules = rules(table)
@@ -61,8 +66,12 @@ def schema_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def first_broken_rule(table: str) -> Column:
-    """Name of the first rule a row breaks, or NULL when it breaks none."""
-    return F.coalesce(*[F.when(test, F.lit(name)) for name, test in rules(table)])
+    """Name of the first rule a row breaks, or NULL when it breaks none.
+
+    A NULL test result (a NULL value under a length or format rule) does not
+    count as broken."""
+    branches = " ".join(f"WHEN coalesce({test}, false) THEN '{name}'" for name, test in rule_tests(table))
+    return F.expr(f"CASE {branches} END")
 
 
 def quarantined(df: DataFrame, table: str = "appointments") -> DataFrame:

@@ -28,15 +28,16 @@ class Sources:
     def is_small(self, name: str, limit: int) -> bool:
         """Whether lookup table ``name`` has at most ``limit`` rows.
 
-        The first call checks all four lookup tables in one job that reads at
-        most ``limit + 1`` rows of each per task; the answers are kept."""
+        The first call counts all four lookup tables in one job and keeps the
+        answers.  The count reads no column, so on Parquet it reads only the
+        row-group footers."""
         if limit not in self._small:
-            probes = [getattr(self, t).limit(limit + 1).select(F.lit(t).alias("t")) for t in self.LOOKUP_TABLES]
+            probes = [getattr(self, t).select(F.lit(t).alias("t")) for t in self.LOOKUP_TABLES]
             union = probes[0]
             for probe in probes[1:]:
                 union = union.unionByName(probe)
-            sizes = {r.t: r.n for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-            self._small[limit] = {t: sizes.get(t, 0) <= limit for t in self.LOOKUP_TABLES}
+            row = union.agg(*[F.count_if(F.col("t") == t).alias(t) for t in self.LOOKUP_TABLES]).first()
+            self._small[limit] = {t: row[t] <= limit for t in self.LOOKUP_TABLES}
         return self._small[limit][name]
 
     def as_dict(self) -> dict[str, DataFrame]:

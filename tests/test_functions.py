@@ -80,3 +80,26 @@ def test_flags_never_null(spark):
                                                   (1234.5, 2, "1,234.50%"), (-0.25, 1, "-0.3%"), (0.5, 2, "0.50%")])
 def test_percent_label(spark, value, decimals, label):
     assert one(spark, labels.percent_label(F.lit(value), decimals)) == label
+
+
+@pytest.mark.parametrize("count,total", [(1, 32), (7, 13), (0, 9), (13, 13), (5, 40)])
+def test_named_and_column_forms_agree(spark, count, total):
+    df = spark.createDataFrame([(count, total, -count * 41, total)], "c long, n long, w long, m long")
+    row = df.select(rounding.pct_2dp("c", "n").alias("a"), rounding.pct_2dp(F.col("c"), F.col("n")).alias("b"),
+                    rounding.mean_2dp("w", "m").alias("x"), rounding.mean_2dp(F.col("w"), F.col("m")).alias("y")
+                    ).first()
+    assert row.a == row.b and row.x == row.y
+
+
+@pytest.mark.parametrize("start,rule", [("08:00:00", None), ("23:59:59", None), ("24:00:00", "time_format:StartTime"),
+                                        ("8:00:00", "time_format:StartTime"), ("08:00:00\n", "time_format:StartTime"),
+                                        ("08:60:00", "time_format:StartTime"), (None, "not_null:StartTime")])
+def test_time_format_rule(spark, start, rule):
+    import datetime as dt
+
+    from clinicstar import schemas
+    from clinicstar.operators import validate
+    row = (1, 1, 1, 1, 1, dt.date(2026, 1, 1), dt.date(2026, 1, 2), start, 20, "Completed", None,
+           dt.datetime(2026, 1, 1))
+    df = spark.createDataFrame([row], schemas.APPOINTMENTS)
+    assert df.select(validate.first_broken_rule("appointments").alias("r")).first().r == rule
