@@ -9,6 +9,9 @@ the latest committed full refresh and every append committed after it.  So:
   tables written by one run (a whole star schema) switch together;
 * a run that fails before committing leaves the published tables untouched,
   and can simply be run again;
+* a table partitioned by a column can have some of its partitions replaced
+  (``replace_parts``): the run writes only those partitions, and readers take
+  each partition from the latest write that covers it;
 * nothing is ever deleted; old folders stay until an operator prunes them.
 """
 
@@ -32,6 +35,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("part", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("part_column", T.StringType()),
+    T.StructField("parts", T.StringType()),
 ])
 
 PART_COLUMN = "_part"
@@ -47,6 +52,8 @@ class Written:
     path: str
     schema: str
     part: str | None = None
+    part_column: str | None = None
+    parts: tuple[str, ...] | None = None
 
 
 class TableStore:
@@ -62,14 +69,22 @@ class TableStore:
         return f"{self.root}/{layer}/{table}/run={run}"
 
     def write(self, df: DataFrame, layer: str, table: str, run: str, mode: str = "replace",
-              partition_by: list[str] | None = None) -> Written:
-        """Write ``df`` into a new folder of this run; visible after ``commit``."""
+              partition_by: list[str] | None = None, parts: list[str] | None = None) -> Written:
+        """Write ``df`` into a new folder of this run; visible after ``commit``.
+
+        With ``mode="replace_parts"``, ``df`` holds the new contents of the
+        partitions ``parts`` (values of the single ``partition_by`` column, as
+        text); every other partition keeps its earlier contents."""
         path = self.folder(layer, table, run)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return Written(layer, table, mode, path, df.schema.json())
+        part_column = partition_by[0] if partition_by and len(partition_by) == 1 else None
+        if mode == "replace_parts" and (part_column is None or parts is None):
+            raise ValueError("replace_parts needs one partition column and the list of parts")
+        return Written(layer, table, mode, path, df.schema.json(), None, part_column,
+                       tuple(parts) if parts is not None else None)
 
     def write_split(self, df: DataFrame, layer: str, run: str, part_column: str,
                     tables: dict[str, str], mode: str = "append") -> list[Written]:
@@ -84,7 +99,8 @@ class TableStore:
 
     def commit(self, run: str, written: list[Written]) -> None:
         """Publish every table a run wrote, in one append to the log."""
-        rows = [(run, w.layer, w.table, w.mode, w.path, w.part, w.schema) for w in written]
+        rows = [(run, w.layer, w.table, w.mode, w.path, w.part, w.schema, w.part_column,
+                 json.dumps(list(w.parts)) if w.parts is not None else None) for w in written]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
 
@@ -113,16 +129,33 @@ class TableStore:
         entries = self.entries(layer, table)
         if not entries:
             raise FileNotFoundError(f"no committed table {layer}.{table} under {self.root}")
-        parts = [self._read_entry(e) for e in entries]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
+        frames = []
+        replaced: set[str] = set()
+        for entry in reversed(entries):
+            df = self._read_entry(entry)
+            column = entry.get("part_column")
+            if column and replaced:
+                df = df.where(~F.col(column).cast("string").isin(sorted(replaced)))
+            if entry["mode"] == "replace_parts":
+                replaced |= set(json.loads(entry["parts"]))
+            frames.append(df)
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
         return out
 
     def read_written(self, written: Written) -> DataFrame:
         """The rows of one write, committed or not (for checks before a commit)."""
         return self._read_entry({"path": written.path, "part": written.part, "schema": written.schema})
 
+    def partitions_of(self, layer: str, table: str, parts: list[str]) -> DataFrame:
+        """The committed rows of some partitions of a partitioned table."""
+        entries = self.entries(layer, table)
+        column = next((e["part_column"] for e in entries if e.get("part_column")), None)
+        if column is None:
+            raise ValueError(f"{layer}.{table} is not partitioned")
+        return self.read(layer, table).where(F.col(column).cast("string").isin(sorted(parts)))
+
     def _read_entry(self, entry: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
         if entry["part"] is None:

@@ -89,5 +89,5 @@ def run_kpi(spark: SparkSession, source: str, sources: Sources, store: TableStor
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if store.exists(incremental.STATE, incremental.KPI_TABLE):
-        return store.read(incremental.STATE, incremental.KPI_TABLE)
+        return incremental.stored_kpi(store)
     return spark.createDataFrame([], schemas.KPI)

@@ -32,9 +32,9 @@ def test_refresh_of_same_batch_twice_changes_nothing(spark, scratch, small_dir):
     src = read_sources(spark, small_dir)
     store = TableStore(spark, scratch)
     incremental.refresh(store, src, src.appointments)
-    first = sorted(map(tuple, store.read(incremental.STATE, incremental.KPI_TABLE).collect()))
+    first = sorted(map(tuple, incremental.stored_kpi(store).collect()))
     incremental.refresh(store, src, src.appointments)
-    assert sorted(map(tuple, store.read(incremental.STATE, incremental.KPI_TABLE).collect())) == first
+    assert sorted(map(tuple, incremental.stored_kpi(store).collect())) == first
 
 
 def _split_files(spark, appointments, folder, parts):

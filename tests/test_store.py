@@ -1,0 +1,39 @@
+"""The table store: runs publish together, partitions can be replaced, nothing is deleted."""
+
+from pyspark.sql import functions as F
+
+from clinicstar.sources.store import TableStore
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_replace_append_and_uncommitted_writes(spark, scratch):
+    store = TableStore(spark, scratch)
+    a = store.write(spark.createDataFrame([(1, "a")], "k int, v string"), "raw", "t", "r1")
+    assert not store.exists("raw", "t")
+    store.commit("r1", [a])
+    b = store.write(spark.createDataFrame([(2, "b")], "k int, v string"), "raw", "t", "r2", mode="append")
+    store.commit("r2", [b])
+    store.write(spark.createDataFrame([(9, "never")], "k int, v string"), "raw", "t", "r3")
+    assert rows(store.read("raw", "t")) == [(1, "a"), (2, "b")]
+    c = store.write(spark.createDataFrame([(3, "c")], "k int, v string"), "raw", "t", "r4")
+    store.commit("r4", [c])
+    assert rows(store.read("raw", "t")) == [(3, "c")]
+    assert rows(store.read_written(a)) == [(1, "a")]
+
+
+def test_replace_parts_keeps_other_partitions(spark, scratch):
+    store = TableStore(spark, scratch)
+    base = spark.createDataFrame([(1, "x", "m1"), (2, "y", "m2"), (3, "z", "m3")], "k int, v string, p string")
+    store.commit("r1", [store.write(base, "state", "t", "r1", partition_by=["p"])])
+    new_m2 = spark.createDataFrame([(2, "y2", "m2"), (4, "w", "m2")], "k int, v string, p string")
+    store.commit("r2", [store.write(new_m2, "state", "t", "r2", mode="replace_parts", partition_by=["p"],
+                                    parts=["m2"])])
+    emptied = spark.createDataFrame([], "k int, v string, p string")
+    store.commit("r3", [store.write(emptied, "state", "t", "r3", mode="replace_parts", partition_by=["p"],
+                                    parts=["m3"])])
+    got = rows(store.read("state", "t").select("k", "v", F.col("p").cast("string")))
+    assert got == [(1, "x", "m1"), (2, "y2", "m2"), (4, "w", "m2")]
+    assert rows(store.partitions_of("state", "t", ["m2"]).select("k")) == [(2,), (4,)]
