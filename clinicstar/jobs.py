@@ -412,3 +412,14 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     return warehouse.dashboard_tables(_store(spark, "dashboard_tables"), marts.appointment_kpi(src, keep_sums=True),
                                       marts.appointment_detail(src))
+
+
+def no_show_by_type_and_wait_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate per appointment type name and booking lead-time band."""
+    return analytics.no_show_by_type_and_wait_band(
+        marts.detail_rows(_sources(spark, data_dir), extra=("IsNoShow",)))
+
+
+def new_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with their first visit in each month, beside the month's visiting patients."""
+    return analytics.new_patients_by_month(_sources(spark, data_dir))

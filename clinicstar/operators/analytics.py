@@ -201,3 +201,33 @@ def no_show_by_age_gender(detail_flags: DataFrame) -> DataFrame:
 
 def no_show_by_zip3(detail_flags: DataFrame) -> DataFrame:
     return _band_rates(detail_flags, buckets.zip3("ZipCode"), "zip3")
+
+
+def no_show_by_type_and_wait_band(detail_flags: DataFrame) -> DataFrame:
+    """No-show rate per appointment type name and booking lead-time band: which
+    visit types lose most patients when the wait grows."""
+    banded = detail_flags.withColumn("wait_band", buckets.wait_band("WaitDays"))
+    return (banded.groupBy("ApptTypeName", "wait_band")
+            .agg(F.count(F.lit(1)).alias("appointments"), F.count_if("IsNoShow").alias("no_shows"))
+            .select("ApptTypeName", "wait_band",
+                    buckets.position_in("wait_band", buckets.WAIT_BANDS).alias("band_position"),
+                    "appointments", "no_shows",
+                    (F.col("no_shows").cast("double") / F.col("appointments")).alias("no_show_rate")))
+
+
+def new_patients_by_month(sources: Sources) -> DataFrame:
+    """Patients whose first fact visit falls in each calendar month, with the
+    month's visiting patients: how fast the panel grows.
+
+    First visits come from one aggregate per patient (partial aggregation keeps
+    a busy patient's rows out of a single task), then a count per month."""
+    history = _patient_outcomes(sources).select("PatientID", "first_visit")
+    rows = matched_appointments(sources, ["Status"], check=("clinic", "type", "provider", "patient"))
+    month = F.trunc("AppointmentDate", "month")
+    visiting = (rows.select("PatientID", month.alias("month")).distinct()
+                .groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("visiting_patients")))
+    new = (history.groupBy(F.trunc("first_visit", "month").alias("month"))
+           .agg(F.count(F.lit(1)).cast("long").alias("new_patients")))
+    return (visiting.join(new, "month", "left")
+            .select(F.col("month").alias("visit_month"), F.coalesce("new_patients", F.lit(0)).alias("new_patients"),
+                    "visiting_patients"))
