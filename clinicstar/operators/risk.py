@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import buckets, dates
 from ..functions import status as status_fn
-from ..session import checkpoint_root
+from ..session import materialize
 from ..sources.tables import Sources
-from .joins import lookup_join
+from .joins import BROADCAST_MAX_ROWS, lookup_join
 from .star import matched_appointments
 
 ROW_COLUMNS = ["AppointmentDate", "BookedDate", "StartTime", "Status", "PatientID", "ProviderID", "ClinicID",
@@ -63,15 +63,16 @@ class RiskModel:
     patients: DataFrame
     model: PipelineModel
     smoothing: float
+    small: dict[str, bool]
 
 
 def _with_evidence(rows: DataFrame, tables: dict[str, DataFrame], patients: DataFrame, prior: float,
-                   smoothing: float, leave_one_out: bool) -> DataFrame:
+                   smoothing: float, leave_one_out: bool, small: dict[str, bool]) -> DataFrame:
     out = rows.withColumns({f"_cat_{name}": expr for name, expr in categories().items()})
     for name, table in tables.items():
-        out = lookup_join(out, table, f"_cat_{name}", "left")
+        out = lookup_join(out, table, f"_cat_{name}", "left", small=small[name])
         out = out.withColumn(f"ev_{name}", F.coalesce(F.col(f"ev_{name}"), F.lit(0.0)))
-    out = lookup_join(out, patients, "PatientID", "left")
+    out = lookup_join(out, patients, "PatientID", "left", small=small["patient"])
     n = F.coalesce(F.col("_p_n"), F.lit(0)).cast("double")
     ns = F.coalesce(F.col("_p_ns"), F.lit(0)).cast("double")
     if leave_one_out:
@@ -89,13 +90,18 @@ def _py_logit(p: float) -> float:
 def fit(train: DataFrame, smoothing: float = SMOOTHING) -> RiskModel:
     """Learn evidence tables and the logistic regression from labelled rows
     (fact rows with ``WaitDays`` and ``label`` = 1 for a no-show)."""
-    checkpoint_root(train.sparkSession)
     keep = ["AppointmentID", "PatientID", "ProviderID", "ClinicID", "ApptTypeID", "AppointmentDate", "StartTime",
             "WaitDays", "label"]
     # The optimiser passes over the rows many times: cut the lineage once,
     # into the shared checkpoint folder, so no pass recomputes the joins.
-    train = train.select(*keep).withColumn("label", F.col("label").cast("double")).checkpoint()
-    prior = train.agg(F.avg("label")).first()[0]
+    train = materialize(train.select(*keep).withColumn("label", F.col("label").cast("double")), "risk-train")
+    # One pass gives the label rate and the size of every evidence table
+    # (estimated, with a margin for the estimate's error), which decides per
+    # table between a broadcast and a shuffled join.
+    stats = train.agg(F.avg("label").alias("prior"), F.approx_count_distinct("PatientID").alias("patient"),
+                      *[F.approx_count_distinct(expr).alias(name) for name, expr in categories().items()]).first()
+    small = {name: stats[name] <= 0.8 * BROADCAST_MAX_ROWS for name in [*categories(), "patient"]}
+    prior = stats["prior"]
     prior = min(max(prior if prior is not None else 0.5, 1e-6), 1 - 1e-6)
     base = _py_logit(prior)
     tables = {}
@@ -103,24 +109,24 @@ def fit(train: DataFrame, smoothing: float = SMOOTHING) -> RiskModel:
         counts = train.groupBy(expr.alias(f"_cat_{name}")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("label").alias("ns"))
         rate = (F.col("ns") + F.lit(smoothing * prior)) / (F.col("n") + F.lit(smoothing))
-        tables[name] = counts.select(f"_cat_{name}", (_logit(rate) - F.lit(base)).alias(f"ev_{name}")).checkpoint()
-    patients = (train.groupBy("PatientID").agg(F.count(F.lit(1)).alias("_p_n"), F.sum("label").alias("_p_ns"))
-                .checkpoint())
-    evidence = _with_evidence(train, tables, patients, prior, smoothing, leave_one_out=True)
-    evidence = evidence.select("label", *[c for c in evidence.columns if c.startswith("ev_")]).checkpoint()
+        tables[name] = counts.select(f"_cat_{name}", (_logit(rate) - F.lit(base)).alias(f"ev_{name}"))
+    patients = train.groupBy("PatientID").agg(F.count(F.lit(1)).alias("_p_n"), F.sum("label").alias("_p_ns"))
+    evidence = _with_evidence(train, tables, patients, prior, smoothing, leave_one_out=True, small=small)
+    evidence = materialize(evidence.select("label", *[c for c in evidence.columns if c.startswith("ev_")]),
+                           "risk-evidence")
     features = [f"ev_{name}" for name in categories()] + ["ev_patient"]
     from pyspark.ml import Pipeline
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001),
     ])
-    return RiskModel(prior, tables, patients, pipeline.fit(evidence), smoothing)
+    return RiskModel(prior, tables, patients, pipeline.fit(evidence), smoothing, small)
 
 
 def score(model: RiskModel, rows: DataFrame) -> DataFrame:
     """Add ``no_show_probability`` to fact-like rows with ``WaitDays``."""
     evidence = _with_evidence(rows, model.tables, model.patients, model.prior, model.smoothing,
-                              leave_one_out=False)
+                              leave_one_out=False, small=model.small)
     scored = model.model.transform(evidence)
     return scored.withColumn("no_show_probability", vector_to_array("probability")[1])
 

@@ -57,3 +57,14 @@ def run_id() -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/clinicstar/{job}/{run_id()}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet into a new folder under the shared checkpoint
+    folder and return it read back: a cut in the lineage that survives the
+    loss of executors, computed once (an RDD checkpoint computes twice unless
+    cached) and stored in columnar form."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/clinicstar/materialized/{run_id()}-{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
