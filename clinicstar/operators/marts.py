@@ -118,13 +118,15 @@ def appointment_detail(sources: Sources, as_of: str | dt.date | None = None) ->
 
 
 def kpi_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame, dim_provider: DataFrame,
-                  dim_appt_type: DataFrame, keep_sums: bool = False) -> DataFrame:
+                  dim_appt_type: DataFrame, keep_sums: bool = False, small: dict | None = None) -> DataFrame:
     """The KPI view over stored star tables: fact joined to calendar, clinic,
     provider and type by surrogate key, grouped by names.
 
     The fact is first summed per (date key, clinic key, provider key, type
     key); the calendar join is the range filter on those keys, and the
-    surrogate-key joins run on the partial sums."""
+    surrogate-key joins run on the partial sums.  ``small`` maps dimension
+    names to a size check already made (``DimClinic``: True, ...)."""
+    small = small or {}
     sums = fact.groupBy("DateKey", "ClinicKey", "ProviderKey", "ApptTypeKey").agg(
         F.count(F.lit(1)).alias("ApptCount"),
         F.count_if("IsCompleted").alias("CompletedCount"),
@@ -132,9 +134,12 @@ def kpi_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame, d
         F.count_if("IsCanceled").alias("CancelCount"),
         F.sum(F.col("WaitDays").cast("long")).alias("WaitSum"))
     named = sums.join(F.broadcast(dim_date.select("DateKey", "Date")), "DateKey")
-    named = lookup_join(named, dim_clinic.select("ClinicKey", "ClinicName"), "ClinicKey")
-    named = lookup_join(named, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey")
-    named = lookup_join(named, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey")
+    named = lookup_join(named, dim_clinic.select("ClinicKey", "ClinicName"), "ClinicKey",
+                        small=small.get("DimClinic"))
+    named = lookup_join(named, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey",
+                        small=small.get("DimProvider"))
+    named = lookup_join(named, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey",
+                        small=small.get("DimApptType"))
     rolled = named.groupBy(*NAME_GRAIN).agg(
         *[F.sum(c).cast("long").alias(c)
           for c in ("ApptCount", "CompletedCount", "NoShowCount", "CancelCount", "WaitSum")])
@@ -142,15 +147,20 @@ def kpi_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame, d
 
 
 def detail_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame, dim_provider: DataFrame,
-                     dim_appt_type: DataFrame, dim_patient: DataFrame) -> DataFrame:
+                     dim_appt_type: DataFrame, dim_patient: DataFrame, small: dict | None = None) -> DataFrame:
     """The detail view over stored star tables: both date keys must be in the calendar."""
+    small = small or {}
     days = dim_date.select("DateKey", "Date")
     rows = fact.join(F.broadcast(days.withColumnRenamed("Date", "AppointmentDate")), "DateKey")
     rows = rows.join(F.broadcast(days.withColumnRenamed("DateKey", "BookedDateKey")
                                  .withColumnRenamed("Date", "BookedDate")), "BookedDateKey")
-    rows = lookup_join(rows, dim_clinic.select("ClinicKey", "ClinicName", "City", "StateCode"), "ClinicKey")
-    rows = lookup_join(rows, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey")
-    rows = lookup_join(rows, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey")
+    rows = lookup_join(rows, dim_clinic.select("ClinicKey", "ClinicName", "City", "StateCode"), "ClinicKey",
+                       small=small.get("DimClinic"))
+    rows = lookup_join(rows, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey",
+                       small=small.get("DimProvider"))
+    rows = lookup_join(rows, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey",
+                       small=small.get("DimApptType"))
     patients = dim_patient.select("PatientKey", "Gender", "ZipCode", "DOB")
-    rows = lookup_join(rows, patients, "PatientKey", sized_by=patients.select("PatientKey"))
+    rows = lookup_join(rows, patients, "PatientKey", sized_by=patients.select("PatientKey"),
+                       small=small.get("DimPatient"))
     return rows.select(*[f.name for f in schemas.DETAIL.fields])

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import marts, star, validate
+from ..operators.joins import BROADCAST_MAX_ROWS
 from ..operators.validate import check_primary_key
 from ..sources import csv_io
 from ..sources.store import TableStore, Written, new_run
@@ -121,10 +122,11 @@ def build_star(store: TableStore, stg: Sources, run: str, as_of: str | dt.date |
     stored["FactAppointment"] = store.read_written(written["FactAppointment"])
     for name, key in DM_KEYS.items():
         row_counts[name] = check_primary_key(stored[name], key, f"dm.{name}")
+    small = {name: row_counts[name] <= BROADCAST_MAX_ROWS for name in DM_KEYS}
     kpi = marts.kpi_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
-                              stored["DimProvider"], stored["DimApptType"])
+                              stored["DimProvider"], stored["DimApptType"], small=small)
     detail = marts.detail_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
-                                    stored["DimProvider"], stored["DimApptType"], stored["DimPatient"])
+                                    stored["DimProvider"], stored["DimApptType"], stored["DimPatient"], small=small)
     written[VIEW_KPI] = store.write(kpi, "dm", VIEW_KPI, run)
     written[VIEW_DETAIL] = store.write(detail, "dm", VIEW_DETAIL, run)
     for name in (VIEW_KPI, VIEW_DETAIL):
