@@ -135,11 +135,11 @@ def kpi_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame, d
         F.sum(F.col("WaitDays").cast("long")).alias("WaitSum"))
     named = sums.join(F.broadcast(dim_date.select("DateKey", "Date")), "DateKey")
     named = lookup_join(named, dim_clinic.select("ClinicKey", "ClinicName"), "ClinicKey",
-                        small=small.get("DimClinic"))
+                        small=small.get("DimClinic"), hot_from=fact)
     named = lookup_join(named, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey",
-                        small=small.get("DimProvider"))
+                        small=small.get("DimProvider"), hot_from=fact)
     named = lookup_join(named, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey",
-                        small=small.get("DimApptType"))
+                        small=small.get("DimApptType"), hot_from=fact)
     rolled = named.groupBy(*NAME_GRAIN).agg(
         *[F.sum(c).cast("long").alias(c)
           for c in ("ApptCount", "CompletedCount", "NoShowCount", "CancelCount", "WaitSum")])
@@ -155,12 +155,12 @@ def detail_from_star(fact: DataFrame, dim_date: DataFrame, dim_clinic: DataFrame
     rows = rows.join(F.broadcast(days.withColumnRenamed("DateKey", "BookedDateKey")
                                  .withColumnRenamed("Date", "BookedDate")), "BookedDateKey")
     rows = lookup_join(rows, dim_clinic.select("ClinicKey", "ClinicName", "City", "StateCode"), "ClinicKey",
-                       small=small.get("DimClinic"))
+                       small=small.get("DimClinic"), hot_from=fact)
     rows = lookup_join(rows, dim_provider.select("ProviderKey", "ProviderName", "Specialty"), "ProviderKey",
-                       small=small.get("DimProvider"))
+                       small=small.get("DimProvider"), hot_from=fact)
     rows = lookup_join(rows, dim_appt_type.select("ApptTypeKey", "ApptTypeName"), "ApptTypeKey",
-                       small=small.get("DimApptType"))
+                       small=small.get("DimApptType"), hot_from=fact)
     patients = dim_patient.select("PatientKey", "Gender", "ZipCode", "DOB")
     rows = lookup_join(rows, patients, "PatientKey", sized_by=patients.select("PatientKey"),
-                       small=small.get("DimPatient"))
+                       small=small.get("DimPatient"), hot_from=fact)
     return rows.select(*[f.name for f in schemas.DETAIL.fields])

@@ -24,7 +24,8 @@ def orphan_appointments(sources: Sources) -> DataFrame:
     flagged = current
     for key, ids, flag in lookups:
         marker = f"_{flag}"
-        flagged = lookup_join(flagged, ids.withColumn(marker, F.lit(True)), key, "left")
+        flagged = lookup_join(flagged, ids.withColumn(marker, F.lit(True)), key, "left",
+                              hot_from=sources.appointments)
         flagged = flagged.withColumn(flag, F.col(marker).isNull()).drop(marker)
     return (flagged.where(F.col("missing_patient") | F.col("missing_provider") | F.col("missing_clinic")
                           | F.col("missing_type"))

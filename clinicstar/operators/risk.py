@@ -70,9 +70,10 @@ def _with_evidence(rows: DataFrame, tables: dict[str, DataFrame], patients: Data
                    smoothing: float, leave_one_out: bool, small: dict[str, bool]) -> DataFrame:
     out = rows.withColumns({f"_cat_{name}": expr for name, expr in categories().items()})
     for name, table in tables.items():
-        out = lookup_join(out, table, f"_cat_{name}", "left", small=small[name])
+        out = lookup_join(out, table, f"_cat_{name}", "left", small=small[name],
+                          hot_from=rows.select(categories()[name].alias(f"_cat_{name}")))
         out = out.withColumn(f"ev_{name}", F.coalesce(F.col(f"ev_{name}"), F.lit(0.0)))
-    out = lookup_join(out, patients, "PatientID", "left", small=small["patient"])
+    out = lookup_join(out, patients, "PatientID", "left", small=small["patient"], hot_from=rows)
     n = F.coalesce(F.col("_p_n"), F.lit(0)).cast("double")
     ns = F.coalesce(F.col("_p_ns"), F.lit(0)).cast("double")
     if leave_one_out:

@@ -178,7 +178,8 @@ def patient_semi_join(rows: DataFrame, sources: Sources) -> DataFrame:
     patients split off."""
     if sources.is_small("patients", BROADCAST_MAX_ROWS):
         return rows.join(F.broadcast(sources.patients.select("PatientID")), "PatientID", "left_semi")
-    return lookup_join(rows, patient_ids(sources.patients), "PatientID", "left_semi", small=False)
+    return lookup_join(rows, patient_ids(sources.patients), "PatientID", "left_semi", small=False,
+                       hot_from=sources.appointments)
 
 
 def dimensions(sources: Sources) -> dict[str, DataFrame]:
@@ -209,7 +210,7 @@ def fact_appointment(sources: Sources, dims: dict[str, DataFrame] | None = None)
                                     ("DimProvider", "ProviderID", "ProviderKey"),
                                     ("DimPatient", "PatientID", "PatientKey")):
         keyed = lookup_join(keyed, dims[dim].select(natural, surrogate), natural,
-                            small=sources.is_small(source_of[dim], BROADCAST_MAX_ROWS))
+                            small=sources.is_small(source_of[dim], BROADCAST_MAX_ROWS), hot_from=sources.appointments)
     flags = status_fn.status_flags("Status")
     return keyed.select(
         "AppointmentID",

@@ -41,7 +41,8 @@ def skewed(spark):
 def test_split_join_equals_plain_join(skewed, how):
     big, lookup = skewed
     plain = sorted(map(tuple, big.join(lookup, "key", how).collect()), key=str)
-    split = sorted(map(tuple, joins.lookup_join(big, lookup, "key", how, broadcast_max_rows=0).collect()), key=str)
+    split = sorted(map(tuple, joins.lookup_join(big, lookup, "key", how, broadcast_max_rows=0, hot_from=big,
+                                                share=0.1, salts=5).collect()), key=str)
     small = sorted(map(tuple, joins.lookup_join(big, lookup, "key", how).collect()), key=str)
     assert split == plain == small
 
@@ -56,3 +57,20 @@ def test_hot_keys_are_bounded(skewed):
 def test_row_count_check(spark):
     assert joins.row_count_at_most(spark.range(10), 10)
     assert not joins.row_count_at_most(spark.range(11), 10)
+
+
+def test_shuffled_join_chain_matches_broadcast_chain(spark, small_dir, monkeypatch):
+    """With every lookup forced onto the salted shuffle path, a chain of joins
+    still plans in linear size and returns what the broadcast plan returns."""
+    from clinicstar.operators import marts
+    from clinicstar.sources.tables import read_sources
+
+    src = read_sources(spark, small_dir)
+    expected = sorted(map(tuple, marts.appointment_detail(src).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    forced = read_sources(spark, small_dir)
+    monkeypatch.setattr(type(forced), "is_small", lambda self, name, limit: False)
+    got = marts.appointment_detail(forced)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert sorted(map(tuple, got.collect())) == expected
