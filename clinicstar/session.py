@@ -36,7 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "clinicstar",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a fresh local folder; a cluster session
+    must name a folder every executor can reach, so there it is an error."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if root:
@@ -44,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinicstar-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -112,3 +112,27 @@ def test_clustered_layout(spark, scratch, small_dir):
     assert sum(r.row_count for r in per_month.collect()) == current.count()
     stored = store.read("clustered", "appointments")
     assert stored.where(F.trunc("AppointmentDate", "month") != F.col("visit_month")).count() == 0
+
+
+def test_dashboard_tables_equal_the_sheets(spark, scratch):
+    from clinicstar.operators import reports
+
+    src = golden(spark)
+    store = TableStore(spark, scratch)
+    kpi = marts.appointment_kpi(src, keep_sums=True)
+    detail = marts.appointment_detail(src)
+    summary = {r.table_name: r.row_count for r in warehouse.dashboard_tables(store, kpi, detail).collect()}
+    assert summary == {"card_no_show_rate": 1, "card_cancel_rate": 1, "card_avg_wait_days": 1,
+                       "no_show_by_provider": 2, "weekly_no_show_trend": 4, "no_show_heatmap": 6}
+    assert sorted(map(tuple, store.read("dashboard", "no_show_heatmap").collect())) == \
+        sorted(map(tuple, reports.no_show_heatmap(detail).collect()))
+    assert sorted(map(tuple, store.read("dashboard", "card_avg_wait_days").collect())) == \
+        sorted(map(tuple, reports.card_avg_wait_days(kpi).collect()))
+
+
+def test_views_are_queryable_by_name(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    counts = {r.view_name: r.row_count for r in
+              warehouse.publish_views(spark, marts.appointment_kpi(src), marts.appointment_detail(src)).collect()}
+    assert counts["vw_AppointmentKPI"] == spark.sql("SELECT * FROM vw_AppointmentKPI").count()
+    assert counts["vw_AppointmentDetail"] == spark.table("vw_AppointmentDetail").count()
