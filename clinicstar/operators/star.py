@@ -54,20 +54,21 @@ def dim_date(spark: SparkSession, as_of: str | dt.date | None = None) -> DataFra
     )
 
 
-def dim_clinic(clinics: DataFrame) -> DataFrame:
-    keyed = dense_keys(clinics.select("ClinicID", "ClinicName", "City", "StateCode"), "ClinicID", "ClinicKey")
+def dim_clinic(clinics: DataFrame, rows_hint: int | None = None) -> DataFrame:
+    keyed = dense_keys(clinics.select("ClinicID", "ClinicName", "City", "StateCode"), "ClinicID", "ClinicKey",
+                       rows_hint=rows_hint)
     return keyed.select("ClinicKey", "ClinicID", "ClinicName", "City", "StateCode")
 
 
-def dim_provider(providers: DataFrame) -> DataFrame:
+def dim_provider(providers: DataFrame, rows_hint: int | None = None) -> DataFrame:
     keyed = dense_keys(providers.select("ProviderID", "ProviderName", "Specialty", "ActiveFlag"),
-                       "ProviderID", "ProviderKey")
+                       "ProviderID", "ProviderKey", rows_hint=rows_hint)
     return keyed.select("ProviderKey", "ProviderID", "ProviderName", "Specialty", "ActiveFlag")
 
 
-def dim_appt_type(appointment_types: DataFrame) -> DataFrame:
+def dim_appt_type(appointment_types: DataFrame, rows_hint: int | None = None) -> DataFrame:
     keyed = dense_keys(appointment_types.select("ApptTypeID", "ApptTypeName", "DefaultDurationMins"),
-                       "ApptTypeID", "ApptTypeKey")
+                       "ApptTypeID", "ApptTypeKey", rows_hint=rows_hint)
     return keyed.select("ApptTypeKey", "ApptTypeID", "ApptTypeName", "DefaultDurationMins")
 
 
@@ -77,8 +78,8 @@ def distinct_patients(patients: DataFrame) -> DataFrame:
     return patients.select("PatientID", "MRN", "DOB", "Gender", "ZipCode").distinct()
 
 
-def dim_patient(patients: DataFrame) -> DataFrame:
-    keyed = dense_keys(distinct_patients(patients), "PatientID", "PatientKey")
+def dim_patient(patients: DataFrame, rows_hint: int | None = None) -> DataFrame:
+    keyed = dense_keys(distinct_patients(patients), "PatientID", "PatientKey", rows_hint=rows_hint)
     return keyed.select("PatientKey", "PatientID", "MRN", "DOB", "Gender", "ZipCode")
 
 
@@ -185,10 +186,10 @@ def patient_semi_join(rows: DataFrame, sources: Sources) -> DataFrame:
 def dimensions(sources: Sources) -> dict[str, DataFrame]:
     """The four entity dimensions, by table name."""
     return {
-        "DimClinic": dim_clinic(sources.clinics),
-        "DimProvider": dim_provider(sources.providers),
-        "DimApptType": dim_appt_type(sources.appointment_types),
-        "DimPatient": dim_patient(sources.patients),
+        "DimClinic": dim_clinic(sources.clinics, sources.row_count("clinics")),
+        "DimProvider": dim_provider(sources.providers, sources.row_count("providers")),
+        "DimApptType": dim_appt_type(sources.appointment_types, sources.row_count("appointment_types")),
+        "DimPatient": dim_patient(sources.patients, sources.row_count("patients")),
     }
 
 

@@ -25,20 +25,24 @@ class Sources:
 
     LOOKUP_TABLES = ("clinics", "providers", "appointment_types", "patients")
 
-    def is_small(self, name: str, limit: int) -> bool:
-        """Whether lookup table ``name`` has at most ``limit`` rows.
+    def row_count(self, name: str) -> int:
+        """Rows of lookup table ``name`` (reloaded copies included).
 
         The first call counts all four lookup tables in one job and keeps the
         answers.  The count reads no column, so on Parquet it reads only the
         row-group footers."""
-        if limit not in self._small:
+        if not self._small:
             probes = [getattr(self, t).select(F.lit(t).alias("t")) for t in self.LOOKUP_TABLES]
             union = probes[0]
             for probe in probes[1:]:
                 union = union.unionByName(probe)
             row = union.agg(*[F.count_if(F.col("t") == t).alias(t) for t in self.LOOKUP_TABLES]).first()
-            self._small[limit] = {t: row[t] <= limit for t in self.LOOKUP_TABLES}
-        return self._small[limit][name]
+            self._small.update({t: int(row[t]) for t in self.LOOKUP_TABLES})
+        return self._small[name]
+
+    def is_small(self, name: str, limit: int) -> bool:
+        """Whether lookup table ``name`` has at most ``limit`` rows."""
+        return self.row_count(name) <= limit
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
