@@ -143,7 +143,11 @@ def matched_appointments(sources: Sources, columns: tuple[str, ...] | list[str]
     requires the booking date inside it.  ``check`` names the lookups to
     semi-join here; a caller that inner-joins a lookup later for its
     attributes leaves it out, since that join drops the same rows.  A stored
-    ``current`` state replaces the one derived from the extract."""
+    ``current`` state replaces the one derived from the extract.
+
+    When every requested column has a fixed width (ids, dates, minutes and
+    the status, which becomes its flags), the rows come from
+    ``current_measures`` and carry no status text."""
     need = set(columns) | {"PatientID", "ProviderID", "ClinicID", "ApptTypeID", "AppointmentDate"}
     measured = False
     if current is not None:

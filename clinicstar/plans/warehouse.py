@@ -45,7 +45,7 @@ def load_lookup_tables(store: TableStore, sources: Sources, run: str | None = No
                        commit: bool = True) -> tuple[DataFrame, list[Written]]:
     """Validate the three lookup extracts and write them to raw as full refreshes.
 
-    Returns (row counts per table, the writes) ; fails before writing anything
+    Returns (row counts per table, the writes); fails before writing anything
     if a table breaks its schema."""
     run = run or new_run()
     checked = {name: validate.checked_load(getattr(sources, name), name) for name in LOOKUPS}
