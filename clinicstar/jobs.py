@@ -423,3 +423,8 @@ def no_show_by_type_and_wait_band(spark: SparkSession, data_dir: str) -> DataFra
 def new_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with their first visit in each month, beside the month's visiting patients."""
     return analytics.new_patients_by_month(_sources(spark, data_dir))
+
+
+def late_loads_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit month, how many extract rows were loaded after their visit day."""
+    return quality.late_loads_by_month(_sources(spark, data_dir).appointments)

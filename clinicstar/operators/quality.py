@@ -59,3 +59,18 @@ def namesake_groups(clinics: DataFrame, providers: DataFrame) -> DataFrame:
                 .select(F.lit(entity).alias("entity"), "name", "ids", "id_list"))
     return (groups(clinics, "clinic", "ClinicName", "ClinicID")
             .unionByName(groups(providers, "provider", "ProviderName", "ProviderID")))
+
+
+def late_loads_by_month(appointments: DataFrame) -> DataFrame:
+    """Per visit month: extract rows, rows loaded after their visit day, that
+    share, and the longest delay in days.
+
+    Late rows revise days that reports have already shown; this is how much
+    of each month arrived late."""
+    late_days = F.datediff(F.to_date("CreatedAt"), F.col("AppointmentDate"))
+    rows = appointments.where(F.col("AppointmentDate").isNotNull() & F.col("CreatedAt").isNotNull())
+    return (rows.groupBy(F.trunc("AppointmentDate", "month").alias("visit_month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late_days > 0).alias("late_rows"),
+                 F.max(F.greatest(late_days, F.lit(0))).alias("max_days_late"))
+            .select("visit_month", "rows", "late_rows",
+                    (F.col("late_rows").cast("double") / F.col("rows")).alias("late_share"), "max_days_late"))
