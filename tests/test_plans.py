@@ -10,9 +10,24 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["appointment_kpi", "appointment_detail", "fact_appointment",
-                                  "provider_scorecard", "rolling_28_day_no_show_rate", "patient_attendance_history",
-                                  "no_show_by_provider", "approx_distinct_patients_by_clinic_month"])
+READ_ONLY_JOBS = [
+    "appointment_kpi", "appointment_detail", "fact_appointment", "dim_clinic", "dim_provider", "dim_appt_type",
+    "dim_patient", "upsert_current_appointments", "card_no_show_rate", "card_cancel_rate", "card_avg_wait_days",
+    "kpi_card_labels", "no_show_by_provider", "weekly_no_show_trend", "weekly_no_show_trend_by_year",
+    "weekly_trend_by_clinic", "no_show_rate_by_specialty", "monthly_no_show_rollup", "no_show_heatmap",
+    "no_show_heatmap_matrix", "heatmap_cell_share", "clinic_no_show_heatmap", "headline_kpis",
+    "headline_kpis_by_clinic", "no_show_rate_detail_by_clinic", "no_show_by_wait_band", "no_show_by_age_gender",
+    "no_show_by_zip3", "status_counts_by_clinic", "daily_volume_by_clinic", "provider_daily_minutes",
+    "wait_days_by_type", "monthly_clinic_rates", "provider_scorecard", "type_mix_by_clinic",
+    "rolling_28_day_no_show_rate", "patient_attendance_history", "top_no_show_patients",
+    "approx_distinct_patients_by_clinic_month", "approx_wait_quantiles_by_clinic", "approx_busiest_provider_days",
+    "schema_violations", "quarantined_appointments", "duplicate_appointment_keys", "booked_date_repairs",
+    "derive_cancel_reason", "orphan_appointments", "out_of_calendar_appointments", "status_value_profile",
+    "namesake_groups", "no_show_by_type_and_wait_band", "new_patients_by_month", "late_loads_by_month",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_or_cartesian(spark, small_dir, name):
     text = plan(getattr(jobs, name)(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
