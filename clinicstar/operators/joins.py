@@ -11,8 +11,9 @@ sub-keys and copies only the hot keys' lookup rows once per sub-key.  Cold
 keys keep one sub-key.  The result is one shuffle join in which no key holds
 more than a task's share.
 
-Hot keys are counted on a narrow source that has the key distribution of the
-joined rows (the raw extract), not on the joined rows themselves, so a chain
+Hot keys are counted on a sample of a narrow source that has the key
+distribution of the joined rows (the raw extract), not on the joined rows
+themselves, so a chain
 of joins references each intermediate result once and the plan stays linear
 in the number of joins.  Which keys count as hot only shapes the work, never
 the result.
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
+# Share of the rows sampled to find hot keys for a salted join.  Only the
+# plan depends on the sample; every row is still joined.
+HOT_KEY_SAMPLE = 0.05
 
 
 def source_join(big: DataFrame, sources, table: str, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -44,14 +48,17 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def hot_keys(big: DataFrame, key: str, share: float | None = None) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, share: float | None = None, fraction: float | None = None) -> DataFrame:
     """Keys owning more than ``share`` of the rows of ``big`` (at most ``1 / share`` keys).
 
     The counts are aggregated partially before the shuffle, and the total is a
-    scalar subquery, so the whole thing stays one lazy plan."""
+    scalar subquery, so the whole thing stays one lazy plan.  ``fraction``
+    counts a fixed-seed sample of the rows instead of all of them."""
     if share is None:
         share = 1.0 / _partitions(big)
     keyed = big.select(key).where(F.col(key).isNotNull())
+    if fraction is not None and fraction < 1.0:
+        keyed = keyed.sample(fraction=fraction, seed=17)
     total = keyed.agg(F.count(F.lit(1))).scalar()
     return (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") > total * F.lit(share)).select(key))
@@ -79,7 +86,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     if hot_from is None:
         return big.join(lookup, key, how)
     n_salts = salts or _partitions(big)
-    hot = F.broadcast(hot_keys(hot_from, key, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(hot_from, key, share, HOT_KEY_SAMPLE).withColumn("_hot", F.lit(True)))
     salted_big = (big.join(hot, key, "left")
                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
                                                                      F.lit(n_salts)).cast("int"))
