@@ -428,3 +428,8 @@ def new_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_loads_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit month, how many extract rows were loaded after their visit day."""
     return quality.late_loads_by_month(_sources(spark, data_dir).appointments)
+
+
+def no_show_rate_by_prior_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rate by the patient's number of earlier no-shows (0, 1, 2, 3+)."""
+    return analytics.no_show_rate_by_prior_no_shows(_sources(spark, data_dir))

@@ -231,3 +231,26 @@ def new_patients_by_month(sources: Sources) -> DataFrame:
     return (visiting.join(new, "month", "left")
             .select(F.col("month").alias("visit_month"), F.coalesce("new_patients", F.lit(0)).alias("new_patients"),
                     "visiting_patients"))
+
+
+# Bands of a patient's earlier no-shows, in display order.
+PRIOR_NO_SHOW_BANDS = ("0", "1", "2", "3+")
+
+
+def no_show_rate_by_prior_no_shows(sources: Sources) -> DataFrame:
+    """No-show rate of appointments by how many no-shows the patient had
+    before them (over all fact appointments, in visit order): how strongly
+    past no-shows predict the next, for outreach targeting."""
+    from .sequences import running_count_before
+
+    rows = matched_appointments(sources, ["Status"]).select("AppointmentID", "PatientID", "AppointmentDate",
+                                                             "IsNoShow")
+    counted = running_count_before(rows, "PatientID", ["AppointmentDate", "AppointmentID"], "IsNoShow",
+                                   "prior_no_shows")
+    band = F.when(F.col("prior_no_shows") >= 3, "3+").otherwise(F.col("prior_no_shows").cast("string"))
+    return (counted.groupBy(band.alias("prior_no_show_band"))
+            .agg(F.count(F.lit(1)).alias("appointments"), F.count_if("IsNoShow").alias("no_shows"))
+            .select("prior_no_show_band",
+                    buckets.position_in("prior_no_show_band", PRIOR_NO_SHOW_BANDS).alias("band_position"),
+                    "appointments", "no_shows",
+                    (F.col("no_shows").cast("double") / F.col("appointments")).alias("no_show_rate")))

@@ -74,3 +74,20 @@ def test_shuffled_join_chain_matches_broadcast_chain(spark, small_dir, monkeypat
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert sorted(map(tuple, got.collect())) == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_running_count_before_matches_brute_force(spark, partitions):
+    from clinicstar.operators.sequences import running_count_before
+
+    # One key holds most rows, so its history is cut across several ranges.
+    rows = [(i, 1 if i % 4 else i % 13, i // 3, i % 5 == 0) for i in range(600)]
+    df = spark.createDataFrame(rows, "rid long, key long, day long, flag boolean")
+    got = {r.rid: r.before for r in
+           running_count_before(df, "key", ["day", "rid"], "flag", "before", partitions=partitions).collect()}
+    history: dict = {}
+    want = {}
+    for rid, key, day, flag in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        want[rid] = history.get(key, 0)
+        history[key] = want[rid] + int(flag)
+    assert got == want
