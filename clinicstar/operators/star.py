@@ -34,7 +34,7 @@ def reporting_calendar(as_of: str | dt.date | None = None) -> tuple[dt.date, dt.
 def dim_date(spark: SparkSession, as_of: str | dt.date | None = None) -> DataFrame:
     """One row per calendar day, with the integer ``yyyyMMdd`` key.
 
-    ``DayOfWeek`` keeps the source system's value, the ISO week number mod 7
+    ``DayOfWeek`` keeps its published definition, the ISO week number mod 7
     plus 1, which is constant within a week; ``IsoDayOfWeek`` is the real
     weekday, Monday = 1."""
     start, end = reporting_calendar(as_of)

@@ -95,8 +95,8 @@ def checked_load(df: DataFrame, table: str) -> tuple[DataFrame, int]:
 
     A load is rejected for a NULL in a required column or a text longer than
     its declared width.  The check is one aggregate over the table; the
-    time-format rule is left to the appointment quarantine, as the source
-    load does not reject on it."""
+    time-format rule is left to the appointment quarantine, which sets such
+    rows aside instead of rejecting the whole load."""
     declared = schemas.SOURCE_SCHEMAS[table]
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
     load_rules = [(n, t) for n, t in rules(table) if n.startswith(("not_null", "max_length"))]

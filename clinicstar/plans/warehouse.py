@@ -83,7 +83,7 @@ def ingest_appointment_extract(store: TableStore, appointments: DataFrame, run:
     after the visit and append the accepted rows to raw.
 
     Returns the accepted and the quarantined rows of this load as written.
-    Loading the same extract twice appends it twice, as the source load does."""
+    Loading the same extract twice appends it twice: raw keeps every load."""
     run = run or new_run()
     accepted, quarantine = split_extract(store, appointments, run, "append", days)
     store.commit(run, [accepted, quarantine])
