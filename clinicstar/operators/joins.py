@@ -40,8 +40,11 @@ def source_join(big: DataFrame, sources, table: str, lookup: DataFrame, key: str
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` rows per task."""
-    return df.limit(limit + 1).count() <= limit
+    """Whether ``df`` has at most ``limit`` rows.
+
+    A plain count: partial counts per task and one small final sum (a
+    ``limit`` would funnel up to ``limit`` rows of every task into one)."""
+    return df.count() <= limit
 
 
 def _partitions(df: DataFrame) -> int:
