@@ -50,6 +50,8 @@ def approx_wait_quantiles_by_clinic(sources: Sources, as_of=None) -> DataFrame:
 def approx_busiest_provider_days(sources: Sources, as_of=None, phi: float = 0.0001) -> DataFrame:
     """Provider-days holding at least ``phi`` of all calendar fact rows."""
     rows = calendar_fact(sources, ["Status"], as_of).select("ProviderID", "AppointmentDate")
-    total = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("ProviderID", "AppointmentDate").agg(F.count(F.lit(1)).cast("long").alias("approx_count"))
+    # The total is summed from the counts, so the rows are read in one pass
+    # and the scalar subquery reuses the aggregate's shuffle.
+    total = counts.agg(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= total * F.lit(phi))

@@ -62,9 +62,9 @@ def hot_keys(big: DataFrame, key: str, share: float | None = None, fraction: flo
     keyed = big.select(key).where(F.col(key).isNotNull())
     if fraction is not None and fraction < 1.0:
         keyed = keyed.sample(fraction=fraction, seed=17)
-    total = keyed.agg(F.count(F.lit(1))).scalar()
-    return (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > total * F.lit(share)).select(key))
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    return counts.where(F.col("_rows") > total * F.lit(share)).select(key)
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
