@@ -60,6 +60,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[dict] | None = None
 
     @property
     def log_path(self) -> str:
@@ -103,15 +104,20 @@ class TableStore:
                  json.dumps(list(w.parts)) if w.parts is not None else None) for w in written]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
+        self._log = None
 
     def log(self) -> list[dict]:
-        try:
-            records = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return []
-            raise
-        return sorted((r.asDict() for r in records), key=lambda r: r["run"])
+        """All commit records in run order, read once per store object and
+        again after each of its own commits."""
+        if self._log is None:
+            try:
+                records = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                records = []
+            self._log = sorted((r.asDict() for r in records), key=lambda r: r["run"])
+        return self._log
 
     def committed_runs(self) -> set[str]:
         return {r["run"] for r in self.log()}
