@@ -66,3 +66,22 @@ def test_booked_date_repairs_audit(spark):
     df = spark.createDataFrame(rows(SPEC), schemas.APPOINTMENTS)
     audit = versions.booked_date_repairs(df).collect()
     assert [(r.AppointmentID, r.repaired_booked_date) for r in audit] == [(2, D("2026-01-05"))]
+
+
+def test_hot_group_of_copies_collapses(spark):
+    from pyspark.sql import functions as F
+
+    # One appointment reloaded 20,000 times among ordinary rows (made up for the test).
+    base = spark.range(20000).select(F.lit(7).cast("long").alias("AppointmentID"))
+    others = spark.range(100, 2100).select(F.col("id").alias("AppointmentID"))
+    ids = base.unionByName(others)
+    df = ids.select(
+        "AppointmentID", F.lit(1).cast("long").alias("PatientID"), F.lit(101).cast("long").alias("ProviderID"),
+        F.lit(1).cast("long").alias("ClinicID"), F.lit(10).cast("long").alias("ApptTypeID"),
+        F.lit(D("2026-01-01")).alias("BookedDate"), F.lit(D("2026-01-05")).alias("AppointmentDate"),
+        F.lit("09:00:00").alias("StartTime"), F.lit(20).alias("DurationMins"), F.lit("Completed").alias("Status"),
+        F.lit(None).cast("string").alias("CancelReason"), F.lit(T0).alias("CreatedAt"))
+    current = star.current_appointments(df)
+    assert current.count() == 2001
+    dup = {r.AppointmentID: (r.row_count, r.distinct_rows) for r in versions.duplicate_keys(df).collect()}
+    assert dup == {7: (20000, 1)}
