@@ -47,3 +47,15 @@ def test_kpi_aggregates_before_shuffling(spark, small_dir):
 
 def test_kpi_needs_no_window(spark, small_dir):
     assert "Window" not in plan(jobs.appointment_kpi(spark, small_dir))
+
+
+def test_running_counts_never_window_by_patient_alone(spark, small_dir):
+    """Row-level windows are split by range; the only window keyed by patient
+    alone runs over per-range totals (at most one row per range and patient)."""
+    text = plan(jobs.no_show_rate_by_prior_no_shows(spark, small_dir))
+    specs = [line.split("windowspecdefinition(", 1)[1] for line in text.splitlines()
+             if "Window [" in line and "windowspecdefinition(" in line]
+    assert specs
+    for spec in specs:
+        first = spec.split(",")[0]
+        assert "_range" in first or spec.split(",")[1].strip().startswith("_range")
