@@ -34,11 +34,15 @@ STEMS = (4, 5, 6)
 MAX_KEPT = 300_000
 # Labelled documents used at most to learn the weights; a hash of the id picks them.
 MAX_FIT_ROWS = 300_000
+# Letters of the words that tell near copies of a text.
+LONG_WORD = 8
 # Documents a form of a word must occur in to get a weight.
 MIN_DOCS = 4
 # Log-likelihood ratio (twice, in nats) that a form must reach for its class counts not to be chance: among a
 # million forms, a few at most get this far without cause.
 MIN_EVIDENCE = 20.0
+# Log-odds below this don't tell a toxic text even at the usual share of one in ten.
+MIN_WEIGHT = 3.0
 PASSAGES = "array<struct<first_word:int,last_word:int,score:double>>"
 
 
@@ -136,7 +140,7 @@ def _weights(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> dict[str
     total = bad + good
     expected = ((bad, total * share), (good, total * (1 - share)))
     evidence = 2 * sum(seen * np.log(np.maximum(seen, 1e-9) / due) for seen, due in expected)
-    return {w: float(s) for w, s, e in zip(counts["word"], odds, evidence) if e >= MIN_EVIDENCE}
+    return {w: float(s) for w, s, e in zip(counts["word"], odds, evidence) if e >= MIN_EVIDENCE and abs(s) >= MIN_WEIGHT}
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -153,9 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
 
     def likeness_key(t: str) -> int:
-        words = t.lower().split()
-        return min((zlib.crc32(" ".join(words[i : i + 5]).encode("utf-8", "replace"))
-                    for i in range(max(1, len(words) - 4))), default=0)
+        """The smallest hash of a long, and so mostly rare, word: most near copies have the same."""
+        long_words = {w for w in WORD.findall(t.lower()) if len(w) >= LONG_WORD} or {t}
+        return min(zlib.crc32(w.encode("utf-8", "replace")) for w in long_words)
 
     key = F.pandas_udf(lambda s: s.map(likeness_key).astype("int64"), "long")
     labelled = join_ids(texts, known, "doc_id")
