@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .common import connected_components
 
-# Mean number of caps a vector lies in.  Two vectors at cosine 0.93 share a cap
-# that one of them lies in about two times in five, so missing all is negligible.
-CAPS_PER_VECTOR = 48
+# Independent codes.  A vector that lies badly in one, far from most of its directions, lies well in another.
+CODES = 4
+# Mean number of caps of each code that a vector lies in.
+CAPS_PER_VECTOR = 32
 
 
 class ProductCode:
@@ -60,6 +61,12 @@ class ProductCode:
         return out
 
 
+def caps_of(units: np.ndarray, codes: list[ProductCode]) -> list[np.ndarray]:
+    """The caps of every vector in all codes, numbered through."""
+    found = [[caps + i * code.size**2 for caps in code.decode(units)] for i, code in enumerate(codes)]
+    return [np.concatenate(own) for own in zip(*found)]
+
+
 def _usable(vector: str):
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return F.col(vector).isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
@@ -84,13 +91,14 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, vec_id: str = "ve
     codewords = max(64, 4 * isqrt(first.count()))
 
     def caps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, ProductCode] = {}
+        codes: dict[int, list[ProductCode]] = {}
         for batch in batches:
             for dim, part in batch.groupby(batch["vector"].map(len)):
-                code = codes.setdefault(dim, ProductCode(dim, codewords))
+                if dim not in codes:
+                    codes[dim] = [ProductCode(dim, codewords, seed=i) for i in range(CODES)]
                 units = np.stack(part["vector"].to_list())
                 units = units / np.abs(units).max(axis=1, keepdims=True)
-                found = code.decode(units / np.linalg.norm(units, axis=1, keepdims=True))
+                found = caps_of(units / np.linalg.norm(units, axis=1, keepdims=True), codes[dim])
                 sizes = [len(f) for f in found]
                 yield pd.DataFrame({"label": np.repeat(part["label"].to_numpy(), sizes), "dim": dim,
                                     "cap": np.concatenate(found), "node": np.repeat(part["node"].to_numpy(), sizes)})
