@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .keys import default_buckets
+from .keys import default_buckets, in_ranges
 
 
 def running_count_before(df: DataFrame, key: str, order: list[str], flag: str, name: str,
@@ -24,9 +23,7 @@ def running_count_before(df: DataFrame, key: str, order: list[str], flag: str, n
     """Add ``name``: for each row, how many earlier rows of the same ``key``
     (by ``order``, which must be total within a key) have ``flag`` set."""
     n_parts = partitions or default_buckets(df)
-    ranged = (materialize(df, "running").repartitionByRange(n_parts, key, *order)
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_hit", F.col(flag).cast("long")))
+    ranged = in_ranges(df, n_parts, [key, *order]).withColumn("_hit", F.col(flag).cast("long"))
     earlier = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_hit").over(earlier), F.lit(0)))
     per_range = ranged.groupBy("_range", key).agg(F.sum("_hit").alias("_hits"))

@@ -37,6 +37,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("schema", T.StringType()),
     T.StructField("part_column", T.StringType()),
     T.StructField("parts", T.StringType()),
+    T.StructField("sequence", T.LongType()),
 ])
 
 PART_COLUMN = "_part"
@@ -99,15 +100,17 @@ class TableStore:
         return [Written(layer, table, mode, path, schema, part) for part, table in tables.items()]
 
     def commit(self, run: str, written: list[Written]) -> None:
-        """Publish every table a run wrote, in one append to the log."""
+        """Publish every table a run wrote, in one append to the log, after all earlier commits."""
+        self._log = None
+        sequence = 1 + max((r["sequence"] or 0 for r in self.log()), default=0)
         rows = [(run, w.layer, w.table, w.mode, w.path, w.part, w.schema, w.part_column,
-                 json.dumps(list(w.parts)) if w.parts is not None else None) for w in written]
+                 json.dumps(list(w.parts)) if w.parts is not None else None, sequence) for w in written]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
         self._log = None
 
     def log(self) -> list[dict]:
-        """All commit records in run order, read once per store object and
+        """All commit records in the order of their commits, read once per store object and
         again after each of its own commits."""
         if self._log is None:
             try:
@@ -116,7 +119,7 @@ class TableStore:
                 if "PATH_NOT_FOUND" not in str(exc):
                     raise
                 records = []
-            self._log = sorted((r.asDict() for r in records), key=lambda r: r["run"])
+            self._log = sorted((r.asDict() for r in records), key=lambda r: (r["sequence"] or 0, r["run"]))
         return self._log
 
     def committed_runs(self) -> set[str]:

@@ -4,7 +4,7 @@ Both jobs read the extract folder as a file stream and handle each
 micro-batch with ``foreachBatch``.  Exactly-once output comes from two
 checkpoints working together: Spark's stream checkpoint records which files
 each micro-batch holds, and each micro-batch's writes are published by one
-commit to the table store, tagged with the batch id.  A batch that is replayed
+commit to the table store, tagged with the stream and the batch id.  A batch that is replayed
 after a stop finds its commit and is skipped; a batch that died before its
 commit left only unpublished folders and is simply written again.  Late rows
 are ordinary rows here: nothing is dropped for lateness.
@@ -13,6 +13,7 @@ are ordinary rows here: nothing is dropped for lateness.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,13 @@ from ..plans.warehouse import split_extract
 from ..sources.store import TableStore
 from ..sources.tables import Sources
 
-STREAM_TAG = "stream"
+def _batch_tag(stream: str, epoch_id: int) -> str:
+    """Names one micro-batch of one stream: its job and checkpoint, and the batch's number there."""
+    return f"stream-{hashlib.sha1(stream.encode()).hexdigest()[:12]}-{epoch_id:012d}-"
 
 
-def _batch_run(epoch_id: int) -> str:
-    return f"{STREAM_TAG}-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def _committed(store: TableStore, epoch_id: int) -> bool:
-    prefix = f"{STREAM_TAG}-{epoch_id:012d}-"
-    return any(run.startswith(prefix) for run in store.committed_runs())
+def _committed(store: TableStore, tag: str) -> bool:
+    return any(run.startswith(tag) for run in store.committed_runs())
 
 
 def appointment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,28 +49,30 @@ def appointment_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
-    """Validate, quarantine, repair and append one micro-batch, once."""
-    if _committed(store, epoch_id):
+def ingest_batch(store: TableStore, batch: DataFrame, epoch_id: int, stream: str = "ingest") -> None:
+    """Validate, quarantine, repair and append one micro-batch of ``stream``, once."""
+    tag = _batch_tag(stream, epoch_id)
+    if _committed(store, tag):
         return
-    run = _batch_run(epoch_id)
+    run = tag + uuid.uuid4().hex[:8]
     accepted, quarantine = split_extract(store, batch, run, "append")
     store.commit(run, [accepted, quarantine])
 
 
 def kpi_batch(store: TableStore, sources: Sources, batch: DataFrame, epoch_id: int,
-              as_of: str | dt.date | None = None) -> None:
-    """Merge one micro-batch into the current state and revise the affected KPI days, once."""
-    if _committed(store, epoch_id):
+              as_of: str | dt.date | None = None, stream: str = "kpi") -> None:
+    """Merge one micro-batch of ``stream`` into the current state and revise the affected KPI days, once."""
+    tag = _batch_tag(stream, epoch_id)
+    if _committed(store, tag):
         return
-    incremental.refresh(store, sources, batch, as_of, run=_batch_run(epoch_id))
+    incremental.refresh(store, sources, batch, as_of, run=tag + uuid.uuid4().hex[:8])
 
 
 def run_ingest(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available now, then return the raw appointments table."""
     query = (appointment_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, epoch: ingest_batch(store, df, epoch))
+             .foreachBatch(lambda df, epoch: ingest_batch(store, df, epoch, f"ingest {checkpoint}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -84,7 +84,8 @@ def run_kpi(spark: SparkSession, source: str, sources: Sources, store: TableStor
             as_of: str | dt.date | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available now, then return the stored KPI table."""
     query = (appointment_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, epoch: kpi_batch(store, sources, df, epoch, as_of))
+             .foreachBatch(lambda df, epoch: kpi_batch(store, sources, df, epoch, as_of,
+                                                          f"kpi {checkpoint}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

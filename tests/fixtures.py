@@ -15,21 +15,17 @@ LOADED = dt.datetime(2026, 2, 24)
 
 def lookups(spark: SparkSession) -> dict:
     clinics = spark.createDataFrame([
-        (1, "Alder Clinic", "Springfield", "MO", LOADED),
-        (2, "Birch Clinic", "Lakeside", "MO", LOADED),
-        (3, "Cedar Clinic", "Hillview", "MO", LOADED),
-        (4, "Dogwood Clinic", "Springfield", "MO", LOADED),
+        (31, "Alder Clinic", "Ashford", "OR", LOADED),
+        (57, "Birch Clinic", "Bexley", "ME", LOADED),
+        (88, "Cedar Clinic", "Corwen", "TX", LOADED),
     ], schemas.CLINICS)
     providers = spark.createDataFrame([
-        (101, "Adams, Ann", "Primary Care", True, LOADED),
-        (102, "Brown, Bo", "Cardiology", True, LOADED),
-        (103, "Chen, Cy", "Pediatrics", True, LOADED),
-        (104, "Diaz, Di", "Dermatology", True, LOADED),
-        (105, "Evans, Ed", "Neurology", True, LOADED),
+        (7, "Adams, Ann", "Podiatry", True, LOADED),
+        (12, "Brown, Bo", "Urology", True, LOADED),
+        (20, "Chen, Cy", "Oncology", False, LOADED),
     ], schemas.PROVIDERS)
     types = spark.createDataFrame([
-        (10, "Follow-Up", 20, LOADED), (11, "New Patient", 40, LOADED), (12, "Physical", 40, LOADED),
-        (13, "Telehealth", 20, LOADED), (14, "Procedure", 60, LOADED),
+        (3, "Check-In", 15, LOADED), (5, "First Visit", 45, LOADED), (8, "Vaccination", 10, LOADED),
     ], schemas.APPOINTMENT_TYPES)
     patients = spark.createDataFrame([
         (1, "MRN000001", D("1980-05-01"), "Female", "63101", LOADED),
@@ -42,16 +38,16 @@ def lookups(spark: SparkSession) -> dict:
 # Ten appointments covering dropped rows, the week fold, open hour buckets, a
 # repaired booking, an unknown status and weighted versus unweighted rates.
 GOLDEN_ROWS = [
-    (1, 1, 101, 1, 10, "2026-01-01", "2026-01-05", "08:00:00", "Completed"),
-    (2, 2, 101, 1, 10, "2026-01-04", "2026-01-05", "09:30:00", "NoShow"),
-    (3, 3, 101, 1, 10, "2026-01-05", "2026-01-05", "10:00:00", "Canceled"),
-    (4, 1, 102, 2, 11, "2025-12-20", "2026-01-04", "17:30:00", "NoShow"),
-    (5, 2, 102, 2, 11, "2025-12-27", "2026-01-03", "12:00:00", "Rescheduled"),
-    (6, 3, 101, 2, 10, "2024-12-30", "2025-01-06", "14:00:00", "Completed"),
-    (7, 1, 101, 1, 11, "2024-08-01", "2025-12-29", "07:30:00", "Completed"),
-    (8, 1, 101, 1, 10, "2026-03-20", "2026-03-27", "11:00:00", "Completed"),
-    (9, 99, 101, 1, 10, "2026-01-01", "2026-01-05", "08:00:00", "NoShow"),
-    (10, 2, 102, 1, 10, "2026-02-10", "2026-02-03", "16:00:00", "No Show"),
+    (1, 1, 7, 31, 3, "2026-01-01", "2026-01-05", "08:00:00", "Completed"),
+    (2, 2, 7, 31, 3, "2026-01-04", "2026-01-05", "09:30:00", "NoShow"),
+    (3, 3, 7, 31, 3, "2026-01-05", "2026-01-05", "10:00:00", "Canceled"),
+    (4, 1, 12, 57, 5, "2025-12-20", "2026-01-04", "17:30:00", "NoShow"),
+    (5, 2, 12, 57, 5, "2025-12-27", "2026-01-03", "12:00:00", "Rescheduled"),
+    (6, 3, 7, 57, 3, "2024-12-30", "2025-01-06", "14:00:00", "Completed"),
+    (7, 1, 7, 31, 5, "2024-08-01", "2025-12-29", "07:30:00", "Completed"),
+    (8, 1, 7, 31, 3, "2026-03-20", "2026-03-27", "11:00:00", "Completed"),
+    (9, 99, 7, 31, 3, "2026-01-01", "2026-01-05", "08:00:00", "NoShow"),
+    (10, 2, 12, 31, 3, "2026-02-10", "2026-02-03", "16:00:00", "No Show"),
 ]
 
 

@@ -30,10 +30,10 @@ def test_fact_drops_orphans_only(src):
 def test_kpi_rows(src):
     kpi = rows_by(marts.appointment_kpi(src), "Date", "ClinicName", "ProviderName", "ApptTypeName")
     assert len(kpi) == 6
-    busy = kpi[(D("2026-01-05"), "Alder Clinic", "Adams, Ann", "Follow-Up")]
+    busy = kpi[(D("2026-01-05"), "Alder Clinic", "Adams, Ann", "Check-In")]
     assert (busy.ApptCount, busy.CompletedCount, busy.NoShowCount, busy.CancelCount) == (3, 1, 1, 1)
     assert busy.NoShowRatePct == Decimal("33.33") and busy.AvgWaitDays == Decimal("1.67")
-    long_wait = kpi[(D("2025-12-29"), "Alder Clinic", "Adams, Ann", "New Patient")]
+    long_wait = kpi[(D("2025-12-29"), "Alder Clinic", "Adams, Ann", "First Visit")]
     assert long_wait.AvgWaitDays == Decimal("515.00") and long_wait.UtilizationPct == Decimal("100.00")
     assert sum(r.ApptCount for r in kpi.values()) == 8
     assert all(r.Year == r.Date.year and r.Quarter == (r.Date.month - 1) // 3 + 1 for r in kpi.values())

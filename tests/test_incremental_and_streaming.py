@@ -81,3 +81,18 @@ def test_stream_kpi_equals_full_kpi(spark, scratch, odd_dir):
     store = TableStore(spark, f"{scratch}/store")
     got = streaming.run_kpi(spark, source, src, store, f"{scratch}/checkpoint", max_files_per_trigger=1)
     same(got, marts.appointment_kpi(src))
+
+
+def test_streams_share_a_store_and_a_refresh_after_them_replaces(spark, scratch, small_dir):
+    from clinicstar.plans import warehouse
+    from clinicstar.sources.store import TableStore
+
+    src = read_sources(spark, small_dir)
+    source, store = f"{small_dir}/appointments.parquet", TableStore(spark, scratch)
+    streaming.run_ingest(spark, source, store, f"{scratch}/ingest")
+    kpi = streaming.run_kpi(spark, source, src, store, f"{scratch}/kpi").count()
+    assert kpi > 0
+    # Restarted from its checkpoint, the stream finds nothing new and changes nothing.
+    assert streaming.run_kpi(spark, source, src, store, f"{scratch}/kpi").count() == kpi
+    warehouse.build_warehouse(store, src)
+    assert store.read("raw", "appointments").count() == src.appointments.count()

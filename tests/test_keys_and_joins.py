@@ -91,3 +91,39 @@ def test_running_count_before_matches_brute_force(spark, partitions):
         want[rid] = history.get(key, 0)
         history[key] = want[rid] + int(flag)
     assert got == want
+
+
+def test_patient_keys_agree_under_other_partition_settings(spark, small_dir):
+    from clinicstar.operators import star
+    from clinicstar.sources.tables import read_sources
+
+    src = read_sources(spark, small_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    dim = {r.PatientID: r.PatientKey for r in star.dim_patient(src.patients).collect()}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert {r.PatientID: r.PatientKey for r in star.dim_patient(src.patients).collect()} == dim
+        current = {r.AppointmentID: r.PatientID for r in star.current_appointments(src.appointments).collect()}
+        fact = star.fact_appointment(src).select("AppointmentID", "PatientKey").collect()
+        assert fact and all(r.PatientKey == dim[current[r.AppointmentID]] for r in fact)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_positions_and_running_counts_are_exact_for_many_rows(spark):
+    from clinicstar.operators.sequences import running_count_before
+
+    # Rows made up for the test: shuffled names, ten keys of which one is hot, and further columns.
+    n = 200_000
+    df = spark.range(n).select(
+        F.format_string("name %09d", F.col("id") * 7919 % n).alias("name"), (F.col("id") * 7919 % n).alias("place"),
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 10).alias("key"), F.col("id").alias("at"),
+        (F.col("id") % 2 == 0).alias("hit"), F.repeat(F.lit("x"), 20).alias("other"))
+    placed = sorted_positions(df, [F.col("name").desc()], "pos", partitions=16)
+    assert placed.where("pos != %d - place" % n).count() == 0
+    from pyspark.sql import Window
+
+    counted = running_count_before(df, "key", ["at"], "hit", "before", partitions=16)
+    plain = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("want", F.coalesce(F.sum(F.col("hit").cast("long")).over(plain), F.lit(0)))
+    assert counted.join(want.select("at", "want"), "at").where("before = want").count() == n

@@ -49,7 +49,7 @@ def test_failed_key_check_publishes_nothing(spark, scratch):
     warehouse.build_warehouse(store, src)
     before = store.read("dm", "FactAppointment").count()
     # A provider id keyed twice (made up for the test) makes fact rows repeat.
-    twice = src.providers.unionByName(src.providers.where("ProviderID = 101").withColumn("ProviderName", F.lit("X")))
+    twice = src.providers.unionByName(src.providers.where("ProviderID = 7").withColumn("ProviderName", F.lit("X")))
     with pytest.raises(SchemaViolation):
         warehouse.build_warehouse(store, src.replace(providers=twice))
     assert store.read("dm", "FactAppointment").count() == before
