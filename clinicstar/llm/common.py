@@ -17,7 +17,7 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_ids(docs: DataFrame, ids: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join whole documents to a narrow table that is unique on ``key``.
 
     The table is broadcast after a check of its row count, so that the texts

@@ -51,11 +51,12 @@ class ProductCode:
         return turned[:, : self.half] @ self.words[0], turned[:, self.half :] @ self.words[1]
 
     def decode(self, units: np.ndarray) -> list[np.ndarray]:
-        """The numbers of all directions that each vector exceeds the threshold on."""
+        """The numbers of all directions that each vector exceeds the threshold on, its nearest one at least."""
         out = []
         for first, second in zip(*self._scores(units)):
             order = np.argsort(-second)
-            reach = np.searchsorted(-second[order], first - self.threshold, side="right")
+            threshold = min(self.threshold, first.max() + second.max() - 1e-9)
+            reach = np.searchsorted(-second[order], first - threshold, side="right")
             rows = np.flatnonzero(reach)
             out.append(np.concatenate([r * self.size + order[: reach[r]] for r in rows.tolist()] or [order[:0]]))
         return out

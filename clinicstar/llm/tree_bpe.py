@@ -142,7 +142,10 @@ def join_all(parts: list[tuple[str, np.ndarray]], encode: Callable[[str], np.nda
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``, the tokens of each whole text without added ones; null texts count as empty."""
+    """``doc_id`` and ``ids``, the tokens of each whole text without added ones.
+
+    One row for each row of ``docs``, also where ids repeat or are null; null
+    texts count as empty."""
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -153,10 +156,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
         return pd.Series([bpe.encode(t).astype(np.int32) for t in texts], dtype=object)
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
-        bpe, parts = WordBpe.shared(shared.value), parts.sort_values("part")
+        bpe, copies = WordBpe.shared(shared.value), int((parts["part"] == 0).sum())
+        parts = parts.drop_duplicates("part").sort_values("part")
         pairs = [(t, np.asarray(i, "<u4")) for t, i in zip(parts["text"], parts["ids"])]
         ids = join_all(pairs, bpe.encode, bpe.widths)
-        return pd.DataFrame({"doc_id": parts["doc_id"].iloc[:1], "ids": [ids.astype(np.int32)]})
+        return pd.DataFrame({"doc_id": [parts["doc_id"].iloc[0]] * copies, "ids": [ids.astype(np.int32)] * copies})
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
     short = rows.where(F.length("text") <= LEAF_CHARS).select("doc_id", encode("text").alias("ids"))
@@ -164,11 +168,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
     leaves = F.pow(F.lit(2), F.ceil(F.log2(F.length("text") / LEAF_CHARS))).cast("int")
     size = F.ceil(F.length("text") / F.col("leaves")).cast("int")
     parts = (rows.where(F.length("text") > LEAF_CHARS).withColumn("leaves", leaves).withColumn("size", size)
-             .select("doc_id", "text", "size", F.explode(F.sequence(F.lit(0), F.col("leaves") - 1)).alias("part"))
-             .select("doc_id", "part", F.substring("text", F.col("part") * F.col("size") + 1, F.col("size"))
+             .select("doc_id", F.xxhash64("text").alias("whole"), "text", "size", F.explode(F.sequence(F.lit(0), F.col("leaves") - 1)).alias("part"))
+             .select("doc_id", "whole", "part", F.substring("text", F.col("part") * F.col("size") + 1, F.col("size"))
                      .alias("text"))
              .repartition("doc_id", "part").withColumn("ids", encode("text")))
-    return short.union(parts.groupBy("doc_id").applyInPandas(join, f"doc_id {kind}, ids array<int>"))
+    return short.union(parts.groupBy("doc_id", "whole").applyInPandas(join, f"doc_id {kind}, ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:

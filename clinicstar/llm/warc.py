@@ -171,16 +171,17 @@ def page_records(pages: DataFrame, date: str, page_id: str = "page_id", url: str
     """Records for the ``warc`` format, one per page; a null html is an empty payload.
 
     Of the pages with one payload of at least ``MIN_REVISIT_BYTES``, that with
-    the largest id is the response and the others revisit it.  Only digests
-    and ids are compared; the payloads are not shuffled unless there are very
-    many copies."""
+    the largest id is the response and the others revisit it; repeated rows of
+    that page are responses too.  Only digests and ids are compared; the
+    payloads are not shuffled unless there are very many copies."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("target_uri"), payload.alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")))
+    digests = rows.where("digest is not null").select("page_id", "digest")
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(latest, "digest").where("page_id != latest").select("page_id", "latest")
+    copies = digests.join(latest, "digest").where("page_id != latest").select("page_id", "digest", "latest").distinct()
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    return join_ids(rows, copies, "page_id", "left").select(
+    return join_ids(rows, copies, ["page_id", "digest"], "left").select(
         name("page_id").alias("record_id"),
         F.when(F.col("latest").isNull(), "response").otherwise("revisit").alias("record_type"), "target_uri",
         F.lit(date).alias("date"), name("latest").alias("refers_to"), F.lit(None).cast("string").alias("payload_digest"),
