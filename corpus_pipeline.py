@@ -17,23 +17,37 @@ from clinicstar.llm.jobs import MIN_TOXICITY
 from clinicstar.session import materialize
 
 
+def _beside_text(docs: DataFrame, *columns: str) -> DataFrame:
+    """The text beside the whole ``row``, so that no column of the documents clashes with an operator's results."""
+    return docs.select(F.struct("*").alias("row"), "text", *columns)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity lies outside the range of trusted text in their language."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    return kneser_ney.fit_filter(docs, trusted).judge(docs).where("accepted").select(docs.columns)
+    return kneser_ney.fit_filter(docs, trusted).judge(_beside_text(docs, "lang")).where("accepted").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with toxic passages."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_passages(docs, model).where(F.col("toxicity") < MIN_TOXICITY).select(docs.columns)
+    return toxicity.with_passages(_beside_text(docs), model).where(F.col("toxicity") < MIN_TOXICITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = materialize(simhash.near_duplicates(docs, shingle_words=4, max_distance=4), "groups")
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return join_ids(docs, extra, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by id and text, so an id that repeats with another
+    text is a document of its own; of rows equal in both, one stays."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.select(key.alias("key"), "text")
+    groups = materialize(simhash.near_duplicates(keyed, shingle_words=4, max_distance=4, doc_id="key"), "groups")
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first(F.col("doc_id") != F.col("component_id")).alias("extra"), F.count("*").alias("n"))
+    extra, repeated = (rows.where(test).select("_key") for test in ("extra", "not extra and n > 1"))
+    kept = join_ids(docs.withColumn("_key", key), extra, "_key", "left_anti")
+    once = join_ids(kept, repeated, "_key", "left_anti")
+    return once.union(join_ids(kept, repeated, "_key", "left_semi").dropDuplicates(["_key"])).drop("_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
