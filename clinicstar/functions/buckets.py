@@ -15,7 +15,7 @@ BUCKET_DISPLAY_ORDER = ("2-4", "4-6", "8-10", "10-12", "12-2")
 WAIT_BANDS = ("<0", "0", "1-7", "8-14", "15-30", "31-90", "91+")
 
 # Patient age bands at the visit.
-AGE_BANDS = ("0-17", "18-34", "35-49", "50-64", "65+")
+AGE_BANDS = ("<0", "0-17", "18-34", "35-49", "50-64", "65+")
 
 
 def start_hour(start_time: Column | str = "StartTime") -> Column:
@@ -42,8 +42,9 @@ def wait_band(wait_days: Column | str = "WaitDays") -> Column:
 
 
 def age_band(age: Column | str) -> Column:
+    """The band of an age in years; visits before the birth, such as prenatal ones, are a band of their own."""
     a = F.col(age) if isinstance(age, str) else age
-    return (F.when(a < 18, "0-17").when(a < 35, "18-34").when(a < 50, "35-49")
+    return (F.when(a < 0, "<0").when(a < 18, "0-17").when(a < 35, "18-34").when(a < 50, "35-49")
             .when(a < 65, "50-64").when(a.isNotNull(), "65+"))
 
 

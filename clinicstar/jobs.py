@@ -2,17 +2,17 @@
 extracts (``<name>.parquet``) and returns the job's result as a DataFrame.
 
 These are the entry points a scheduler or notebook calls; the operators they
-compose live in ``clinicstar.operators`` and ``clinicstar.plans``.  Jobs
-that write put their tables in a fresh folder under the session's shared
-checkpoint folder.
+compose live in ``clinicstar.operators`` and ``clinicstar.plans``.  Two session
+settings hold for all of them: ``clinicstar.reporting.date``, and
+``clinicstar.store.dir``, the folder in which jobs that write keep their tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import analytics, approx, marts, quality, reports, star, validate, versions
-from .sources.tables import read_sources
+from .operators import analytics, approx, capacity, marts, quality, reports, star, validate, versions
+from .sources.tables import read_sources, read_table
 
 
 def _sources(spark: SparkSession, data_dir: str):
@@ -41,11 +41,6 @@ def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_patient(_sources(spark, data_dir).patients)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting calendar for the default reporting date."""
-    return star.dim_date(spark)
-
-
 def fact_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointment fact: current appointments with all four lookups matched."""
     return star.fact_appointment(_sources(spark, data_dir))
@@ -288,13 +283,13 @@ def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.namesake_groups(src.clinics, src.providers)
 
 
-# Jobs that write.  Each run writes into a fresh folder of its own under the
-# session's shared checkpoint folder.
+# Jobs that write.  With a store folder set, a further run replaces, appends to or resumes the tables of earlier
+# ones; otherwise each run has a fresh folder under the session's shared checkpoint folder.
 
 def _store(spark: SparkSession, job: str):
-    from .session import new_work_dir
+    from .session import store_root
     from .sources.store import TableStore
-    return TableStore(spark, new_work_dir(spark, job))
+    return TableStore(spark, store_root(spark, job))
 
 
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,18 +346,20 @@ def kpi_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the KPI view as CSV and read it back with its declared schema."""
     from . import schemas
     from .plans import warehouse
+    from .session import run_id
     store = _store(spark, "kpi_csv_round_trip")
     return warehouse.csv_round_trip(spark, marts.appointment_kpi(_sources(spark, data_dir)),
-                                    f"{store.root}/kpi_csv", schemas.KPI)
+                                    f"{store.root}/kpi_csv/{run_id()}", schemas.KPI)
 
 
 def detail_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail view as CSV and read it back with its declared schema."""
     from . import schemas
     from .plans import warehouse
+    from .session import run_id
     store = _store(spark, "detail_csv_round_trip")
     return warehouse.csv_round_trip(spark, marts.appointment_detail(_sources(spark, data_dir)),
-                                    f"{store.root}/detail_csv", schemas.DETAIL)
+                                    f"{store.root}/detail_csv/{run_id()}", schemas.DETAIL)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
@@ -373,11 +370,11 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, cutoff: str | No
 
     from pyspark.sql import functions as F
 
-    from . import DEFAULT_AS_OF
     from .plans import incremental
+    from .session import default_reporting_date
     src = _sources(spark, data_dir)
     split_at = dt.datetime.fromisoformat(cutoff) if cutoff else \
-        dt.datetime.fromisoformat(DEFAULT_AS_OF) - dt.timedelta(days=60)
+        dt.datetime.fromisoformat(default_reporting_date()) - dt.timedelta(days=60)
     loaded_before = F.col("CreatedAt") < F.lit(split_at)
     earlier = src.appointments.where(loaded_before)
     batch = src.appointments.where(~loaded_before | F.col("CreatedAt").isNull())
@@ -389,7 +386,7 @@ def stream_appointment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming import appointments as streaming
     store = _store(spark, "stream_appointment_ingest")
     return streaming.run_ingest(spark, f"{data_dir.rstrip('/')}/appointments.parquet", store,
-                                f"{store.root}/_stream_checkpoint")
+                                f"{store.root}/_stream_checkpoint/ingest")
 
 
 def stream_appointment_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +394,7 @@ def stream_appointment_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming import appointments as streaming
     store = _store(spark, "stream_appointment_kpi")
     return streaming.run_kpi(spark, f"{data_dir.rstrip('/')}/appointments.parquet", _sources(spark, data_dir),
-                             store, f"{store.root}/_stream_checkpoint")
+                             store, f"{store.root}/_stream_checkpoint/kpi")
 
 
 def no_show_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,3 +430,24 @@ def late_loads_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_rate_by_prior_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-show rate by the patient's number of earlier no-shows (0, 1, 2, 3+)."""
     return analytics.no_show_rate_by_prior_no_shows(_sources(spark, data_dir))
+
+
+def no_show_rate_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled no-show rate at every roll-up of year, clinic, provider, specialty and appointment type."""
+    return reports.no_show_rate_kpi(marts.appointment_kpi(_sources(spark, data_dir)))
+
+
+def provider_utilization_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked and completed minutes per provider and week against the minutes of the provider's sessions."""
+    schedules = read_table(spark, f"{data_dir.rstrip('/')}/provider_schedules.parquet", "provider_schedules")
+    return capacity.provider_utilization_minutes(_sources(spark, data_dir), schedules)
+
+
+def provider_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per provider and day with at least one and at least two visits at once, and the peak."""
+    return capacity.provider_double_booking(_sources(spark, data_dir))
+
+
+def no_show_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of no-shows per clinic name that a completed visit follows within 30 and 90 days."""
+    return analytics.no_show_recovery(_sources(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import buckets, dates
 from ..functions.rounding import mean_2dp, pct_2dp
+from ..session import default_reporting_date
 from ..sources.tables import Sources
 from .joins import source_join
 from .star import matched_appointments, patient_semi_join, reporting_calendar
@@ -254,3 +255,30 @@ def no_show_rate_by_prior_no_shows(sources: Sources) -> DataFrame:
                     buckets.position_in("prior_no_show_band", PRIOR_NO_SHOW_BANDS).alias("band_position"),
                     "appointments", "no_shows",
                     (F.col("no_shows").cast("double") / F.col("appointments")).alias("no_show_rate")))
+
+
+def no_show_recovery(sources: Sources, as_of: str | dt.date | None = None) -> DataFrame:
+    """How many no-shows per clinic name are followed by a completed visit of the patient, at any clinic.
+
+    Only no-shows with a full follow-up of 90 days count.  Visits are first
+    summed per patient, clinic and day, so the window over a patient holds no
+    more rows than the calendar has days and clinics."""
+    last = dates.as_date(as_of, default_reporting_date()) - dt.timedelta(days=90)
+    days = calendar_fact(sources, ["Status"], as_of, check=("type", "provider", "patient", "clinic")).groupBy(
+        "PatientID", "ClinicID", "AppointmentDate").agg(
+        F.count_if("IsNoShow").alias("missed"), F.max("IsCompleted").alias("completed"))
+    days = days.where("missed > 0 or completed").withColumn("day", F.unix_date("AppointmentDate"))
+    following = Window.partitionBy("PatientID").orderBy("day").rangeBetween(1, 90)
+    wait = F.min(F.when(F.col("completed"), F.col("day"))).over(following) - F.col("day")
+    missed = days.withColumn("wait", wait).where((F.col("missed") > 0) & (F.col("AppointmentDate") <= F.lit(last)))
+    within = lambda n: F.sum(F.when(F.col("wait") <= n, F.col("missed")).otherwise(0))
+    per_id = missed.groupBy("ClinicID").agg(
+        F.sum("missed").alias("no_shows"), within(30).alias("returned_30"), within(90).alias("returned_90"),
+        F.sum(F.col("wait") * F.col("missed")).alias("days"))
+    named = source_join(per_id, sources, "clinics", sources.clinics.select("ClinicID", "ClinicName"), "ClinicID")
+    total = named.groupBy("ClinicName").agg(*[_sum_long(c) for c in ("no_shows", "returned_30", "returned_90", "days")])
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return total.select("ClinicName", "no_shows", "returned_30", "returned_90",
+                        share("returned_30", "no_shows").alias("return_rate_30"),
+                        share("returned_90", "no_shows").alias("return_rate_90"),
+                        share("days", "returned_90").alias("avg_days_to_return"))

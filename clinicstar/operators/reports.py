@@ -153,6 +153,20 @@ def monthly_no_show_rollup(kpi: DataFrame) -> DataFrame:
             .withColumn("no_show_rate", F.col("no_show_count").cast("double") / F.col("appt_count")))
 
 
+ROLL_UP_COLUMNS = ("Year", "ClinicName", "ProviderName", "Specialty", "ApptTypeName")
+
+
+def no_show_rate_kpi(kpi: DataFrame, by: tuple[str, ...] = ROLL_UP_COLUMNS) -> DataFrame:
+    """The pooled no-show rate for every combination of the columns ``by``, a ratio of sums.
+
+    A NULL stands for all values of its column.  The KPI rows are summed to
+    the finest level first, so that only those sums are multiplied."""
+    counts = {"appt_count": "ApptCount", "no_show_count": "NoShowCount"}
+    finest = kpi.groupBy(*by).agg(*[F.sum(c).alias(name) for name, c in counts.items()])
+    return (finest.cube(*by).agg(*[F.sum(name).alias(name) for name in counts])
+            .withColumn("no_show_rate", F.col("no_show_count").cast("double") / F.col("appt_count")))
+
+
 def no_show_rate_detail_by_clinic(detail: DataFrame) -> DataFrame:
     """The dashboard's detail-level rate: exact 'NoShow' rows over appointment ids."""
     return (detail.groupBy("ClinicName")

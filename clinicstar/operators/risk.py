@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import DEFAULT_AS_OF
+from ..session import default_reporting_date
 from ..functions import buckets, dates
 from ..functions import status as status_fn
 from ..session import materialize
@@ -140,7 +140,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def no_show_risk_scores(sources: Sources, as_of: str | dt.date | None = None) -> DataFrame:
     """Each appointment still scheduled after the reporting date, with its no-show probability."""
-    day = dates.as_date(as_of, DEFAULT_AS_OF)
+    day = dates.as_date(as_of, default_reporting_date())
     rows = matched_appointments(sources, ROW_COLUMNS)
     train = labelled(rows.where(F.col("AppointmentDate") <= F.lit(day)))
     open_rows = rows.where((status_fn.normalised("Status") == "scheduled") & (F.col("AppointmentDate") > F.lit(day)))

@@ -5,7 +5,7 @@ WITH aged AS (
              AS age, Gender, IsNoShow
     FROM detail_flags
 )
-SELECT CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34' WHEN age < 50 THEN '35-49'
+SELECT CASE WHEN age < 0 THEN '<0' WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34' WHEN age < 50 THEN '35-49'
             WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_band, Gender,
        CAST(count(*) AS BIGINT) AS appointments, CAST(count(*) FILTER (WHERE IsNoShow) AS BIGINT) AS no_shows,
        CAST(count(*) FILTER (WHERE IsNoShow) AS DOUBLE) / count(*) AS no_show_rate

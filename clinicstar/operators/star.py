@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import DEFAULT_AS_OF
 from ..functions import dates
 from ..functions import status as status_fn
 from ..sources.tables import Sources
 from . import validate
+from ..session import default_reporting_date
 from .joins import BROADCAST_MAX_ROWS, lookup_join, source_join
 from .keys import dense_keys
 from .versions import latest_versions, repair_booked_date
@@ -28,7 +28,7 @@ APPOINTMENT_COLUMNS = ("AppointmentID", "PatientID", "ProviderID", "ClinicID", "
 
 def reporting_calendar(as_of: str | dt.date | None = None) -> tuple[dt.date, dt.date]:
     """First and last day of the calendar for a reporting date."""
-    return dates.calendar_bounds(dates.as_date(as_of, DEFAULT_AS_OF))
+    return dates.calendar_bounds(dates.as_date(as_of, default_reporting_date()))
 
 
 def dim_date(spark: SparkSession, as_of: str | dt.date | None = None) -> DataFrame:

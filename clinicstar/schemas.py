@@ -56,12 +56,23 @@ APPOINTMENTS = T.StructType([
     T.StructField("CreatedAt", T.TimestampNTZType()),
 ])
 
+PROVIDER_SCHEDULES = T.StructType([
+    T.StructField("ScheduleID", T.LongType()),
+    T.StructField("ProviderID", T.LongType()),
+    T.StructField("ClinicID", T.LongType()),
+    T.StructField("ScheduleDate", T.DateType()),
+    T.StructField("StartTime", T.StringType()),
+    T.StructField("AvailableMins", T.IntegerType()),
+    T.StructField("CreatedAt", T.TimestampNTZType()),
+])
+
 SOURCE_SCHEMAS = {
     "clinics": CLINICS,
     "providers": PROVIDERS,
     "appointment_types": APPOINTMENT_TYPES,
     "patients": PATIENTS,
     "appointments": APPOINTMENTS,
+    "provider_schedules": PROVIDER_SCHEDULES,
 }
 
 # Columns the source system allows to be NULL; every other column is required.

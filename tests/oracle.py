@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("clinics", "providers", "appointment_types", "patients", "appointments")
+TABLES = ("clinics", "providers", "appointment_types", "patients", "appointments", "provider_schedules")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

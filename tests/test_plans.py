@@ -24,7 +24,8 @@ READ_ONLY_JOBS = [
     "schema_violations", "quarantined_appointments", "duplicate_appointment_keys", "booked_date_repairs",
     "derive_cancel_reason", "orphan_appointments", "out_of_calendar_appointments", "status_value_profile",
     "namesake_groups", "no_show_by_type_and_wait_band", "new_patients_by_month", "late_loads_by_month",
-    "no_show_rate_by_prior_no_shows",
+    "no_show_rate_by_prior_no_shows", "no_show_rate_kpi", "provider_utilization_minutes", "provider_double_booking",
+    "no_show_recovery",
 ]
 
 
