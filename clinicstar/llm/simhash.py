@@ -106,7 +106,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     prints = materialize(add_fingerprint(narrow, "fingerprint", shingle_words).drop("text"), "simhash")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    pairs = close_pairs(first, "fingerprint", max_distance)
-    groups = connected_components(pairs, "a.first_id", "b.first_id")
-    return (prints.join(first, "fingerprint").join(groups, F.col("first_id") == F.col("node"), "left")
-            .select("doc_id", "fingerprint", F.coalesce("component", "first_id").alias("component_id")))
+    pairs = close_pairs(first.select("fingerprint"), "fingerprint", max_distance)
+    # Fingerprints are grouped, not ids, so that ids of any type cost the same.
+    groups = connected_components(pairs, "a.fingerprint", "b.fingerprint")
+    grouped = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(grouped.join(smallest, "group").select("fingerprint", "component_id"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id")
