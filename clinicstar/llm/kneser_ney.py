@@ -1,13 +1,15 @@
 """Quality filtering by the perplexity of an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over characters, which
-are folded into 64 classes.  Its counts come from all trusted text: they are
-summed and joined to the totals of their contexts in Spark, sharded by context.
-The finished model is a table with at most ``64 ** ORDER`` numbers however
-large the corpus is, so it can be sent to every task, and a document is scored
-where it lies, without a shuffle.
-
-Noise and foreign symbols raise a document's perplexity above the range of
+A word is predicted from the word before it, by the counts of all word pairs in
+trusted text.  These grow with the corpus, so they stay in a table sharded by
+pair, and each document's distinct pairs are joined to it.  A trusted document
+is judged by the others: its own counts are taken off first.
+
+Words that never followed the word before them are spelled out by an
+interpolated modified Kneser-Ney model over characters, which are folded into 64
+classes.  It has at most ``64 ** ORDER`` numbers, so every task holds it.
+
+Words in an unusual order, noise and foreign symbols raise a document's perplexity above the range of
 trusted text.  Generated filler instead repeats itself: words in a passage that
 the document has already used are predicted by the document and cost nothing,
 and with them left out its perplexity falls below that range.
@@ -16,12 +18,14 @@ and with them left out its perplexity falls below that range.
 from __future__ import annotations
 
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -36,8 +40,15 @@ BLOCK = 1 << 20
 PRIOR_CHARS = 100
 # A language with fewer trusted documents than this uses the limits of all languages together.
 MIN_TRUSTED = 100
+# Share of the probability that is kept for spelling a word out, and what is taken off each pair's count for unseen ones.
+SPELLED = 0.5
+DISCOUNT = 0.75
+# Bits of the table that tells most pairs unknown to trusted text before the join, and rows handed on at a time.
+FILTER_BITS = 26
+PAIR_ROWS = 200_000
 
 
+@cache
 def _character_classes() -> np.ndarray:
     """The class of each code point: letters a-z, the common signs, and groups for the rest."""
     own = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz .,'-")}
@@ -75,6 +86,47 @@ def _grams(text: str, table: np.ndarray) -> Iterator[np.ndarray]:
         yield gram
 
 
+@cache
+def _word_signs() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its lower case, and 0 outside words, 1 in words, 2 for signs of scripts without spaces."""
+    lower, kind = np.arange(0x10000, dtype=np.uint64), np.zeros(0x10000, np.uint8)
+    for point in range(0x10000):
+        char = chr(point)
+        if len(char.lower()) == 1:
+            lower[point] = ord(char.lower())
+        if unicodedata.category(char)[0] in "LMN":
+            kind[point] = 2 if 0x0E00 <= point < 0x0F00 or 0x1000 <= point < 0x10A0 or 0x1780 <= point < 0x1800 or \
+                0x3040 <= point < 0xA000 else 1
+    kind[0xFFFF] = 2  # stands for all higher code points
+    return lower, kind
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(33))
+
+
+def _words(text: str, signs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start, which characters belong to words, and the hash of each word."""
+    lower, kinds = signs
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    low = np.minimum(points, 0xFFFF)
+    kind = kinds[low]
+    inside = kind > 0
+    begins = inside.copy()
+    begins[1:] &= (kind[1:] == 2) | (kind[:-1] != 1)
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return starts, inside, np.zeros(0, np.uint64)
+    place = np.arange(len(points)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
+    place[~inside] = 0
+    powers = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    letters = np.where(points > 0xFFFF, points, lower[low]).astype(np.uint64)
+    return starts, inside, _mixed(np.add.reduceat(np.where(inside, _mixed(letters) * powers[place], np.uint64(0)), starts))
+
+
 @dataclass
 class Model:
     """``costs`` holds the negative log-probability of each n-gram's last character."""
@@ -82,14 +134,34 @@ class Model:
     costs: np.ndarray
     mean: float
 
-    def perplexities(self, text: str, table: np.ndarray) -> tuple[float, float]:
-        """Per character: of all the text, and with repeated passages free."""
+    def __getstate__(self) -> tuple[bytes, float]:
+        # N-grams that differ in the first character mostly cost the same, so they are packed side by side.
+        return zlib.compress(np.ascontiguousarray(self.costs.reshape(CLASSES, -1).T), 1), self.mean
+
+    def __setstate__(self, state: tuple[bytes, float]):
+        self.costs = np.frombuffer(zlib.decompress(state[0]), np.float32).reshape(-1, CLASSES).T.ravel()
+        self.mean = state[1]
+
+    def spelled(self, text: str, table: np.ndarray, signs: tuple[np.ndarray, np.ndarray]) -> tuple[float, float, int, int]:
+        """The cost of the text spelled out, the share of it outside repeated passages, its characters and word pairs."""
         total = sum(float(self.costs[g].sum(dtype=np.float64)) for g in _grams(text, table))
         words = text.split()
         threes = max(0, len(words) - 2)
         fresh = len(set(zip(words, words[1:], words[2:]))) / threes if threes else 1.0
-        own, n = PRIOR_CHARS * self.mean, len(text) + PRIOR_CHARS
-        return float(np.exp((total + own) / n)), float(np.exp((total * fresh + own) / n))
+        return total, fresh, len(text), max(0, len(_words(text, signs)[0]) - 1)
+
+    def pairs(self, text: str, table: np.ndarray, signs: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
+        """The distinct word pairs: ``pair``, its first word ``context``, how often both occur, and the second's cost."""
+        starts, inside, words = _words(text, signs)
+        if len(starts) < 2:
+            return {}
+        costs = np.where(inside, np.concatenate([self.costs[g] for g in _grams(text, table)]), 0)
+        spelled = np.add.reduceat(costs, starts)[1:]
+        pair, first, at, n = np.unique(_mixed(words[:-1]) + words[1:], return_index=True, return_inverse=True,
+                                       return_counts=True)
+        _, word, uses = np.unique(words[:-1], return_inverse=True, return_counts=True)
+        return {"pair": pair.view(np.int64), "context": words[first].view(np.int64), "n": n, "context_n": uses[word[first]],
+                "cost": np.bincount(at, spelled) / n}
 
 
 def _counts(texts: DataFrame) -> DataFrame:
@@ -125,7 +197,7 @@ def train(texts: DataFrame) -> Model:
         contexts = keyed.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
         share = keyed.join(contexts, "context").select(
             "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"),
-            "context", (F.col("left") / F.col("total")).alias("rest")).toPandas()
+            "context", (F.col("left") / F.col("total")).alias("rest")).toArrow().to_pandas()
         shares.append((order, share))
         order -= 1
         # A shorter n-gram counts once for each character seen before it.
@@ -140,30 +212,113 @@ def train(texts: DataFrame) -> Model:
         chance[share["gram"].to_numpy()] += share["p"].to_numpy()
     costs = (-np.log(chance)).astype(np.float32)
     seen = shares[0][1]["gram"].to_numpy()
-    weights = cost_counts.toPandas().set_index("gram")["n"].reindex(seen).to_numpy(float) if len(seen) else None
+    weights = cost_counts.toArrow().to_pandas().set_index("gram")["n"].reindex(seen).to_numpy(float) if len(seen) else None
     return Model(costs, float(np.average(costs[seen], weights=weights)) if len(seen) else float(np.log(CLASSES)))
 
 
-def with_perplexity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``perplexity`` of each whole text and ``fresh_perplexity``, with repeated passages free."""
+def _text_hash(text: str = "text") -> Column:
+    return F.xxhash64(text_or_empty(text))
+
+
+def _pairs(texts: DataFrame, model: Model, known: bytes | None = None) -> DataFrame:
+    """The distinct word pairs of each row of ``text_hash`` and ``text``; those ruled out by ``known`` are left out."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, known))
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (own, packed), table, signs = shared.value, _character_classes(), _word_signs()
+        bits = None if packed is None else np.frombuffer(zlib.decompress(packed), np.uint64)
+        held, rows = [], 0
+        for batch in batches:
+            for key, text in zip(batch["text_hash"], batch["text"]):
+                found = own.pairs(text, table, signs)
+                if found and bits is not None:
+                    slot = found["pair"].view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                    keep = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    found = {k: v[keep] for k, v in found.items()}
+                if found:
+                    held.append({"text_hash": np.full(len(found["pair"]), key)} | found)
+                    rows += len(found["pair"])
+                if rows >= PAIR_ROWS:
+                    yield pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
+                    held, rows = [], 0
+        if held:
+            yield pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
+
+    return texts.mapInPandas(split, "text_hash long, pair long, context long, n int, context_n int, cost float")
+
+
+@dataclass
+class WordPairs:
+    """``counts`` has ``pair``, its count ``seen`` and that of its first word, ``total``; ``texts`` the trusted ``text_hash``."""
+
+    counts: DataFrame
+    texts: DataFrame
+    known: bytes
+
+    @classmethod
+    def count(cls, texts: DataFrame, model: Model) -> WordPairs:
+        """Count the pairs of all rows of ``text``."""
+        hashed = texts.select(_text_hash().alias("text_hash"), text_or_empty().alias("text"))
+        pairs = materialize(_pairs(hashed, model).groupBy("pair").agg(
+            F.sum("n").alias("seen"), F.first("context").alias("context")), "pairs")
+        totals = pairs.groupBy("context").agg(F.sum("seen").alias("total"))
+        counts = materialize(pairs.join(totals, "context").select("pair", "seen", "total"), "pair_counts")
+        # One bit for each slot that a known pair falls into: a table of fixed size, whatever the number of pairs.
+        slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
+        words = counts.groupBy(F.shiftright(slot, 6).alias("at")).agg(
+            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pair, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
+        known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        known[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+        return cls(counts, materialize(hashed.select("text_hash").distinct(), "trusted_texts"), zlib.compress(known, 1))
+
+    def gains(self, texts: DataFrame, model: Model) -> DataFrame:
+        """``text_hash``, ``gain``: by how much known pairs lower the cost of each row of ``text``."""
+        hashed = texts.select(_text_hash().alias("text_hash"), text_or_empty().alias("text"))
+        asked = _pairs(hashed, model, self.known).drop("context")
+        # Equal texts ask alike, so their sum is divided by their number.
+        copies = hashed.groupBy("text_hash").agg(F.count("*").alias("copies"))
+        trusted = self.texts.withColumn("trusted", F.lit(1))
+        copies = copies.join(trusted, "text_hash", "left").select("text_hash", "copies", F.coalesce("trusted", F.lit(0)).alias("own"))
+        found = join_ids(asked, materialize(copies, "copies"), "text_hash").join(self.counts, "pair")
+        share = (F.col("seen") - F.col("own") * F.col("n") - DISCOUNT) / (F.col("total") - F.col("own") * F.col("context_n"))
+        found = found.where(F.col("seen") > F.col("own") * F.col("n")).withColumn(
+            "more", F.log(share * (1 - SPELLED) / SPELLED) + F.col("cost"))
+        gain = F.col("n") * (F.greatest("more", F.lit(0.0)) + F.log1p(F.exp(-F.abs("more")))) / F.col("copies")
+        return materialize(found.groupBy("text_hash").agg(F.sum(gain).alias("gain")), "gains")
+
+
+def _with_costs(docs: DataFrame, model: Model, pairs: WordPairs, text: str = "text") -> DataFrame:
+    """``docs`` with ``_costs``: ``total`` for the whole text, ``fresh`` spelled out without repeated passages, ``n``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    table = _character_classes()
+    gains = pairs.gains(docs.select(F.col(text).alias("text")), model)
 
-    @F.pandas_udf("perplexity double, fresh_perplexity double")
-    def perplexity(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.perplexities(t, table) for t in texts],
-                            columns=["perplexity", "fresh_perplexity"], dtype="float64")
+    @F.pandas_udf("total double, fresh double, n long, pairs long")
+    def spelled(texts: pd.Series) -> pd.DataFrame:
+        table, signs = _character_classes(), _word_signs()
+        return pd.DataFrame([shared.value.spelled(t, table, signs) for t in texts], columns=["total", "fresh", "n", "pairs"])
 
-    both = F.col("_perplexities")
-    return docs.withColumn("_perplexities", perplexity(text_or_empty(text))).withColumns(
-        {c: both[c] for c in ("perplexity", "fresh_perplexity")}).drop("_perplexities")
+    own = F.col("_spelled")
+    total = own["total"] - own["pairs"] * float(np.log(SPELLED)) - F.coalesce("_gain", F.lit(0.0))
+    keyed = docs.withColumn("_spelled", spelled(text_or_empty(text))).withColumn("_text_hash", _text_hash(text))
+    return join_ids(keyed, gains.toDF("_text_hash", "_gain"), "_text_hash", "left").withColumn("_costs", F.struct(
+        total.alias("total"), (own["total"] * own["fresh"]).alias("fresh"), own["n"].alias("n"))).drop(
+        "_spelled", "_text_hash", "_gain")
+
+
+def _perplexity(cost: str, mean: float) -> Column:
+    """Per character, with characters of average trusted text added."""
+    return F.exp((F.col("_costs")[cost] + PRIOR_CHARS * mean) / (F.col("_costs")["n"] + PRIOR_CHARS))
 
 
 @dataclass
 class QualityFilter:
-    """A trained model with the range of perplexity accepted for each language."""
+    """A trained model with the range of perplexity accepted for each language.
+
+    ``mean`` is the cost of a character of trusted text."""
 
     model: Model
+    pairs: WordPairs
+    mean: float
     ranges: dict[str | None, tuple[float, float]]
 
     def judge(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -175,7 +330,9 @@ class QualityFilter:
         for name, own in self.ranges.items():
             if name is not None:
                 limits = [F.when(F.col(lang) == name, F.lit(x)).otherwise(rest) for x, rest in zip(own, limits)]
-        scored = with_perplexity(docs, self.model, text)
+        scored = _with_costs(docs, self.model, self.pairs, text).withColumns({
+            "perplexity": _perplexity("total", self.mean),
+            "fresh_perplexity": _perplexity("fresh", self.model.mean)}).drop("_costs")
         return scored.withColumns({"lowest": limits[0], "highest": limits[1]}).withColumn(
             "accepted", (F.col("perplexity") <= F.col("highest")) & (F.col("fresh_perplexity") >= F.col("lowest"))
             & text_or_empty(text).rlike(r"\S"))
@@ -192,7 +349,11 @@ def fit_filter(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, slack:
     good = join_ids(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")),
                     ids, "doc_id", "left_semi")
     model = train(good)
-    scores = materialize(with_perplexity(good, model).drop("text"), "trusted_scores")
+    pairs = WordPairs.count(good, model)
+    costs = materialize(_with_costs(good, model, pairs).select("lang", "_costs"), "trusted_costs")
+    mean = costs.agg(F.try_divide(F.sum("_costs.total"), F.sum("_costs.n"))).first()[0]
+    mean = model.mean if mean is None else mean
+    scores = costs.withColumns({"perplexity": _perplexity("total", mean), "fresh_perplexity": _perplexity("fresh", model.mean)})
     ends = F.array(F.percentile_approx("fresh_perplexity", tail, 10_000),
                    F.percentile_approx("perplexity", 1 - tail, 10_000))
     overall = scores.agg(ends).first()[0]
@@ -200,4 +361,4 @@ def fit_filter(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, slack:
     rows = scores.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"), ends.alias("ends")).where(
         F.col("n") >= MIN_TRUSTED).collect()  # one row per language
     found = {None: overall} | {r["lang"]: r["ends"] for r in rows}
-    return QualityFilter(model, {k: (lo / slack, hi * slack) for k, (lo, hi) in found.items()})
+    return QualityFilter(model, pairs, mean, {k: (lo / slack, hi * slack) for k, (lo, hi) in found.items()})

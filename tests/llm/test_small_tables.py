@@ -183,6 +183,25 @@ def test_models_learn_from_few_or_no_labels(spark, docs, no_docs, texts):
     assert toxicity.with_passages(no_docs, toxicity.fit(no_docs, labels)).count() == 0
 
 
+def test_ordinary_words_in_random_order_are_rejected(spark):
+    # Made-up sentences in which each word has few successors; the last texts hold the same words, shuffled.
+    rng = random.Random(5)
+    follow = {w: rng.sample(WORDS, 3) for w in WORDS}
+
+    def sentence(n: int) -> list[str]:
+        words = [rng.choice(WORDS)]
+        while len(words) < n:
+            words.append(rng.choice(follow[words[-1]]))
+        return words
+
+    usual = [" ".join(sentence(40)) for _ in range(260)]
+    mixed = [" ".join(rng.sample(words, len(words))) for words in (sentence(40) for _ in range(20))]
+    rows = table(spark, list(enumerate(usual + mixed))).drop("accepted")
+    trusted = spark.createDataFrame([(i,) for i in range(200)], "doc_id long")
+    accepted = {r["doc_id"] for r in kneser_ney.fit_filter(rows, trusted).judge(rows).where("accepted").collect()}
+    assert len(accepted & set(range(200, 260))) >= 57 and not accepted & set(range(260, 280))
+
+
 def test_pipeline_keeps_one_of_each_group_and_all_columns(spark, docs, scratch):
     spark.createDataFrame([(1, 1, 0), (5, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     good = corpus_pipeline.keep_good_text(spark, docs, scratch)
