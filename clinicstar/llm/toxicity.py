@@ -12,7 +12,6 @@ the text; fitted to each class, it turns the passages into a probability.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from . import simhash
 from .common import join_ids, text_or_empty
 
 WORD = re.compile(r"\w+")
@@ -34,8 +34,6 @@ STEMS = (4, 5, 6)
 MAX_KEPT = 300_000
 # Labelled documents used at most to learn the weights; a hash of the id picks them.
 MAX_FIT_ROWS = 300_000
-# Letters of the words that tell near copies of a text.
-LONG_WORD = 8
 # Documents a form of a word must occur in to get a weight.
 MIN_DOCS = 4
 # Log-likelihood ratio (twice, in nats) that a form must reach for its class counts not to be chance: among a
@@ -147,7 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         label: str = "toxic") -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 1 (toxic) or 0.
 
-    Near copies of one text count once.  Without documents of both classes
+    Near copies of one text count once as evidence, but each in the share of
+    toxic texts.  Without documents of both classes
     nothing is learnt, and every text gets the same score."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("doc_id")).agg(
         F.max(label).cast("int").alias("toxic")).where("doc_id is not null")
@@ -156,16 +155,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_known)) < MAX_FIT_ROWS)
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
 
-    def likeness_key(t: str) -> int:
-        """The smallest hash of a long, and so mostly rare, word: most near copies have the same."""
-        long_words = {w for w in WORD.findall(t.lower()) if len(w) >= LONG_WORD} or {t}
-        return min(zlib.crc32(w.encode("utf-8", "replace")) for w in long_words)
-
-    key = F.pandas_udf(lambda s: s.map(likeness_key).astype("int64"), "long")
     labelled = join_ids(texts, known, "doc_id")
-    chosen = materialize(labelled.select("doc_id", "toxic", key("text").alias("key")).groupBy("toxic", "key").agg(
-        F.min("doc_id").alias("doc_id")), "toxicity_sample")
-    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    groups = simhash.near_duplicates(labelled).join(known, "doc_id")
+    chosen = materialize(groups.groupBy("toxic", "component_id").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")), "toxicity_sample")
+    totals = chosen.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum("rows").alias("rows")).collect()
+    sizes, rows = ({r["toxic"]: r[c] for r in totals} for c in ("texts", "rows"))
     if len(sizes) < 2:
         return ToxicityModel({})
     sample = join_ids(texts, chosen.select("doc_id", "toxic"), "doc_id")
@@ -194,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         rest = x - growth * length
         scale = max(0.3, float(rest.std()) * 6**0.5 / np.pi)
         laws.append((float(rest.mean()) - 0.5772 * scale, growth, scale))
-    model.clean, model.toxic, model.prior = laws[0], laws[1], sizes[1] / (sizes[0] + sizes[1])
+    model.clean, model.toxic, model.prior = laws[0], laws[1], rows[1] / (rows[0] + rows[1])
     return model
 
 

@@ -183,6 +183,17 @@ def test_models_learn_from_few_or_no_labels(spark, docs, no_docs, texts):
     assert toxicity.with_passages(no_docs, toxicity.fit(no_docs, labels)).count() == 0
 
 
+def test_unrelated_texts_with_one_long_word_in_common_all_count(spark):
+    # Made-up texts; "hospital" is the only long word, and "vile" stands for a toxic one.
+    rng = random.Random(6)
+    short = [a + b + c for a in "bdfg" for b in "aeiou" for c in "klmnp"]
+    rows = [(i, " ".join(rng.sample(short, 30) + ["hospital"] + ["vile"] * (i < 30))) for i in range(120)]
+    rows += [(i, rows[0][1]) for i in range(120, 130)]
+    labels = spark.createDataFrame([(i, int(i < 30 or i >= 120)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit(table(spark, rows), labels)
+    assert model.weights["vile"] > 3 and model.prior == 40 / 130
+
+
 def test_ordinary_words_in_random_order_are_rejected(spark):
     # Made-up sentences in which each word has few successors; the last texts hold the same words, shuffled.
     rng = random.Random(5)
