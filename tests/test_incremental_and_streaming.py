@@ -28,6 +28,18 @@ def test_incremental_refresh_equals_full_kpi(spark, scratch, odd_dir, cutoff):
     same(got, marts.appointment_kpi(src))
 
 
+def test_later_refresh_merges_all_new_rows_and_moves_the_calendar(spark, scratch, odd_dir):
+    src = read_sources(spark, odd_dir)
+    store = TableStore(spark, scratch)
+    before = lambda day: F.col("CreatedAt") < F.lit(dt.datetime.fromisoformat(day))
+    first = src.appointments.where(before("2025-09-01"))
+    incremental.incremental_kpi_refresh(store, src, first.where(before("2025-07-01")), first.where(~before("2025-07-01")),
+                                        "2025-09-01")
+    got = incremental.incremental_kpi_refresh(store, src, src.appointments.where(before("2026-01-01")),
+                                              src.appointments.where(~before("2026-01-01")), "2026-03-01")
+    same(got, marts.appointment_kpi(src, "2026-03-01"))
+
+
 def test_refresh_of_same_batch_twice_changes_nothing(spark, scratch, small_dir):
     src = read_sources(spark, small_dir)
     store = TableStore(spark, scratch)
