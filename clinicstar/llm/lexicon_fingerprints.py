@@ -7,8 +7,8 @@ each subset, made of its sorted distinct terms there.  A small edit changes few
 terms and so leaves most hashes as they are.
 
 Long texts would have terms of every subset replaced by any edit, so each text
-uses subsets thinned to its own length.  A fingerprint holds the hashes at two
-neighbouring densities; texts up to about twice as long can be compared.
+uses subsets thinned to the number of its terms in the lexicon.  A fingerprint holds the hashes at two
+neighbouring densities; texts with up to about twice as many can be compared.
 """
 
 from __future__ import annotations
@@ -62,16 +62,17 @@ def fingerprints(texts: DataFrame, known: DataFrame, text: str = "text") -> Data
     whole = text_or_empty(text)
     keep = [c for c in texts.columns if c != text]
     rows = materialize(texts.select(
-        F.struct(*keep).alias("row"), F.xxhash64(whole).alias("text_hash"), terms(whole).alias("terms"))
-        .withColumn("level", _level(F.size("terms")))
-        .withColumn("terms", F.expr(f"filter(terms, t -> ((t div {SUBSETS}) & (shiftleft(1L, level) - 1)) = 0)")),
+        F.struct(*keep).alias("row"), F.xxhash64(whole).alias("text_hash"), terms(whole).alias("terms")),
         "text_terms")
     # Equal texts share one fingerprint, so copies are joined to the lexicon once.
-    distinct = rows.groupBy("text_hash").agg(F.first("level").alias("level"), F.first("terms").alias("terms"))
-    found = distinct.select("text_hash", "level", F.explode("terms").alias("term")).join(known, "term")
+    distinct = rows.groupBy("text_hash").agg(F.first("terms").alias("terms"))
+    usable = distinct.select("text_hash", F.explode("terms").alias("term")).join(known, "term").groupBy("text_hash").agg(
+        F.collect_list("term").alias("terms")).withColumn("level", _level(F.size("terms")))
+    found = usable.select("text_hash", "level", F.explode(F.expr(
+        f"filter(terms, t -> ((t div {SUBSETS}) & (shiftleft(1L, level) - 1)) = 0)")).alias("term"))
     subset = (F.col("term") % SUBSETS).cast("int")
     thinner = F.expr(f"((term div {SUBSETS}) & (shiftleft(1L, level + 1) - 1)) = 0")
-    hashes = found.repartition("text_hash").groupBy("text_hash", "level", subset.alias("subset")).agg(
+    hashes = found.groupBy("text_hash", "level", subset.alias("subset")).agg(
         F.collect_set("term").alias("own"), F.collect_set(F.when(thinner, F.col("term"))).alias("thin"))
     empty = "0" * DIGITS
     hashes = hashes.select("text_hash", "level", "subset", _digest(F.col("own")).alias("own"),

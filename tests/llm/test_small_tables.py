@@ -115,6 +115,17 @@ def test_equal_texts_have_equal_fingerprints(docs, no_docs):
     assert lexicon_fingerprints.fingerprints(no_docs.select("doc_id", "text"), lexicon_fingerprints.lexicon(no_docs)).count() == 0
 
 
+def test_texts_of_mostly_common_words_bear_edits(spark):
+    # Made-up texts: 600 words that all have, and 12 that only two texts share.
+    common = " ".join(f"common{i}" for i in range(600))
+    rows = [(i, f"{common} " + " ".join(f"rare{i // 2}x{j}" for j in range(12))) for i in range(60)]
+    known = lexicon_fingerprints.lexicon(table(spark, rows))
+    both = [lexicon_fingerprints.fingerprints(spark.createDataFrame([(i, t + end) for i, t in rows], "doc_id long, text string"),
+                                              known).toDF("doc_id", name) for end, name in (("", "a"), (" edited", "b"))]
+    like = both[0].join(both[1], "doc_id").select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    assert len(like) == 60 and all(r[0] == 1 for r in like)
+
+
 def test_close_vectors_are_linked_within_labels(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((6, 24))
