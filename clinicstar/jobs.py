@@ -57,8 +57,12 @@ def appointment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state: latest loaded version of each appointment."""
-    return star.current_appointments(_sources(spark, data_dir).appointments)
+    """Current state: the stored appointments after merging the extract, latest loaded version of each."""
+    from .plans import incremental
+    store = _store(spark, "upsert_current_appointments")
+    src = _sources(spark, data_dir)
+    incremental.refresh(store, src, src.appointments)
+    return incremental.stored_appointments(store)
 
 
 # Dashboard sheets on the KPI table.

@@ -1,13 +1,15 @@
 """Incremental KPI upkeep and the streaming jobs agree with a full recompute."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from clinicstar import schemas
-from clinicstar.operators import marts
+from clinicstar import jobs, schemas
+from clinicstar.operators import marts, star
 from clinicstar.plans import incremental, warehouse
+from clinicstar.session import STORE_CONF
 from clinicstar.sources.store import TableStore
 from clinicstar.sources.tables import read_sources
 from clinicstar.streaming import appointments as streaming
@@ -40,6 +42,25 @@ def test_later_refresh_merges_all_new_rows_and_moves_the_calendar(spark, scratch
     same(got, marts.appointment_kpi(src, "2026-03-01"))
 
 
+def test_upsert_keeps_appointments_of_earlier_extracts(spark, scratch, small_dir):
+    src = read_sources(spark, small_dir)
+    for i in (0, 1):
+        os.makedirs(f"{scratch}/{i}")
+        for name in ("clinics", "providers", "appointment_types", "patients"):
+            os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{i}/{name}.parquet")
+        src.appointments.where(F.col("AppointmentID") % 2 == i).write.parquet(f"{scratch}/{i}/appointments.parquet")
+    spark.conf.set(STORE_CONF, f"{scratch}/store")
+    try:
+        jobs.upsert_current_appointments(spark, f"{scratch}/0")
+        same(jobs.upsert_current_appointments(spark, f"{scratch}/1"), star.current_appointments(src.appointments))
+    finally:
+        spark.conf.unset(STORE_CONF)
+    # A later reporting date without any new row only moves the calendar.
+    store = TableStore(spark, f"{scratch}/store")
+    incremental.refresh(store, src, src.appointments, "2026-06-01")
+    same(incremental.stored_kpi(store), marts.appointment_kpi(src, "2026-06-01"))
+
+
 def test_refresh_of_same_batch_twice_changes_nothing(spark, scratch, small_dir):
     src = read_sources(spark, small_dir)
     store = TableStore(spark, scratch)
