@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import kneser_ney, packing, sharding, simhash, spherical_filters, toxicity, tree_bpe, url_trust, warc
+from . import (collocations, kneser_ney, language_id, packing, sharding, simhash, spherical_filters, token_alignment,
+               toxicity, tree_bpe, url_trust, warc)
 
 SHARDS = 16
 MIN_TOXICITY = 0.7
@@ -100,3 +101,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.with_passages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= MIN_TOXICITY).cast("int").alias("predicted"), "passages")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together best."""
+    return collocations.phrases(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers line up, with a digest of the groups."""
+    aligned = token_alignment.align_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                              _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    n_groups = F.aggregate("pair_n", F.lit(0).cast("long"), lambda total, n: total + n)
+    digests = aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "pairs", "pair_n")
+    return token_alignment.with_link_counts(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learnt from three quarters of the documents; the rest is held out to measure it."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language_id.predict(docs.select("doc_id", "text"), language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
