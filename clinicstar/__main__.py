@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from . import jobs
-from .session import REPORTING_DATE_CONF, STORE_CONF, build_session
+from .session import REPORTING_DATE_CONF, DATABASES_CONF, build_session
 from .sources import csv_io
 
 
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--as-of", help="reporting date, yyyy-mm-dd")
-    parser.add_argument("--store", help="folder in which jobs that write keep their tables between runs")
+    parser.add_argument("--databases", help="keep the tables of jobs that write in lasting databases whose names start with this")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,8 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalogue or not args.data_dir:
         parser.error("give a job from --list and the extract folder")
     spark = build_session(master=args.master)
-    for name, value in ((REPORTING_DATE_CONF, args.as_of), (STORE_CONF, args.store)):
-        if value:
+    for name, value in ((REPORTING_DATE_CONF, args.as_of), (DATABASES_CONF, args.databases)):
+        if value is not None:
             spark.conf.set(name, value)
     result = catalogue[args.job](spark, args.data_dir)
     if args.out and args.csv:

@@ -4,7 +4,7 @@ extracts (``<name>.parquet``) and returns the job's result as a DataFrame.
 These are the entry points a scheduler or notebook calls; the operators they
 compose live in ``clinicstar.operators`` and ``clinicstar.plans``.  Two session
 settings hold for all of them: ``clinicstar.reporting.date``, and
-``clinicstar.store.dir``, the folder in which jobs that write keep their tables.
+``clinicstar.databases.prefix``, for jobs that write: what the names of the databases with their tables start with.
 """
 
 from __future__ import annotations
@@ -59,10 +59,10 @@ def appointment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state: the stored appointments after merging the extract, latest loaded version of each."""
     from .plans import incremental
-    store = _store(spark, "upsert_current_appointments")
+    layers = _layers(spark, "upsert_current_appointments")
     src = _sources(spark, data_dir)
-    incremental.refresh(store, src, src.appointments)
-    return incremental.stored_appointments(store)
+    incremental.refresh(layers, src, src.appointments, tables=())
+    return incremental.stored_appointments(layers)
 
 
 # Dashboard sheets on the KPI table.
@@ -287,33 +287,34 @@ def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.namesake_groups(src.clinics, src.providers)
 
 
-# Jobs that write.  With a store folder set, a further run replaces, appends to or resumes the tables of earlier
-# ones; otherwise each run has a fresh folder under the session's shared checkpoint folder.
+# Jobs that write.  With a prefix for lasting databases set, a further run replaces, appends to or resumes the tables of
+# earlier ones; otherwise each run has databases of its own under the session's shared checkpoint folder.
 
-def _store(spark: SparkSession, job: str):
-    from .session import store_root
-    from .sources.store import TableStore
-    return TableStore(spark, store_root(spark, job))
+def _layers(spark: SparkSession, job: str):
+    from .session import DATABASES_CONF, new_work_dir, run_id
+    from .sources.catalog import Layers
+    prefix = spark.conf.get(DATABASES_CONF, None)
+    if prefix is not None:
+        return Layers(spark, prefix)
+    return Layers(spark, f"{job}_{run_id()[-8:]}_", new_work_dir(spark, job))
 
 
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load clinics, providers and appointment types into raw."""
     from .plans import warehouse
-    counts, _ = warehouse.load_lookup_tables(_store(spark, "load_lookup_tables"), _sources(spark, data_dir))
-    return counts
+    return warehouse.load_lookup_tables(_layers(spark, "load_lookup_tables"), _sources(spark, data_dir))
 
 
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the five extracts, taken as the raw layer, to staging."""
     from .plans import warehouse
-    counts, _ = warehouse.stage_tables(_store(spark, "stage_tables"), _sources(spark, data_dir))
-    return counts
+    return warehouse.stage_tables(_layers(spark, "stage_tables"), _sources(spark, data_dir))
 
 
 def ingest_appointment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, repair and append the appointment extract to raw."""
     from .plans import warehouse
-    accepted, _ = warehouse.ingest_appointment_extract(_store(spark, "ingest_appointment_extract"),
+    accepted, _ = warehouse.ingest_appointment_extract(_layers(spark, "ingest_appointment_extract"),
                                                        _sources(spark, data_dir).appointments)
     return accepted
 
@@ -321,7 +322,27 @@ def ingest_appointment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh from the extracts to the star schema and both views."""
     from .plans import warehouse
-    return warehouse.build_warehouse(_store(spark, "build_warehouse"), _sources(spark, data_dir))
+    return warehouse.build_warehouse(_layers(spark, "build_warehouse"), _sources(spark, data_dir))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the databases raw, stg and dm, which later sessions query by name, and return their data dictionary."""
+    from .plans import warehouse
+    from .session import DATABASES_CONF
+    from .sources.catalog import Layers
+    return warehouse.warehouse_catalog(Layers(spark, spark.conf.get(DATABASES_CONF, "")), _sources(spark, data_dir))
+
+
+def nightly_warehouse_refresh(spark: SparkSession, data_dir: str, first_night: str | None = None,
+                              last_night: str | None = None) -> DataFrame:
+    """Keep one set of stored tables up to date for a week of nights (default: up to the reporting date), with a log of totals."""
+    import datetime as dt
+
+    from .plans import incremental
+    from .session import default_reporting_date
+    last = dt.date.fromisoformat(last_night or default_reporting_date())
+    first = dt.date.fromisoformat(first_night) if first_night else last - dt.timedelta(days=6)
+    return incremental.nightly_warehouse_refresh(_layers(spark, "nightly_warehouse_refresh"), _sources(spark, data_dir), first, last)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +356,7 @@ def snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the KPI and detail rows as snapshots; returns the KPI snapshot."""
     from .plans import warehouse
     src = _sources(spark, data_dir)
-    return warehouse.snapshot_extract(_store(spark, "snapshot_extract"), marts.appointment_kpi(src),
+    return warehouse.snapshot_extract(_layers(spark, "snapshot_extract"), marts.appointment_kpi(src),
                                       marts.appointment_detail(src))
 
 
@@ -343,27 +364,25 @@ def write_clustered_appointments(spark: SparkSession, data_dir: str) -> DataFram
     """Write current appointments partitioned by visit month, sorted by clinic and provider."""
     from .plans import warehouse
     current = star.current_appointments(_sources(spark, data_dir).appointments)
-    return warehouse.write_clustered_appointments(_store(spark, "write_clustered_appointments"), current)
+    return warehouse.write_clustered_appointments(_layers(spark, "write_clustered_appointments"), current)
 
 
 def kpi_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the KPI view as CSV and read it back with its declared schema."""
     from . import schemas
     from .plans import warehouse
-    from .session import run_id
-    store = _store(spark, "kpi_csv_round_trip")
+    from .session import new_work_dir
     return warehouse.csv_round_trip(spark, marts.appointment_kpi(_sources(spark, data_dir)),
-                                    f"{store.root}/kpi_csv/{run_id()}", schemas.KPI)
+                                    new_work_dir(spark, "kpi_csv"), schemas.KPI)
 
 
 def detail_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail view as CSV and read it back with its declared schema."""
     from . import schemas
     from .plans import warehouse
-    from .session import run_id
-    store = _store(spark, "detail_csv_round_trip")
+    from .session import new_work_dir
     return warehouse.csv_round_trip(spark, marts.appointment_detail(_sources(spark, data_dir)),
-                                    f"{store.root}/detail_csv/{run_id()}", schemas.DETAIL)
+                                    new_work_dir(spark, "detail_csv"), schemas.DETAIL)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
@@ -382,23 +401,23 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, cutoff: str | No
     loaded_before = F.col("CreatedAt") < F.lit(split_at)
     earlier = src.appointments.where(loaded_before)
     batch = src.appointments.where(~loaded_before | F.col("CreatedAt").isNull())
-    return incremental.incremental_kpi_refresh(_store(spark, "incremental_kpi_refresh"), src, earlier, batch)
+    return incremental.incremental_kpi_refresh(_layers(spark, "incremental_kpi_refresh"), src, earlier, batch)
 
 
 def stream_appointment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw appointments after streaming the extract through validation and repair."""
     from .streaming import appointments as streaming
-    store = _store(spark, "stream_appointment_ingest")
-    return streaming.run_ingest(spark, f"{data_dir.rstrip('/')}/appointments.parquet", store,
-                                f"{store.root}/_stream_checkpoint/ingest")
+    folder = _layers(spark, "stream_appointment_ingest").location("raw") + "/appointment_stream"
+    return streaming.run_ingest(spark, f"{data_dir.rstrip('/')}/appointments.parquet", f"{folder}/rows",
+                                f"{folder}/checkpoint")
 
 
 def stream_appointment_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI table maintained from the appointment stream."""
     from .streaming import appointments as streaming
-    store = _store(spark, "stream_appointment_kpi")
+    layers = _layers(spark, "stream_appointment_kpi")
     return streaming.run_kpi(spark, f"{data_dir.rstrip('/')}/appointments.parquet", _sources(spark, data_dir),
-                             store, f"{store.root}/_stream_checkpoint/kpi")
+                             layers, layers.location("live") + "/kpi_stream_checkpoint")
 
 
 def no_show_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +430,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, provider bars, weekly trend and heatmap from shared snapshots."""
     from .plans import warehouse
     src = _sources(spark, data_dir)
-    return warehouse.dashboard_tables(_store(spark, "dashboard_tables"), marts.appointment_kpi(src, keep_sums=True),
+    return warehouse.dashboard_tables(_layers(spark, "dashboard_tables"), marts.appointment_kpi(src, keep_sums=True),
                                       marts.appointment_detail(src))
 
 
@@ -455,3 +474,22 @@ def provider_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of no-shows per clinic name that a completed visit follows within 30 and 90 days."""
     return analytics.no_show_recovery(_sources(spark, data_dir))
+
+
+def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free minutes per provider and coming day, and the minutes likely lost to no-shows, to see where extra bookings fit."""
+    schedules = read_table(spark, f"{data_dir.rstrip('/')}/provider_schedules.parquet", "provider_schedules")
+    return capacity.overbooking_plan(_sources(spark, data_dir), schedules)
+
+
+def publish_masked_detail(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
+    """Publish the detail rows without ids, hiding patient attributes that fewer than ``k`` patients share."""
+    from .operators import privacy
+    detail = marts.detail_rows(_sources(spark, data_dir), extra=("PatientID",))
+    return privacy.publish_masked(_layers(spark, "publish_masked_detail"), privacy.masked_detail(detail, k), k)
+
+
+def dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that the dashboard shows on its heatmap cells, provider bars and weekly trend."""
+    src = _sources(spark, data_dir)
+    return reports.dashboard_labels(marts.appointment_kpi(src), marts.appointment_detail(src))

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates
+from ..functions import status as status_fn
+from ..session import default_reporting_date
 from ..sources.tables import Sources
+from . import risk
 from .analytics import calendar_fact
 from .joins import source_join
-from .star import reporting_calendar
+from .star import matched_appointments, reporting_calendar
 from .versions import latest_versions
 
 
@@ -71,3 +74,27 @@ def provider_double_booking(sources: Sources, as_of: str | dt.date | None = None
     return running.groupBy(*day).agg(
         F.sum("visits").alias("appointments"), minutes(1).cast("double").alias("busy_minutes"),
         minutes(2).cast("double").alias("double_booked_minutes"), F.max("running").alias("peak_visits"))
+
+
+def overbooking_plan(sources: Sources, schedules: DataFrame, as_of: str | dt.date | None = None, days: int = 30) -> DataFrame:
+    """Available, booked and free minutes per provider and coming day, and the minutes likely lost to no-shows.
+
+    A day has a row if the provider has a session or an open booking on it.
+    The probability that a patient stays away is learnt from the outcomes of
+    visits up to the reporting date."""
+    today = dates.as_date(as_of, default_reporting_date())
+    coming = lambda day: F.col(day).between(F.lit(today + dt.timedelta(days=1)), F.lit(today + dt.timedelta(days=days)))
+    visits = matched_appointments(sources, [*risk.ROW_COLUMNS, "DurationMins"])
+    model = risk.fit(risk.labelled(visits.where(F.col("AppointmentDate") <= F.lit(today))))
+    bookings = visits.where((status_fn.normalised("Status") == "scheduled") & coming("AppointmentDate"))
+    minutes, none = F.col("DurationMins").cast("long"), F.lit(0).cast("long")
+    booked = risk.score(model, bookings).select(
+        "ProviderID", F.col("AppointmentDate").alias("Date"), none.alias("available"), minutes.alias("booked"),
+        (minutes * F.col("no_show_probability")).alias("lost"))
+    sessions = source_join(current_sessions(schedules, today).where(coming("ScheduleDate")), sources, "providers",
+                           sources.providers.select("ProviderID"), "ProviderID", "left_semi").select(
+        "ProviderID", F.col("ScheduleDate").alias("Date"), F.col("AvailableMins").cast("long").alias("available"),
+        none.alias("booked"), F.lit(0.0).alias("lost"))
+    return booked.unionByName(sessions).groupBy("ProviderID", "Date").agg(
+        F.sum("available").alias("available_minutes"), F.sum("booked").alias("booked_minutes"),
+        (F.sum("available") - F.sum("booked")).alias("free_minutes"), F.sum("lost").alias("expected_lost_minutes"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import buckets, dates
 from ..functions import status as status_fn
-from ..functions.labels import percent_label
+from ..functions.labels import percent_label, ratio_label
 from .keys import sorted_positions
 
 
@@ -194,3 +194,16 @@ def headline_kpis(detail: DataFrame) -> DataFrame:
 
 def headline_kpis_by_clinic(detail: DataFrame) -> DataFrame:
     return _headline(detail, ["ClinicName"])
+
+
+def dashboard_labels(kpi: DataFrame, detail: DataFrame) -> DataFrame:
+    """The texts on the heatmap's cells, the provider bars and the weekly trend: ``sheet``, ``mark``, ``label``."""
+    row = lambda sheet, mark, label: (F.lit(sheet).alias("sheet"), mark.alias("mark"), label.alias("label"))
+    cells = no_show_heatmap(detail).select(*row(
+        "heatmap", F.concat_ws(" ", "Day", "Bucket"), ratio_label("no_show_count", "appt_count", 0)))
+    # The mean of percentages with two decimals is a ratio of whole numbers: their hundredths over 10,000 for each row.
+    bars = kpi.groupBy("ProviderName").agg(F.sum((F.col("NoShowRatePct") * 100).cast("long")).alias("part"),
+                                           (F.count("*") * 10_000).alias("whole"))
+    weeks = weekly_no_show_trend(kpi).select(*row(
+        "trend", F.col("Week").cast("string"), ratio_label("no_show_count", "appt_count", 1)))
+    return cells.union(bars.select(*row("provider", F.col("ProviderName"), ratio_label("part", "whole", 1)))).union(weeks)

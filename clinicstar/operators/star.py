@@ -133,25 +133,21 @@ LOOKUPS = ("clinic", "type", "provider", "patient")
 def matched_appointments(sources: Sources, columns: tuple[str, ...] | list[str] = APPOINTMENT_COLUMNS,
                          bounds: tuple[dt.date, dt.date] | None = None,
                          booked_in_bounds: bool = False,
-                         check: tuple[str, ...] = LOOKUPS,
-                         current: DataFrame | None = None) -> DataFrame:
+                         check: tuple[str, ...] = LOOKUPS) -> DataFrame:
     """Current appointments whose four ids all match a lookup row: the fact's
     rows by natural id, with wait days and flags.
 
     ``bounds`` keeps visits inside the calendar; ``booked_in_bounds`` also
     requires the booking date inside it.  ``check`` names the lookups to
     semi-join here; a caller that inner-joins a lookup later for its
-    attributes leaves it out, since that join drops the same rows.  A stored
-    ``current`` state replaces the one derived from the extract.
+    attributes leaves it out, since that join drops the same rows.
 
     When every requested column has a fixed width (ids, dates, minutes and
     the status, which becomes its flags), the rows come from
     ``current_measures`` and carry no status text."""
     need = set(columns) | {"PatientID", "ProviderID", "ClinicID", "ApptTypeID", "AppointmentDate"}
     measured = False
-    if current is not None:
-        current = current.select("AppointmentID", *[c for c in APPOINTMENT_COLUMNS if c in need])
-    elif need <= set(FIXED_WIDTH_COLUMNS) | {"Status"}:
+    if need <= set(FIXED_WIDTH_COLUMNS) | {"Status"}:
         current = current_measures(sources.appointments, sorted(need))
         measured = True
     else:

@@ -2,8 +2,7 @@
 
 Layers follow the source system: ``raw`` receives the extracts, ``stg`` is a
 validated copy, ``dm`` holds the star schema and the two reporting views.
-All writes go through a ``TableStore``, so a refresh replaces tables without
-deleting anything and publishes a run's tables together.
+Each is a database of the session's catalog (``sources.catalog``).
 """
 
 from __future__ import annotations
@@ -15,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators import marts, star, validate
+from ..operators import marts, reports, star, validate
 from ..operators.joins import BROADCAST_MAX_ROWS
 from ..operators.validate import check_primary_key
+from ..session import materialize
 from ..sources import csv_io
-from ..sources.store import TableStore, Written, new_run
+from ..sources.catalog import Layers, Written, data_dictionary
 from ..sources.tables import TABLE_NAMES, Sources
 
 LOOKUPS = ("clinics", "providers", "appointment_types")
@@ -41,138 +41,102 @@ def _declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SOURCE_SCHEMAS[table].fields])
 
 
-def load_lookup_tables(store: TableStore, sources: Sources, run: str | None = None,
-                       commit: bool = True) -> tuple[DataFrame, list[Written]]:
+def load_lookup_tables(layers: Layers, sources: Sources) -> DataFrame:
     """Validate the three lookup extracts and write them to raw as full refreshes.
 
-    Returns (row counts per table, the writes); fails before writing anything
-    if a table breaks its schema."""
-    run = run or new_run()
+    Returns the row count per table; fails before writing anything if a table breaks its schema."""
     checked = {name: validate.checked_load(getattr(sources, name), name) for name in LOOKUPS}
-    written = [store.write(df, "raw", name, run) for name, (df, _) in checked.items()]
-    if commit:
-        store.commit(run, written)
-    return _counts(store.spark, [(name, rows) for name, (_, rows) in checked.items()]), written
-
-
-def split_extract(store: TableStore, appointments: DataFrame, run: str, mode: str = "append",
-                  days: int = 7) -> tuple[Written, Written]:
-    """Validate the appointment extract and write it once, each row into the
-    accepted or the quarantine table by the first rule it breaks.
-
-    Accepted rows get their booking date repaired; quarantined rows keep
-    every column as keyed, plus the rule."""
-    typed = _declared(appointments, "appointments")
-    ruled = typed.withColumn("rule", validate.first_broken_rule("appointments"))
-    accepted_row = F.col("rule").isNull()
-    repaired = F.when(accepted_row & (F.col("BookedDate") > F.col("AppointmentDate")),
-                      F.date_sub("AppointmentDate", days)).otherwise(F.col("BookedDate"))
-    out = (ruled.withColumn("BookedDate", repaired)
-           .withColumn("_dest", F.when(accepted_row, "accepted").otherwise("quarantined")))
-    written = store.write_split(out, "raw", run, "_dest",
-                                {"accepted": "appointments", "quarantined": "appointments_quarantine"}, mode)
-    by_table = {w.table: w for w in written}
-    accepted = Written("raw", "appointments", mode, by_table["appointments"].path, typed.schema.json(), "accepted")
-    quarantine = by_table["appointments_quarantine"]
-    return accepted, quarantine
-
-
-def ingest_appointment_extract(store: TableStore, appointments: DataFrame, run: str | None = None,
-                               days: int = 7) -> tuple[DataFrame, DataFrame]:
+    layers.publish(*[layers.write(df, "raw", name) for name, (df, _) in checked.items()])
+    return _counts(layers.spark, [(name, rows) for name, (_, rows) in checked.items()])
+
+
+def split_extract(appointments: DataFrame, days: int = 7) -> DataFrame:
+    """The extract with the first ``rule`` that each row breaks, NULL for accepted rows.
+
+    Accepted rows get their booking date repaired; the others keep every column as keyed."""
+    ruled = _declared(appointments, "appointments").withColumn("rule", validate.first_broken_rule("appointments"))
+    late = F.col("rule").isNull() & (F.col("BookedDate") > F.col("AppointmentDate"))
+    return ruled.withColumn("BookedDate", F.when(late, F.date_sub("AppointmentDate", days)).otherwise(F.col("BookedDate")))
+
+
+def _both_parts(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split.where("rule is null").drop("rule"), split.where("rule is not null")
+
+
+def ingest_appointment_extract(layers: Layers, appointments: DataFrame, days: int = 7) -> tuple[DataFrame, DataFrame]:
     """Validate the extract, quarantine failing rows, repair bookings dated
     after the visit and append the accepted rows to raw.
 
-    Returns the accepted and the quarantined rows of this load as written.
-    Loading the same extract twice appends it twice: raw keeps every load."""
-    run = run or new_run()
-    accepted, quarantine = split_extract(store, appointments, run, "append", days)
-    store.commit(run, [accepted, quarantine])
-    return store.read_written(accepted), store.read_written(quarantine)
+    Returns the accepted and the quarantined rows of this load.  Loading the
+    same extract twice appends it twice: raw keeps every load."""
+    accepted, quarantined = _both_parts(materialize(split_extract(appointments, days), "extract"))
+    layers.append_table(accepted, "raw", "appointments")
+    layers.append_table(quarantined, "raw", "appointments_quarantine")
+    return accepted, quarantined
 
 
-def stage_tables(store: TableStore, raw: Sources, run: str | None = None,
-                 commit: bool = True) -> tuple[DataFrame, list[Written]]:
-    """Copy the five raw tables to staging unchanged, enforcing the declared schemas."""
-    run = run or new_run()
+def stage_tables(layers: Layers, raw: Sources) -> DataFrame:
+    """Copy the five raw tables to staging unchanged, enforcing the declared schemas; returns their row counts."""
     checked = {name: validate.checked_load(getattr(raw, name), name) for name in TABLE_NAMES}
-    written = [store.write(df, "stg", name, run) for name, (df, _) in checked.items()]
-    if commit:
-        store.commit(run, written)
-    return _counts(store.spark, [(name, rows) for name, (_, rows) in checked.items()]), written
+    layers.publish(*[layers.write(df, "stg", name) for name, (df, _) in checked.items()])
+    return _counts(layers.spark, [(name, rows) for name, (_, rows) in checked.items()])
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS)
 
 
-def build_star(store: TableStore, stg: Sources, run: str, as_of: str | dt.date | None = None,
-               row_counts: dict | None = None) -> list[Written]:
-    """Write the calendar, four dimensions, the fact and both views for one
-    run, and check every primary key on what was written.  Nothing is
-    committed here; a failed check raises before the caller commits.
-
-    ``row_counts``, when given, receives the row count of every written table."""
-    row_counts = {} if row_counts is None else row_counts
-    written = {"DimDate": store.write(star.dim_date(store.spark, as_of), "dm", "DimDate", run)}
-    for name, df in star.dimensions(stg).items():
-        written[name] = store.write(df, "dm", name, run)
-    stored = {name: store.read_written(w) for name, w in written.items()}
-    fact = star.fact_appointment(stg, dims=stored)
-    written["FactAppointment"] = store.write(fact, "dm", "FactAppointment", run)
-    stored["FactAppointment"] = store.read_written(written["FactAppointment"])
-    for name, key in DM_KEYS.items():
-        row_counts[name] = check_primary_key(stored[name], key, f"dm.{name}")
+def build_star(layers: Layers, stg: Sources, as_of: str | dt.date | None = None) -> tuple[list[Written], dict[str, int]]:
+    """Write the calendar, four dimensions, the fact and both views, and check
+    every primary key on what was written.
+
+    Returns the written tables, for the caller to publish, and their row counts.  A failed check raises."""
+    calendar = star.dim_date(layers.spark, as_of).drop("IsoDayOfWeek")
+    written = {name: layers.write(df, "dm", name) for name, df in ({"DimDate": calendar} | star.dimensions(stg)).items()}
+    stored = {name: layers.read_written(w) for name, w in written.items()}
+    written["FactAppointment"] = layers.write(star.fact_appointment(stg, dims=stored), "dm", "FactAppointment")
+    stored["FactAppointment"] = layers.read_written(written["FactAppointment"])
+    row_counts = {name: check_primary_key(stored[name], key, f"dm.{name}") for name, key in DM_KEYS.items()}
     small = {name: row_counts[name] <= BROADCAST_MAX_ROWS for name in DM_KEYS}
     kpi = marts.kpi_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
                               stored["DimProvider"], stored["DimApptType"], small=small)
     detail = marts.detail_from_star(stored["FactAppointment"], stored["DimDate"], stored["DimClinic"],
                                     stored["DimProvider"], stored["DimApptType"], stored["DimPatient"], small=small)
-    written[VIEW_KPI] = store.write(kpi, "dm", VIEW_KPI, run)
-    written[VIEW_DETAIL] = store.write(detail, "dm", VIEW_DETAIL, run)
-    for name in (VIEW_KPI, VIEW_DETAIL):
-        row_counts[name] = store.read_written(written[name]).count()
-    return list(written.values())
-
-
-def build_warehouse(store: TableStore, sources: Sources, as_of: str | dt.date | None = None,
-                    run: str | None = None) -> DataFrame:
-    """Full refresh: extracts to raw, raw to staging, staging to the star
-    schema and both views, published together.
-
-    Raw and staging are committed as each layer completes; the star schema
-    and views are committed only after every primary key checks out, so a
-    failed refresh leaves the published star schema as it was.  Returns one
-    row per written table: layer, table_name, row_count."""
-    spark = store.spark
-    run = run or new_run()
-    raw_run, stg_run, dm_run = f"{run}-1raw", f"{run}-2stg", f"{run}-3dm"
-
-    lookups = {name: validate.checked_load(getattr(sources, name), name) for name in LOOKUPS}
-    raw_written = [store.write(df, "raw", name, raw_run) for name, (df, _) in lookups.items()]
-    raw_written.append(store.write(_declared(sources.patients, "patients"), "raw", "patients", raw_run))
-    accepted, quarantine = split_extract(store, sources.appointments, raw_run, mode="replace")
-    raw_written += [accepted, quarantine]
-    store.commit(raw_run, raw_written)
-
-    raw = Sources(**{name: store.read("raw", name) for name in TABLE_NAMES})
-    stg_counts, stg_written = stage_tables(store, raw, stg_run)
-
-    stg = Sources(**{name: store.read("stg", name) for name in TABLE_NAMES})
-    dm_counts: dict = {}
-    dm_written = build_star(store, stg, dm_run, as_of, dm_counts)
-    store.commit(dm_run, dm_written)
-
-    publish_views(spark, store.read("dm", VIEW_KPI), store.read("dm", VIEW_DETAIL))
-    staged = {r.table_name: r.row_count for r in stg_counts.collect()}
-    rows = ([("raw", name, staged[name]) for name in TABLE_NAMES]
-            + [("stg", name, staged[name]) for name in TABLE_NAMES]
-            + [("dm", w.table, dm_counts[w.table]) for w in dm_written])
-    return spark.createDataFrame(rows, LAYER_COUNTS)
+    for name, df in ((VIEW_KPI, kpi), (VIEW_DETAIL, detail)):
+        written[name] = layers.write(df, "dm", name)
+        row_counts[name] = layers.read_written(written[name]).count()
+    return list(written.values()), row_counts
+
+
+def build_warehouse(layers: Layers, sources: Sources, as_of: str | dt.date | None = None) -> DataFrame:
+    """Full refresh: extracts to raw, raw to staging, staging to the star schema and both views.
+
+    Each layer is published once all of it is written; the star schema and
+    views only after every primary key checks out, so a failed refresh leaves
+    the published ones as they were.  Returns one row per table: layer, table_name, row_count."""
+    spark = layers.spark
+    loads = {name: validate.checked_load(getattr(sources, name), name)[0] for name in LOOKUPS}
+    accepted, quarantined = _both_parts(materialize(split_extract(sources.appointments), "extract"))
+    loads |= {"patients": _declared(sources.patients, "patients"), "appointments": accepted,
+              "appointments_quarantine": quarantined}
+    layers.publish(*[layers.write(df, "raw", name) for name, df in loads.items()])
+    staged = stage_tables(layers, Sources(**{name: layers.read("raw", name) for name in TABLE_NAMES})).collect()
+    written, row_counts = build_star(layers, Sources(**{name: layers.read("stg", name) for name in TABLE_NAMES}), as_of)
+    layers.publish(*written)
+    publish_views(spark, layers.read("dm", VIEW_KPI), layers.read("dm", VIEW_DETAIL))
+    rows = [(layer, r.table_name, r.row_count) for layer in ("raw", "stg") for r in staged]
+    return spark.createDataFrame(rows + [("dm", w.table, row_counts[w.table]) for w in written], LAYER_COUNTS)
+
+
+def warehouse_catalog(layers: Layers, sources: Sources, as_of: str | dt.date | None = None) -> DataFrame:
+    """Fill the databases with a full refresh and return their data dictionary, one row per table and column."""
+    build_warehouse(layers, sources, as_of)
+    return data_dictionary(layers, {"raw": TABLE_NAMES, "stg": TABLE_NAMES, "dm": (*DM_KEYS, VIEW_KPI, VIEW_DETAIL)})
 
 
 def publish_views(spark: SparkSession, kpi: DataFrame, detail: DataFrame) -> DataFrame:
-    """Register the KPI and detail views under their fixed names and return
-    their row counts as a full scan of each view sees them."""
+    """Register the KPI and detail views for this session under their fixed
+    names and return their row counts as a full scan of each view sees them."""
     kpi.createOrReplaceTempView(VIEW_KPI)
     detail.createOrReplaceTempView(VIEW_DETAIL)
     return spark.sql(
@@ -180,30 +144,25 @@ def publish_views(spark: SparkSession, kpi: DataFrame, detail: DataFrame) -> Dat
         f"UNION ALL SELECT '{VIEW_DETAIL}' AS view_name, count(*) AS row_count FROM {VIEW_DETAIL}")
 
 
-def snapshot_extract(store: TableStore, kpi: DataFrame, detail: DataFrame, run: str | None = None) -> DataFrame:
+def snapshot_extract(layers: Layers, kpi: DataFrame, detail: DataFrame) -> DataFrame:
     """Freeze the KPI and detail rows as snapshot tables that every report
-    reads; returns the KPI snapshot as read back."""
-    run = run or new_run()
-    written = [store.write(kpi, "snapshot", "kpi", run), store.write(detail, "snapshot", "detail", run)]
-    store.commit(run, written)
-    return store.read("snapshot", "kpi")
+    reads; returns the KPI snapshot as stored."""
+    written = [layers.write(kpi, "snapshot", "kpi"), layers.write(detail, "snapshot", "detail")]
+    layers.publish(*written)
+    return layers.read_written(written[0])
 
 
-def write_clustered_appointments(store: TableStore, current: DataFrame, run: str | None = None,
-                                 partitions: int | None = None) -> DataFrame:
+def write_clustered_appointments(layers: Layers, current: DataFrame, partitions: int | None = None) -> DataFrame:
     """Write current appointments partitioned by visit month, each file sorted
     by clinic then provider, and return the rows written per month.
 
     Rows are range-partitioned on (month, clinic, provider) before the write,
     so a busy month is spread over several tasks instead of one."""
-    run = run or new_run()
-    n = partitions or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(layers.spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (current.withColumn("visit_month", F.trunc("AppointmentDate", "month"))
                 .repartitionByRange(n, "visit_month", "ClinicID", "ProviderID")
                 .sortWithinPartitions("visit_month", "ClinicID", "ProviderID"))
-    written = store.write(laid_out, "clustered", "appointments", run, partition_by=["visit_month"])
-    store.commit(run, [written])
-    stored = store.read("clustered", "appointments")
+    stored = layers.overwrite_table(laid_out, "clustered", "appointments", "visit_month")
     return stored.groupBy("visit_month").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
@@ -213,19 +172,13 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: T.St
     return csv_io.read_csv(spark, folder, schema)
 
 
-def dashboard_tables(store: TableStore, kpi_with_sums: DataFrame, detail: DataFrame,
-                     run: str | None = None) -> DataFrame:
+def dashboard_tables(layers: Layers, kpi_with_sums: DataFrame, detail: DataFrame) -> DataFrame:
     """The six result tables behind the dashboard, computed from one shared
     snapshot of the KPI and detail rows and published together.
 
     Returns one row per result table: table_name, row_count."""
-    from ..operators import reports
-
-    run = run or new_run()
-    snap = [store.write(kpi_with_sums, "snapshot", "kpi", f"{run}-1"),
-            store.write(detail, "snapshot", "detail", f"{run}-1")]
-    store.commit(f"{run}-1", snap)
-    kpi, rows = store.read("snapshot", "kpi"), store.read("snapshot", "detail")
+    kpi = layers.overwrite_table(kpi_with_sums, "snapshot", "kpi")
+    rows = layers.overwrite_table(detail, "snapshot", "detail")
     sheets = {
         "card_no_show_rate": reports.card_no_show_rate(kpi),
         "card_cancel_rate": reports.card_cancel_rate(kpi),
@@ -234,6 +187,6 @@ def dashboard_tables(store: TableStore, kpi_with_sums: DataFrame, detail: DataFr
         "weekly_no_show_trend": reports.weekly_no_show_trend(kpi),
         "no_show_heatmap": reports.no_show_heatmap(rows),
     }
-    written = [store.write(df, "dashboard", name, f"{run}-2") for name, df in sheets.items()]
-    store.commit(f"{run}-2", written)
-    return _counts(store.spark, [(w.table, store.read_written(w).count()) for w in written])
+    written = [layers.write(df, "dashboard", name) for name, df in sheets.items()]
+    layers.publish(*written)
+    return _counts(layers.spark, [(w.table, layers.read_written(w).count()) for w in written])

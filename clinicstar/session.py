@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 from . import DEFAULT_AS_OF
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-# Session settings of the jobs: the day that reports look back from, and a folder whose tables last between runs.
+# Session settings of the jobs: the day that reports look back from, and what the names of lasting databases start with.
 REPORTING_DATE_CONF = "clinicstar.reporting.date"
-STORE_CONF = "clinicstar.store.dir"
+DATABASES_CONF = "clinicstar.databases.prefix"
 
 
 def build_session(master: str = "local[*]", app_name: str = "clinicstar",
@@ -46,12 +46,6 @@ def default_reporting_date() -> str:
     return (spark and spark.conf.get(REPORTING_DATE_CONF, None)) or DEFAULT_AS_OF
 
 
-def store_root(spark: SparkSession, job: str) -> str:
-    """The folder of the tables that ``job`` writes: the lasting one set in the session, else a fresh one."""
-    lasting = spark.conf.get(STORE_CONF, None)
-    return lasting.rstrip("/") if lasting else new_work_dir(spark, job)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -50,7 +50,8 @@ class Sources:
     def replace(self, **tables: DataFrame) -> "Sources":
         merged = self.as_dict()
         merged.update(tables)
-        return Sources(**merged)
+        # The row counts hold as long as no lookup table changes.
+        return Sources(**merged, _small={} if set(tables) & set(self.LOOKUP_TABLES) else self._small)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -1,37 +1,24 @@
 """Streaming ingest of the appointment extract and streaming upkeep of the KPI table.
 
-Both jobs read the extract folder as a file stream and handle each
-micro-batch with ``foreachBatch``.  Exactly-once output comes from two
-checkpoints working together: Spark's stream checkpoint records which files
-each micro-batch holds, and each micro-batch's writes are published by one
-commit to the table store, tagged with the stream and the batch id.  A batch that is replayed
-after a stop finds its commit and is skipped; a batch that died before its
-commit left only unpublished folders and is simply written again.  Late rows
-are ordinary rows here: nothing is dropped for lateness.
+Both jobs read the extract folder as a file stream and can be stopped and
+restarted: Spark's stream checkpoint records which files each micro-batch
+holds.  Late rows are ordinary rows here: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..plans import incremental
 from ..plans.warehouse import split_extract
-from ..sources.store import TableStore
+from ..sources.catalog import Layers
 from ..sources.tables import Sources
 
-def _batch_tag(stream: str, epoch_id: int) -> str:
-    """Names one micro-batch of one stream: its job and checkpoint, and the batch's number there."""
-    return f"stream-{hashlib.sha1(stream.encode()).hexdigest()[:12]}-{epoch_id:012d}-"
-
-
-def _committed(store: TableStore, tag: str) -> bool:
-    return any(run.startswith(tag) for run in store.committed_runs())
-
 
 def appointment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The extract folder read as a stream with the declared schema.
@@ -49,46 +36,31 @@ def appointment_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, epoch_id: int, stream: str = "ingest") -> None:
-    """Validate, quarantine, repair and append one micro-batch of ``stream``, once."""
-    tag = _batch_tag(stream, epoch_id)
-    if _committed(store, tag):
-        return
-    run = tag + uuid.uuid4().hex[:8]
-    accepted, quarantine = split_extract(store, batch, run, "append")
-    store.commit(run, [accepted, quarantine])
-
-
-def kpi_batch(store: TableStore, sources: Sources, batch: DataFrame, epoch_id: int,
-              as_of: str | dt.date | None = None, stream: str = "kpi") -> None:
-    """Merge one micro-batch of ``stream`` into the current state and revise the affected KPI days, once."""
-    tag = _batch_tag(stream, epoch_id)
-    if _committed(store, tag):
-        return
-    incremental.refresh(store, sources, batch, as_of, run=tag + uuid.uuid4().hex[:8])
-
-
-def run_ingest(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
+def run_ingest(spark: SparkSession, source: str, folder: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available now, then return the raw appointments table."""
-    query = (appointment_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, epoch: ingest_batch(store, df, epoch, f"ingest {checkpoint}"))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    """Process everything available now into ``folder``, then return the accepted rows stored there.
+
+    Validation and repair look at one row at a time, so the stream writes files
+    itself: its sink lists the files of each finished micro-batch, and readers take only those."""
+    split = split_extract(appointment_stream(spark, source, max_files_per_trigger))
+    query = (split.withColumn("accepted", F.col("rule").isNull()).writeStream.partitionBy("accepted").format("parquet")
+             .option("path", folder).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.read("raw", "appointments") if store.exists("raw", "appointments") else \
-        spark.createDataFrame([], schemas.APPOINTMENTS)
+    stored = T.StructType([*schemas.APPOINTMENTS.fields, T.StructField("rule", T.StringType()),
+                           T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(stored).parquet(folder).where("accepted").select(*schemas.APPOINTMENTS.names)
 
 
-def run_kpi(spark: SparkSession, source: str, sources: Sources, store: TableStore, checkpoint: str,
+def run_kpi(spark: SparkSession, source: str, sources: Sources, layers: Layers, checkpoint: str,
             as_of: str | dt.date | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available now, then return the stored KPI table."""
+    """Process everything available now, then return the stored KPI table.
+
+    Merging a micro-batch again changes nothing, so a batch replayed after a stop does no harm."""
     query = (appointment_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, epoch: kpi_batch(store, sources, df, epoch, as_of,
-                                                          f"kpi {checkpoint}"))
+             .foreachBatch(lambda batch, _: incremental.refresh(layers, sources, batch, as_of))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if store.exists(incremental.STATE, incremental.KPI_TABLE):
-        return incremental.stored_kpi(store)
+    if layers.exists(incremental.LIVE, "kpi"):
+        return incremental.stored_table(layers, "kpi")
     return spark.createDataFrame([], schemas.KPI)

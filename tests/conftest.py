@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="clinicstar-test-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
@@ -37,6 +39,13 @@ def scratch():
     return tempfile.mkdtemp(prefix="clinicstar-test-")
 
 
+@pytest.fixture
+def layers(spark, scratch):
+    """Databases that only one test uses."""
+    from clinicstar.sources.catalog import Layers
+    return Layers(spark, f"t{uuid.uuid4().hex[:8]}_", scratch)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(data_root() / "sf0.001")

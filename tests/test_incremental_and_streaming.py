@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from clinicstar import jobs, schemas
 from clinicstar.operators import marts, star
 from clinicstar.plans import incremental, warehouse
-from clinicstar.session import STORE_CONF
-from clinicstar.sources.store import TableStore
+from clinicstar.session import DATABASES_CONF
 from clinicstar.sources.tables import read_sources
 from clinicstar.streaming import appointments as streaming
 
@@ -20,24 +19,22 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("cutoff", ["2024-01-01", "2025-11-15", "2026-02-01", "2027-01-01"])
-def test_incremental_refresh_equals_full_kpi(spark, scratch, odd_dir, cutoff):
+def test_incremental_refresh_equals_full_kpi(spark, layers, odd_dir, cutoff):
     src = read_sources(spark, odd_dir)
     at = F.lit(dt.datetime.fromisoformat(cutoff))
     earlier = src.appointments.where(F.col("CreatedAt") < at)
     batch = src.appointments.where(F.col("CreatedAt") >= at)
-    store = TableStore(spark, f"{scratch}/{cutoff}")
-    got = incremental.incremental_kpi_refresh(store, src, earlier, batch)
+    got = incremental.incremental_kpi_refresh(layers, src, earlier, batch)
     same(got, marts.appointment_kpi(src))
 
 
-def test_later_refresh_merges_all_new_rows_and_moves_the_calendar(spark, scratch, odd_dir):
+def test_later_refresh_merges_all_new_rows_and_moves_the_calendar(spark, layers, odd_dir):
     src = read_sources(spark, odd_dir)
-    store = TableStore(spark, scratch)
     before = lambda day: F.col("CreatedAt") < F.lit(dt.datetime.fromisoformat(day))
     first = src.appointments.where(before("2025-09-01"))
-    incremental.incremental_kpi_refresh(store, src, first.where(before("2025-07-01")), first.where(~before("2025-07-01")),
+    incremental.incremental_kpi_refresh(layers, src, first.where(before("2025-07-01")), first.where(~before("2025-07-01")),
                                         "2025-09-01")
-    got = incremental.incremental_kpi_refresh(store, src, src.appointments.where(before("2026-01-01")),
+    got = incremental.incremental_kpi_refresh(layers, src, src.appointments.where(before("2026-01-01")),
                                               src.appointments.where(~before("2026-01-01")), "2026-03-01")
     same(got, marts.appointment_kpi(src, "2026-03-01"))
 
@@ -49,25 +46,71 @@ def test_upsert_keeps_appointments_of_earlier_extracts(spark, scratch, small_dir
         for name in ("clinics", "providers", "appointment_types", "patients"):
             os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{i}/{name}.parquet")
         src.appointments.where(F.col("AppointmentID") % 2 == i).write.parquet(f"{scratch}/{i}/appointments.parquet")
-    spark.conf.set(STORE_CONF, f"{scratch}/store")
+    spark.conf.set(DATABASES_CONF, "upsert_test_")
     try:
         jobs.upsert_current_appointments(spark, f"{scratch}/0")
         same(jobs.upsert_current_appointments(spark, f"{scratch}/1"), star.current_appointments(src.appointments))
     finally:
-        spark.conf.unset(STORE_CONF)
-    # A later reporting date without any new row only moves the calendar.
-    store = TableStore(spark, f"{scratch}/store")
-    incremental.refresh(store, src, src.appointments, "2026-06-01")
-    same(incremental.stored_kpi(store), marts.appointment_kpi(src, "2026-06-01"))
+        spark.conf.unset(DATABASES_CONF)
 
 
-def test_refresh_of_same_batch_twice_changes_nothing(spark, scratch, small_dir):
+def by_natural_id(fact, dims):
+    """Fact rows with the records that their keys stand for, as keys of new records depend on when they came."""
+    for name, (natural, surrogate) in incremental.DIMENSIONS.items():
+        fact = fact.join(dims(name).select(natural, surrogate), surrogate).drop(surrogate)
+    return fact
+
+
+def test_nightly_tables_equal_a_full_rebuild(spark, layers, odd_dir):
+    """New and late appointments, a moving calendar, late patients and a renamed clinic, night by night."""
+    src = read_sources(spark, odd_dir)
+    missing = F.col("PatientID") % 5 == 0
+    few = src.replace(patients=src.patients.where(~missing))
+    renamed = src.replace(clinics=src.clinics.withColumn("ClinicName", F.when(F.col("ClinicID") % 3 == 0, "New name").otherwise(F.col("ClinicName"))))
+    nights = [("2025-10-01", few), ("2025-12-15", few), ("2026-02-23", src), ("2026-02-24", src), ("2026-02-24", src), ("2026-03-01", renamed)]
+    before, totals = dt.date(1900, 1, 1), {}
+    for day, tables in nights:
+        night = dt.date.fromisoformat(day)
+        loaded = F.to_date("CreatedAt")
+        incremental.refresh_night(layers, tables, src.appointments.where((loaded > before) & (loaded <= night)), night)
+        before = night
+        known = tables.replace(appointments=src.appointments.where(loaded <= night))
+        same(incremental.stored_appointments(layers), star.current_appointments(known.appointments))
+        same(incremental.stored_table(layers, "kpi"), marts.appointment_kpi(known, night))
+        same(incremental.stored_table(layers, "detail"), marts.appointment_detail(known, night))
+        dims = star.dimensions(known)
+        same(by_natural_id(incremental.stored_table(layers, "fact"), lambda name: layers.read("live", name)),
+             by_natural_id(star.fact_appointment(known), dims.get))
+        totals[night] = marts.appointment_kpi(known, night).agg(F.sum("ApptCount")).first()[0]
+    assert {r.as_of: r.appointments for r in layers.read("live", "nights").collect()} == totals
+
+
+def test_a_failed_night_is_repeated_in_full(spark, layers, small_dir, monkeypatch):
+    src = read_sources(spark, small_dir)
+    early = F.col("CreatedAt") < F.lit(dt.datetime(2026, 1, 15))
+    incremental.refresh(layers, src, src.appointments.where(early))
+    publish = layers.publish_parts
+
+    def fail(new, parts):
+        if new.table == incremental.CURRENT:
+            raise RuntimeError("made-up failure")
+        publish(new, parts)
+
+    monkeypatch.setattr(layers, "publish_parts", fail)
+    with pytest.raises(RuntimeError):
+        incremental.refresh(layers, src, src.appointments.where(~early))
+    monkeypatch.undo()
+    incremental.refresh(layers, src, src.appointments.where(~early))
+    same(incremental.stored_appointments(layers), star.current_appointments(src.appointments))
+    same(incremental.stored_table(layers, "kpi"), marts.appointment_kpi(src))
+
+
+def test_refresh_of_same_batch_twice_changes_nothing(spark, layers, small_dir):
     src = read_sources(spark, small_dir)
-    store = TableStore(spark, scratch)
-    incremental.refresh(store, src, src.appointments)
-    first = sorted(map(tuple, incremental.stored_kpi(store).collect()))
-    incremental.refresh(store, src, src.appointments)
-    assert sorted(map(tuple, incremental.stored_kpi(store).collect())) == first
+    incremental.refresh(layers, src, src.appointments)
+    first = sorted(map(tuple, incremental.stored_table(layers, "kpi").collect()))
+    incremental.refresh(layers, src, src.appointments)
+    assert sorted(map(tuple, incremental.stored_table(layers, "kpi").collect())) == first
 
 
 def _split_files(spark, appointments, folder, parts):
@@ -84,48 +127,30 @@ def _stage(spark, part_dirs, source, names):
         df.coalesce(1).write.mode("append").parquet(source)
 
 
-def test_stream_ingest_resumes_without_loss_or_repeats(spark, scratch, small_dir):
+def test_stream_ingest_resumes_without_loss_or_repeats(spark, layers, scratch, small_dir):
     src = read_sources(spark, small_dir)
     parts = _split_files(spark, src.appointments, f"{scratch}/parts", 4)
     source = f"{scratch}/incoming"
-    store = TableStore(spark, f"{scratch}/store")
     checkpoint = f"{scratch}/checkpoint"
     _stage(spark, parts, source, [0, 1])
-    streaming.run_ingest(spark, source, store, checkpoint, max_files_per_trigger=1)
+    streaming.run_ingest(spark, source, f"{scratch}/stored", checkpoint, max_files_per_trigger=1)
     _stage(spark, parts, source, [2, 3])
-    got = streaming.run_ingest(spark, source, store, checkpoint, max_files_per_trigger=1)
-    accepted, _ = warehouse.ingest_appointment_extract(TableStore(spark, f"{scratch}/batch"), src.appointments)
+    got = streaming.run_ingest(spark, source, f"{scratch}/stored", checkpoint, max_files_per_trigger=1)
+    accepted, _ = warehouse.ingest_appointment_extract(layers, src.appointments)
     same(got, accepted)
 
 
-def test_replayed_micro_batch_is_skipped(spark, scratch, small_dir):
-    src = read_sources(spark, small_dir)
-    store = TableStore(spark, scratch)
-    streaming.ingest_batch(store, src.appointments, 0)
-    streaming.ingest_batch(store, src.appointments, 0)
-    assert store.read("raw", "appointments").count() == src.appointments.count()
-
-
-def test_stream_kpi_equals_full_kpi(spark, scratch, odd_dir):
+def test_stream_kpi_equals_full_kpi(spark, layers, scratch, odd_dir):
     src = read_sources(spark, odd_dir)
     parts = _split_files(spark, src.appointments, f"{scratch}/parts", 3)
     source = f"{scratch}/incoming"
     _stage(spark, parts, source, [2, 0, 1])
-    store = TableStore(spark, f"{scratch}/store")
-    got = streaming.run_kpi(spark, source, src, store, f"{scratch}/checkpoint", max_files_per_trigger=1)
+    got = streaming.run_kpi(spark, source, src, layers, f"{scratch}/checkpoint", max_files_per_trigger=1)
     same(got, marts.appointment_kpi(src))
 
 
-def test_streams_share_a_store_and_a_refresh_after_them_replaces(spark, scratch, small_dir):
-    from clinicstar.plans import warehouse
-    from clinicstar.sources.store import TableStore
-
+def test_restarted_kpi_stream_changes_nothing(spark, layers, scratch, small_dir):
     src = read_sources(spark, small_dir)
-    source, store = f"{small_dir}/appointments.parquet", TableStore(spark, scratch)
-    streaming.run_ingest(spark, source, store, f"{scratch}/ingest")
-    kpi = streaming.run_kpi(spark, source, src, store, f"{scratch}/kpi").count()
-    assert kpi > 0
-    # Restarted from its checkpoint, the stream finds nothing new and changes nothing.
-    assert streaming.run_kpi(spark, source, src, store, f"{scratch}/kpi").count() == kpi
-    warehouse.build_warehouse(store, src)
-    assert store.read("raw", "appointments").count() == src.appointments.count()
+    source = f"{small_dir}/appointments.parquet"
+    first = streaming.run_kpi(spark, source, src, layers, f"{scratch}/kpi").collect()
+    assert first and sorted(streaming.run_kpi(spark, source, src, layers, f"{scratch}/kpi").collect()) == sorted(first)

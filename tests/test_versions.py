@@ -6,7 +6,8 @@ import random
 from clinicstar import schemas
 from clinicstar.operators import star, versions
 from clinicstar.plans import incremental
-from fixtures import D
+from clinicstar.sources.catalog import Layers
+from fixtures import D, golden
 
 T0 = dt.datetime(2026, 1, 1, 8, 0, 0)
 
@@ -45,21 +46,20 @@ def test_duplicate_keys(spark):
     assert dup == {1: (3, 2, 2), 2: (2, 2, 2)}
 
 
-def test_merge_is_order_and_split_independent(spark):
+def test_merge_is_order_and_split_independent(spark, scratch):
     all_rows = rows(SPEC)
     whole = {tuple(r) for r in star.current_appointments(spark.createDataFrame(all_rows, schemas.APPOINTMENTS))
              .collect()}
     rng = random.Random(7)
-    for _ in range(3):
+    for i in range(3):
         shuffled = all_rows[:]
         rng.shuffle(shuffled)
         cut = rng.randrange(len(shuffled) + 1)
-        state = None
+        layers = Layers(spark, f"merge{i}_", scratch)
         for part in (shuffled[:cut], shuffled[cut:], shuffled[:cut]):  # the last batch is merged twice
             batch = spark.createDataFrame(part, schemas.APPOINTMENTS)
-            state, _, _ = incremental.merge_current(state, batch)
-            state = spark.createDataFrame(state.collect(), schemas.APPOINTMENTS)
-        assert {tuple(r) for r in state.collect()} == whole
+            incremental.refresh(layers, golden(spark), batch, tables=())
+        assert {tuple(r) for r in incremental.stored_appointments(layers).collect()} == whole
 
 
 def test_booked_date_repairs_audit(spark):

@@ -10,7 +10,6 @@ from clinicstar.operators import marts, star
 from clinicstar.operators.validate import SchemaViolation
 from clinicstar.plans import warehouse
 from clinicstar.sources import csv_io
-from clinicstar.sources.store import TableStore
 from clinicstar.sources.tables import read_sources
 from fixtures import LOADED, golden, lookups
 
@@ -19,60 +18,56 @@ def counts(df):
     return {(r[0], r[1]) if len(r) == 3 else r[0]: r[-1] for r in df.collect()}
 
 
-def test_build_warehouse_is_a_repeatable_full_refresh(spark, scratch, small_dir):
-    store = TableStore(spark, scratch)
+def test_build_warehouse_is_a_repeatable_full_refresh(spark, layers, small_dir):
     src = read_sources(spark, small_dir)
-    first = counts(warehouse.build_warehouse(store, src))
-    second = counts(warehouse.build_warehouse(store, src))
+    first = counts(warehouse.build_warehouse(layers, src))
+    second = counts(warehouse.build_warehouse(layers, src))
     assert first == second
     assert first[("raw", "appointments")] == first[("stg", "appointments")]
     assert first[("dm", "DimDate")] == 580
-    assert store.read("dm", "FactAppointment").count() == first[("dm", "FactAppointment")]
+    assert layers.read("dm", "FactAppointment").count() == first[("dm", "FactAppointment")]
     kpi = spark.table("vw_AppointmentKPI")
     assert sorted(map(tuple, kpi.collect())) == sorted(map(tuple, marts.appointment_kpi(src).collect()))
 
 
-def test_views_from_star_equal_views_from_extracts(spark, scratch):
+def test_views_from_star_equal_views_from_extracts(spark, layers):
     src = golden(spark)
-    store = TableStore(spark, scratch)
-    written = warehouse.build_star(store, src, "r1")
-    tables = {w.table: store.read_written(w) for w in written}
+    written, _ = warehouse.build_star(layers, src)
+    tables = {w.table: layers.read_written(w) for w in written}
     assert sorted(map(tuple, tables["vw_AppointmentDetail"].collect())) == \
         sorted(map(tuple, marts.appointment_detail(src).collect()))
     assert sorted(map(tuple, tables["vw_AppointmentKPI"].collect())) == \
         sorted(map(tuple, marts.appointment_kpi(src).collect()))
 
 
-def test_failed_key_check_publishes_nothing(spark, scratch):
+def test_failed_key_check_publishes_nothing(spark, layers):
     src = golden(spark)
-    store = TableStore(spark, scratch)
-    warehouse.build_warehouse(store, src)
-    before = store.read("dm", "FactAppointment").count()
+    warehouse.build_warehouse(layers, src)
+    before = layers.read("dm", "FactAppointment").count()
     # A provider id keyed twice (made up for the test) makes fact rows repeat.
     twice = src.providers.unionByName(src.providers.where("ProviderID = 7").withColumn("ProviderName", F.lit("X")))
     with pytest.raises(SchemaViolation):
-        warehouse.build_warehouse(store, src.replace(providers=twice))
-    assert store.read("dm", "FactAppointment").count() == before
+        warehouse.build_warehouse(layers, src.replace(providers=twice))
+    assert layers.read("dm", "FactAppointment").count() == before
 
 
-def test_lookup_load_rejects_overlong_text(spark, scratch):
+def test_lookup_load_rejects_overlong_text(spark, layers):
     tables = lookups(spark)
     long_name = spark.createDataFrame([(9, "x" * 101, "Town", "MO", LOADED)], schemas.CLINICS)
     src = golden(spark).replace(clinics=tables["clinics"].unionByName(long_name))
     with pytest.raises(SchemaViolation):
-        warehouse.load_lookup_tables(TableStore(spark, scratch), src)
+        warehouse.load_lookup_tables(layers, src)
 
 
-def test_ingest_appends_and_quarantines(spark, scratch, odd_dir):
-    store = TableStore(spark, scratch)
+def test_ingest_appends_and_quarantines(spark, layers, odd_dir):
     src = read_sources(spark, odd_dir)
     bad = src.appointments.limit(3).withColumn("StartTime", F.lit("25:00:00"))  # made-up broken rows
     extract = src.appointments.unionByName(bad)
-    accepted, quarantined = warehouse.ingest_appointment_extract(store, extract)
+    accepted, quarantined = warehouse.ingest_appointment_extract(layers, extract)
     assert accepted.count() == src.appointments.count()
     assert {r.rule for r in quarantined.collect()} == {"time_format:StartTime"}
-    warehouse.ingest_appointment_extract(store, extract)
-    assert store.read("raw", "appointments").count() == 2 * src.appointments.count()
+    warehouse.ingest_appointment_extract(layers, extract)
+    assert layers.read("raw", "appointments").count() == 2 * src.appointments.count()
 
 
 def test_csv_round_trip_keeps_nulls_spaces_and_quotes(spark, scratch):
@@ -96,37 +91,34 @@ def test_csv_read_fails_on_malformed_lines(spark, scratch):
         csv_io.read_csv(spark, path, schemas.KPI).collect()
 
 
-def test_snapshot_is_frozen(spark, scratch):
+def test_snapshot_is_frozen(spark, layers):
     src = golden(spark)
-    store = TableStore(spark, scratch)
-    snap = warehouse.snapshot_extract(store, marts.appointment_kpi(src), marts.appointment_detail(src))
+    snap = warehouse.snapshot_extract(layers, marts.appointment_kpi(src), marts.appointment_detail(src))
     before = sorted(map(tuple, snap.collect()))
     assert before == sorted(map(tuple, marts.appointment_kpi(src).collect()))
-    assert sorted(map(tuple, store.read("snapshot", "kpi").collect())) == before
+    assert sorted(map(tuple, layers.read("snapshot", "kpi").collect())) == before
 
 
-def test_clustered_layout(spark, scratch, small_dir):
-    store = TableStore(spark, scratch)
+def test_clustered_layout(spark, layers, small_dir):
     current = star.current_appointments(read_sources(spark, small_dir).appointments)
-    per_month = warehouse.write_clustered_appointments(store, current, partitions=4)
+    per_month = warehouse.write_clustered_appointments(layers, current, partitions=4)
     assert sum(r.row_count for r in per_month.collect()) == current.count()
-    stored = store.read("clustered", "appointments")
+    stored = layers.read("clustered", "appointments")
     assert stored.where(F.trunc("AppointmentDate", "month") != F.col("visit_month")).count() == 0
 
 
-def test_dashboard_tables_equal_the_sheets(spark, scratch):
+def test_dashboard_tables_equal_the_sheets(spark, layers):
     from clinicstar.operators import reports
 
     src = golden(spark)
-    store = TableStore(spark, scratch)
     kpi = marts.appointment_kpi(src, keep_sums=True)
     detail = marts.appointment_detail(src)
-    summary = {r.table_name: r.row_count for r in warehouse.dashboard_tables(store, kpi, detail).collect()}
+    summary = {r.table_name: r.row_count for r in warehouse.dashboard_tables(layers, kpi, detail).collect()}
     assert summary == {"card_no_show_rate": 1, "card_cancel_rate": 1, "card_avg_wait_days": 1,
                        "no_show_by_provider": 2, "weekly_no_show_trend": 4, "no_show_heatmap": 6}
-    assert sorted(map(tuple, store.read("dashboard", "no_show_heatmap").collect())) == \
+    assert sorted(map(tuple, layers.read("dashboard", "no_show_heatmap").collect())) == \
         sorted(map(tuple, reports.no_show_heatmap(detail).collect()))
-    assert sorted(map(tuple, store.read("dashboard", "card_avg_wait_days").collect())) == \
+    assert sorted(map(tuple, layers.read("dashboard", "card_avg_wait_days").collect())) == \
         sorted(map(tuple, reports.card_avg_wait_days(kpi).collect()))
 
 
@@ -136,3 +128,30 @@ def test_views_are_queryable_by_name(spark, small_dir):
               warehouse.publish_views(spark, marts.appointment_kpi(src), marts.appointment_detail(src)).collect()}
     assert counts["vw_AppointmentKPI"] == spark.sql("SELECT * FROM vw_AppointmentKPI").count()
     assert counts["vw_AppointmentDetail"] == spark.table("vw_AppointmentDetail").count()
+
+
+def test_databases_are_typed_and_read_by_name_in_later_sessions(spark, layers, odd_dir):
+    src = read_sources(spark, odd_dir)
+    first = warehouse.warehouse_catalog(layers, src).collect()
+    assert sorted(first) == sorted(warehouse.warehouse_catalog(layers, src).collect())
+    later = spark.newSession()
+    for row in first:
+        df = later.table(f"{layers.prefix}{row.layer}.{row.table_name}")
+        assert (df.columns[row.position - 1], df.schema[row.column_name].dataType.simpleString()) == (row.column_name, row.data_type)
+    assert later.sql(f"SELECT count(*) FROM {layers.prefix}dm.vw_AppointmentDetail").first()[0] == marts.appointment_detail(src).count()
+    columns = [(r.column_name, r.data_type) for r in sorted(first, key=lambda r: r.position) if (r.layer, r.table_name) == ("raw", "patients")]
+    assert columns == [(f.name, f.dataType.simpleString()) for f in schemas.PATIENTS.fields]
+    zips = next(r for r in first if (r.layer, r.table_name, r.column_name) == ("stg", "patients", "ZipCode"))
+    assert (zips.row_count, zips.null_count) == (src.patients.count(), src.patients.where("ZipCode is null").count())
+
+
+def test_parts_are_replaced_added_and_dropped(spark, layers):
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string, p string")
+    layers.overwrite_table(rows((1, "x", "m1"), (2, "y", "m2"), (3, "z", "m3")), "live", "t", "p")
+    new = layers.write(rows((2, "y2", "m2"), (4, "w", "m4")), "live", "t", "p")
+    assert layers.read("live", "t").count() == 3
+    layers.publish_parts(new, ["m2", "m3", "m4"])
+    assert sorted(map(tuple, layers.read("live", "t").collect())) == [(1, "x", "m1"), (2, "y2", "m2"), (4, "w", "m4")]
+    layers.append_table(rows((5, "a", "b")), "raw", "u")
+    layers.append_table(rows((6, "a", "b")), "raw", "u")
+    assert layers.read("raw", "u").count() == 2
