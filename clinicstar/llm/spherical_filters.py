@@ -12,6 +12,7 @@ can then be listed from two short sorted lists, without visiting all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import isqrt
 
 import numpy as np
@@ -26,6 +27,20 @@ from .common import connected_components
 CODES = 4
 # Mean number of caps of each code that a vector lies in.
 CAPS_PER_VECTOR = 32
+# Random vectors from which a code's threshold is found.
+PROBES = 64
+
+
+def _sum_exceeded(first: np.ndarray, second: np.ndarray, wanted: int) -> float:
+    """The value that about ``wanted`` sums of one number of each row of ``first`` and ``second`` (sorted) exceed.
+
+    Halving the range and counting needs one list of each half, never their product."""
+    low, high = float(first.min() + second.min()), float(first.max() + second.max())
+    for _ in range(30):
+        middle = (low + high) / 2
+        over = sum(b.size * a.size - int(np.searchsorted(b, middle - a, side="right").sum()) for a, b in zip(first, second))
+        low, high = (middle, high) if over > wanted else (low, middle)
+    return low
 
 
 class ProductCode:
@@ -39,12 +54,9 @@ class ProductCode:
         for width in (self.half, dim - self.half):
             w = rng.standard_normal((width, codewords))
             self.words.append(w / np.maximum(np.linalg.norm(w, axis=0), 1e-12))
-        probe = rng.standard_normal((256, dim))
+        probe = rng.standard_normal((PROBES, dim))
         first, second = self._scores(probe / np.linalg.norm(probe, axis=1, keepdims=True))
-        share = min(1.0, caps / codewords**2)
-        sums = np.concatenate([(f[:, None] + s[None, :]).ravel()[:: max(1, codewords // 256)]
-                               for f, s in zip(first, second)])
-        self.threshold = float(np.quantile(sums, 1 - share))
+        self.threshold = _sum_exceeded(first, np.sort(second, axis=1), PROBES * min(caps, codewords**2))
 
     def _scores(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         turned = units @ self.turn
@@ -62,6 +74,12 @@ class ProductCode:
         return out
 
 
+@cache
+def _codes(dim: int, codewords: int) -> list[ProductCode]:
+    """The codes for vectors of ``dim`` components, made once in each worker process."""
+    return [ProductCode(dim, codewords, seed=i) for i in range(CODES)]
+
+
 def caps_of(units: np.ndarray, codes: list[ProductCode]) -> list[np.ndarray]:
     """The caps of every vector in all codes, numbered through."""
     found = [[caps + i * code.size**2 for caps in code.decode(units)] for i, code in enumerate(codes)]
@@ -92,14 +110,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, vec_id: str = "ve
     codewords = max(64, 4 * isqrt(first.count()))
 
     def caps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, list[ProductCode]] = {}
         for batch in batches:
             for dim, part in batch.groupby(batch["vector"].map(len)):
-                if dim not in codes:
-                    codes[dim] = [ProductCode(dim, codewords, seed=i) for i in range(CODES)]
                 units = np.stack(part["vector"].to_list())
                 units = units / np.abs(units).max(axis=1, keepdims=True)
-                found = caps_of(units / np.linalg.norm(units, axis=1, keepdims=True), codes[dim])
+                found = caps_of(units / np.linalg.norm(units, axis=1, keepdims=True), _codes(dim, codewords))
                 sizes = [len(f) for f in found]
                 yield pd.DataFrame({"label": np.repeat(part["label"].to_numpy(), sizes), "dim": dim,
                                     "cap": np.concatenate(found), "node": np.repeat(part["node"].to_numpy(), sizes)})

@@ -76,3 +76,11 @@ def test_close_vectors_share_a_cap():
     shared = [len(np.intersect1d(x, y)) > 0 for x, y in zip(
         spherical_filters.caps_of(a, codes), spherical_filters.caps_of(b, codes))]
     assert np.mean(shared) >= 0.99
+
+
+def test_thresholds_leave_the_wanted_number_of_caps():
+    rng = np.random.default_rng(3)
+    first, second = rng.standard_normal((5, 40)), np.sort(rng.standard_normal((5, 40)), axis=1)
+    sums = np.sort([(a[:, None] + b).ravel() for a, b in zip(first, second)], axis=None)
+    for wanted in (1, 60, 4000):
+        assert (sums > spherical_filters._sum_exceeded(first, second, wanted)).sum() in (wanted, wanted + 1)
