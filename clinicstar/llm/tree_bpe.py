@@ -15,7 +15,7 @@ normalising, or with special tokens, go to the tokenizer library itself.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,8 @@ from .common import text_or_empty
 LEAF_CHARS = 1 << 15
 # Characters on each side of a cut in the first window.
 WINDOW_CHARS = 32
+# Characters of text that a task encodes before it hands the results on.
+SLICE_CHARS = 1 << 21
 END = "</w>"
 # Characters other than those that normalising leaves alone or only lower-cases: control characters, and
 # all beyond the Latin letters but common punctuation.
@@ -142,14 +144,30 @@ def join_all(parts: list[tuple[str, np.ndarray]], encode: Callable[[str], np.nda
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``, the tokens of each whole text without added ones.
+    """``doc_id``, ``ids`` (the tokens of each whole text without added ones) and ``decoded``, the text of these ids.
 
     One row for each row of ``docs``, also where ids repeat or are null; null
-    texts count as empty."""
+    texts count as empty; an empty table gives an empty result.  Texts are
+    encoded and decoded in one pass and handed on a few at a time, so what a
+    task holds does not grow with its number of texts."""
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema[doc_id].dataType.simpleString()
 
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = WordBpe.shared(shared.value)
+        for batch in batches:
+            rows, size = [], 0
+            for own, content in zip(batch["doc_id"], batch["text"]):
+                ids = bpe.encode(content)
+                rows.append((own, ids.astype(np.int32), bpe.decode(ids)))
+                size += len(content)
+                if size > SLICE_CHARS:
+                    yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = WordBpe.shared(shared.value)
@@ -160,29 +178,19 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
         parts = parts.drop_duplicates("part").sort_values("part")
         pairs = [(t, np.asarray(i, "<u4")) for t, i in zip(parts["text"], parts["ids"])]
         ids = join_all(pairs, bpe.encode, bpe.widths)
-        return pd.DataFrame({"doc_id": [parts["doc_id"].iloc[0]] * copies, "ids": [ids.astype(np.int32)] * copies})
+        return pd.DataFrame({"doc_id": [parts["doc_id"].iloc[0]] * copies, "ids": [ids.astype(np.int32)] * copies,
+                             "decoded": bpe.decode(ids)})
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
-    short = rows.where(F.length("text") <= LEAF_CHARS).select("doc_id", encode("text").alias("ids"))
+    result = f"doc_id {kind}, ids array<int>, decoded string"
+    short = rows.where(F.length("text") <= LEAF_CHARS).mapInPandas(whole, result)
     # Halving until no part is longer than a leaf gives a power of two of equal parts.
     leaves = F.pow(F.lit(2), F.ceil(F.log2(F.length("text") / LEAF_CHARS))).cast("int")
     size = F.ceil(F.length("text") / F.col("leaves")).cast("int")
     parts = (rows.where(F.length("text") > LEAF_CHARS).withColumn("leaves", leaves).withColumn("size", size)
-             .select("doc_id", F.xxhash64("text").alias("whole"), "text", "size", F.explode(F.sequence(F.lit(0), F.col("leaves") - 1)).alias("part"))
+             .select("doc_id", F.xxhash64("text").alias("whole"), "text", "size",
+                     F.explode(F.sequence(F.lit(0), F.col("leaves") - 1)).alias("part"))
              .select("doc_id", "whole", "part", F.substring("text", F.col("part") * F.col("size") + 1, F.col("size"))
                      .alias("text"))
              .repartition("doc_id", "part").withColumn("ids", encode("text")))
-    return short.union(parts.groupBy("doc_id", "whole").applyInPandas(join, f"doc_id {kind}, ids array<int>"))
-
-
-def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of its ids, special tokens included, in column ``name``."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        bpe = WordBpe.shared(shared.value)
-        return pd.Series([bpe.decode(np.asarray(r)) for r in rows], dtype=object)
-
-    return encoded.withColumn(name, decode(F.col(ids)))
+    return short.union(parts.groupBy("doc_id", "whole").applyInPandas(join, result))
