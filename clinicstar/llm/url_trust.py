@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_join
 from ..session import materialize
+from .common import join_ids
 
 # Share of a host's score that its links pass on.
 DAMPING = 0.85
-MAX_ROUNDS = 30
-# The scores are final when a round moves no more than this much of them.
-TOLERANCE = 1e-4
+# The scores are final when a round moves less than this much of them.  Each round moves at most the share
+# ``DAMPING`` of what the last one moved, so that takes at most 76 rounds, and scores reach as many links far.
+TOLERANCE = 1e-5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -83,16 +85,15 @@ def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     totals = start.groupBy("flow").agg(F.sum("seed").alias("all"))
     base = materialize(start.join(F.broadcast(totals), "flow").select(
         "flow", "host", ((1 - DAMPING) * F.col("seed") / F.col("all")).alias("score")), "host_seeds")
-    scores = base
-    for _ in range(MAX_ROUNDS):
-        passed = scores.join(edges, ["flow", "host"]).select(
+    scores, moved = base, 1.0
+    while moved >= TOLERANCE:
+        # Few hosts are broadcast, so that the links of a host that everyone links to stay spread.
+        passed = join_ids(edges, scores, ["flow", "host"]).select(
             "flow", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
         after = materialize(base.union(passed).groupBy("flow", "host").agg(F.sum("score").alias("score")), "host_scores")
         # Scores only grow from round to round, so their sum tells how much moved.
         moved = (after.agg(F.sum("score")).first()[0] or 0.0) - (scores.agg(F.sum("score")).first()[0] or 0.0)
         scores = after
-        if moved < TOLERANCE:
-            break
     one = lambda flow: F.sum(F.when(F.col("flow") == flow, F.col("score")).otherwise(0.0)).alias(flow)
     return scores.groupBy("host").agg(one("trust"), one("distrust"))
 
@@ -115,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     seeds = judged.where("host != '' and fit is not null").groupBy("host").agg(
         F.count_if("allowed").alias("trusted"), F.count_if(~F.col("allowed")).alias("blocked"))
     scores = host_scores(host_links(pages, url, html), seeds)
-    found = judged.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
+    found = lookup_join(judged, scores, "host", "left", hot_from=judged.select("host")).fillna(0.0, ["trust", "distrust"])
     allowed = F.coalesce("allowed", F.col("distrust") <= F.col("trust"))
     return found.select("page_id", "host", "path", F.get(names, F.col("fit")).alias("rule"),
                         F.when(allowed, "allow").otherwise("block").alias("verdict"), "trust", "distrust")
