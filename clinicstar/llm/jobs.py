@@ -47,9 +47,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the text they decode to, to compare tokenised corpora."""
-    path = _tokenizer("word_bpe_49k.json")
-    encoded = tree_bpe.encode_documents(_table(spark, data_dir, "documents"), path)
-    return tree_bpe.decode_ids(encoded, path).select(
+    return tree_bpe.encode_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -68,16 +66,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages as WARC files and return their index, read back from the archives."""
+    """Archive all pages as WARC files and return their index, with lengths and digests of the payloads read back."""
     warc.register(spark)
     folder = new_work_dir(spark, "warc")
     warc.page_records(_table(spark, data_dir, "pages"), CRAWL_DATE).write.format("warc").mode("append").save(folder)
-    number = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1), F.lit("")).cast("long")
-    return (spark.read.format("warc").option("payload", "false").load(folder)
-            .where(F.col("record_type").isin("response", "revisit"))
-            .select(number("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-                    F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
-                    number("refers_to").alias("refers_to")))
+    return warc.payload_index(spark.read.format("warc").load(folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

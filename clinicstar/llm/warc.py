@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In,
                                     InputPartition, StringStartsWith, WriterCommitMessage)
 
+from ..operators.joins import lookup_join
+from ..session import materialize
 from .common import join_ids
 
 # Columns that come from the headers alone, with the header's name.
@@ -101,28 +104,42 @@ class WarcReader(DataSourceReader):
                 stream.seek(end)
 
 
+UNFINISHED = ".unfinished"
+
+
 class WrittenArchive(WriterCommitMessage):
     def __init__(self, path: str):
         self.path = path
 
 
 class WarcWriter(DataSourceWriter):
-    """Writes one compressed archive for each task; a task that runs again replaces its own file."""
+    """Adds one compressed archive for each task to a folder.
+
+    Archives get their names when all tasks are done, so readers never see
+    those of a write that is running or has failed."""
 
     def __init__(self, options: dict[str, str]):
-        self.folder = options["path"]
+        self.folder, self.run = options["path"], uuid.uuid4().hex[:12]
 
     def write(self, rows: Iterator) -> WrittenArchive:
         store, path = _open_folder(self.folder)
         store.create_dir(path, recursive=True)
         task = TaskContext.get()
-        name = f"{path}/part-{task.partitionId():05d}.warc.gz"
-        part = f"{name}.{task.taskAttemptId()}"
+        part = f"{path}/part-{self.run}-{task.partitionId():05d}.{task.taskAttemptId()}{UNFINISHED}"
         with store.open_output_stream(part, compression=None) as file:
             for row in rows:
                 file.write(gzip.compress(_record(row), 6))
-        store.move(part, name)
-        return WrittenArchive(name)
+        return WrittenArchive(part)
+
+    def commit(self, messages: list[WrittenArchive | None]) -> None:
+        store, _ = _open_folder(self.folder)
+        for part in filter(None, messages):
+            store.move(part.path, part.path.rsplit(".", 2)[0] + ".warc.gz")
+
+    def abort(self, messages: list[WrittenArchive | None]) -> None:
+        store, _ = _open_folder(self.folder)
+        for part in filter(None, messages):
+            store.delete_file(part.path)
 
 
 def _record(row) -> bytes:
@@ -177,12 +194,36 @@ def page_records(pages: DataFrame, date: str, page_id: str = "page_id", url: str
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")))
-    digests = rows.where("digest is not null").select("page_id", "digest")
+    digests = materialize(rows.where("digest is not null").select("page_id", "digest"), "digests")
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(latest, "digest").where("page_id != latest").select("page_id", "digest", "latest").distinct()
+    copies = materialize(copies, "copies")
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     return join_ids(rows, copies, ["page_id", "digest"], "left").select(
         name("page_id").alias("record_id"),
         F.when(F.col("latest").isNull(), "response").otherwise("revisit").alias("record_type"), "target_uri",
         F.lit(date).alias("date"), name("latest").alias("refers_to"), F.lit(None).cast("string").alias("payload_digest"),
         F.lit(None).cast("long").alias("payload_length"), "payload")
+
+
+def payload_index(records: DataFrame) -> DataFrame:
+    """``page_id``, ``record_type``, ``refers_to`` and the length and SHA-1 of the payload, for archives of pages.
+
+    Both are taken from the stored payloads, not from the headers; a revisit
+    has those of the response that it refers to.  ``damaged`` tells where the
+    digest differs from the one in the record's header."""
+    number = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1), F.lit("")).cast("long")
+    rows = materialize(records.where(F.col("record_type").isin("response", "revisit")).select(
+        number("record_id").alias("page_id"), "record_type", number("refers_to").alias("refers_to"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("stated")), "archived")
+    responses, revisits = rows.where("record_type = 'response'"), rows.where("record_type = 'revisit'")
+    wanted = revisits.select(F.col("refers_to").alias("page_id"), "stated").distinct()
+    # A page that was archived several times may have other payloads; the digest tells them apart.
+    originals = materialize(responses.join(wanted, ["page_id", "stated"]).groupBy(F.struct("page_id", "stated").alias("original")).agg(
+        F.max(F.struct(F.col("payload_digest") == F.col("stated"), "payload_bytes", "payload_digest")).alias("own")), "originals")
+    keyed = revisits.select("page_id", "record_type", "refers_to", F.struct(F.col("refers_to").alias("page_id"), "stated").alias("original"), "stated")
+    found = lookup_join(keyed, originals, "original", "left", hot_from=keyed.select("original")).select(
+        "page_id", "record_type", "refers_to", "own.payload_bytes", "own.payload_digest", "stated")
+    return responses.select(found.columns).union(found).withColumn(
+        "damaged", ~F.col("payload_digest").eqNullSafe(F.col("stated"))).drop("stated")

@@ -3,6 +3,7 @@
 All texts, pages and vectors are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
@@ -56,7 +57,7 @@ def test_tokens_equal_the_library_for_every_row(docs, no_docs, texts):
     library = Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
-    rows = tree_bpe.decode_ids(tree_bpe.encode_documents(docs, path), path).collect()
+    rows = tree_bpe.encode_documents(docs, path).collect()
     want = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in texts]
     want = [(i, ids, library.decode(ids, skip_special_tokens=False)) for i, ids in want]
     assert sorted(map(repr, want)) == sorted(repr((r["doc_id"], r["ids"], r["decoded"])) for r in rows)
@@ -165,10 +166,48 @@ def test_archives_keep_every_page(spark, scratch):
     assert sorted(map(repr, want)) == sorted(repr((
         r["record_id"], r["record_type"], r["refers_to"], r["payload_length"], r["payload_digest"], bytes(r["payload"])))
         for r in got)
+    index = {(r["page_id"], r["payload_digest"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in
+             warc.payload_index(spark.read.format("warc").load(scratch)).where("not damaged").collect()}
+    assert index == {(i, hashlib.sha1((h or "").encode()).hexdigest(), len((h or "").encode()),
+                      *(("revisit", 3) if h == page and i != 3 else ("response", None))) for i, _, h in rows}
     only = spark.read.format("warc").option("payload", "false").load(scratch).where("record_type = 'revisit'")
     assert only.count() == 3 and only.where("payload is not null").count() == 0
 
 
+def test_archives_are_added_and_checked(spark, scratch):
+    warc.register(spark)
+    page = lambda i, html: spark.createDataFrame([(i, "http://a.org/", html)], "page_id long, url string, html string").coalesce(1)
+    for i in (1, 2):
+        warc.page_records(page(i, f"text {i}"), "2026-01-01T00:00:00Z").write.format("warc").mode("append").save(scratch)
+    read = lambda: {r["page_id"]: r["damaged"] for r in warc.payload_index(spark.read.format("warc").load(scratch)).collect()}
+    assert read() == {1: False, 2: False}
+    # An archive whose payload was changed after its header was written, made up for the test.
+    (first,) = [f"{scratch}/{name}" for name in os.listdir(scratch) if b"text 1" in gzip.open(f"{scratch}/{name}").read()]
+    with gzip.open(first) as file:
+        content = file.read()
+    with gzip.open(first, "wb") as file:
+        file.write(content.replace(b"text 1", b"text X"))
+    assert read() == {1: True, 2: False}
+
+    def fail(batches):
+        for batch in batches:
+            yield batch
+            raise RuntimeError("made-up failure")
+
+    records = warc.page_records(page(3, "text 3"), "2026-01-01T00:00:00Z")
+    with pytest.raises(Exception, match="made-up failure"):
+        records.mapInPandas(fail, records.schema).write.format("warc").mode("append").save(scratch)
+    assert set(read()) == {1, 2}
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i:02}", f"h{i + 1:02}", 1) for i in range(60)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("h00", 1, 0), ("h60", 0, 1)], "host string, trusted long, blocked long")
+    got = {r["host"]: r for r in url_trust.host_scores(links, seeds).collect()}
+    for i in range(61):
+        assert got[f"h{i:02}"]["trust"] == pytest.approx(0.15 * 0.85**i) == pytest.approx(got[f"h{60 - i:02}"]["distrust"])
+
+
 def test_trust_spreads_over_links(spark):
     link = lambda *hosts: " ".join(f'<a href="https://{h}/x">' for h in hosts)
     rows = [(1, "http://good.org/", link("friend.net")), (2, "http://friend.net/a", link("pal.net")), (3, "http://pal.net/?q", None),
