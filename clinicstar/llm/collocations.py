@@ -33,8 +33,10 @@ FILTER_BITS = 26
 # Bytes of text split at a time and words in a row of the relation, which bound the memory for a very long text.
 BLOCK = 1 << 20
 ROW_WORDS = 1 << 16
-# Distinct words that a task counts before it hands them on.
-HELD_WORDS = 500_000
+# Distinct words that a task counts before it hands them on, and those of a language whose hashes it remembers.
+HELD_WORDS = 1 << 17
+# Words of the relation that a task hands on at a time.
+HANDED_WORDS = 1 << 20
 # Pieces end at these bytes; words also end at spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS = re.compile(rb"[ \t.,;:!?\n\x0b\x0c\r]")
@@ -108,7 +110,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 own = seen.setdefault(lang, Counter())
                 for words in _words(text):
                     own.update(words)
-                if len(own) > HELD_WORDS:
+                if sum(map(len, seen.values())) > HELD_WORDS:
                     yield from rows(seen)
         yield from rows(seen)
 
@@ -126,7 +128,7 @@ def occurrences(texts: DataFrame, known: bytes) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, langs = zlib.decompress(shared.value), {}
         for batch in batches:
-            words, own = [], []
+            words, own, held = [], [], 0
             for lang, text in zip(batch["lang"], batch["text"]):
                 if lang not in langs:
                     langs[lang] = _Hashes(lang, table)
@@ -137,12 +139,14 @@ def occurrences(texts: DataFrame, known: bytes) -> DataFrame:
                         words.append(rest[: ROW_WORDS + LONGEST - 1])
                         own.append(ROW_WORDS)
                         rest = rest[ROW_WORDS:]
-                    if sum(own) > 1 << 22:
+                        held += ROW_WORDS
+                    if held > HANDED_WORDS:
                         yield pd.DataFrame({"words": words, "own": own})
-                        words, own = [], []
+                        words, own, held = [], [], 0
                 if len(rest):
                     words.append(rest)
                     own.append(len(rest))
+                    held += len(rest)
             if words:
                 yield pd.DataFrame({"words": words, "own": own})
 
