@@ -46,6 +46,8 @@ DISCOUNT = 0.75
 # Bits of the table that tells most pairs unknown to trusted text before the join, and rows handed on at a time.
 FILTER_BITS = 26
 PAIR_ROWS = 200_000
+# Pairs that make up at least one in so many are common: there are no more of them than this, so every task holds them.
+COMMON_PAIRS = 1 << 19
 
 
 @cache
@@ -220,40 +222,80 @@ def _text_hash(text: str = "text") -> Column:
     return F.xxhash64(text_or_empty(text))
 
 
-def _pairs(texts: DataFrame, model: Model, known: bytes | None = None) -> DataFrame:
-    """The distinct word pairs of each row of ``text_hash`` and ``text``; those ruled out by ``known`` are left out."""
-    shared = texts.sparkSession.sparkContext.broadcast((model, known))
+def _pairs(texts: DataFrame, model: Model, lookups: Lookups | None = None) -> DataFrame:
+    """The distinct word pairs of each row of ``text_hash`` and ``text``.
+
+    With ``lookups``, pairs that trusted text lacks are left out, and common
+    ones are priced at once: their sums are in the row whose ``context_n`` is 0,
+    ``gain`` for a new text and ``own_gain`` for one of the trusted texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, lookups))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (own, packed), table, signs = shared.value, _character_classes(), _word_signs()
-        bits = None if packed is None else np.frombuffer(zlib.decompress(packed), np.uint64)
+        (own, tables), table, signs = shared.value, _character_classes(), _word_signs()
         held, rows = [], 0
         for batch in batches:
             for key, text in zip(batch["text_hash"], batch["text"]):
                 found = own.pairs(text, table, signs)
-                if found and bits is not None:
-                    slot = found["pair"].view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                    keep = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                    found = {k: v[keep] for k, v in found.items()}
+                if found and tables:
+                    found = tables.price(found)
                 if found:
                     held.append({"text_hash": np.full(len(found["pair"]), key)} | found)
                     rows += len(found["pair"])
                 if rows >= PAIR_ROWS:
-                    yield pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
+                    yield _joined(held)
                     held, rows = [], 0
         if held:
-            yield pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
+            yield _joined(held)
+
+    prices = ", gain double, own_gain double" if lookups else ""
+    return texts.mapInPandas(split, f"text_hash long, pair long, context long, n int, context_n int, cost float{prices}")
+
+
+def _joined(held: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
 
-    return texts.mapInPandas(split, "text_hash long, pair long, context long, n int, context_n int, cost float")
+
+@dataclass
+class Lookups:
+    """What every task knows of the pairs of trusted text, in tables of a fixed largest size.
+
+    ``bits`` has a bit for each slot that a known pair falls into; ``pair``, ``seen`` and ``total`` are the common pairs."""
+
+    bits: np.ndarray
+    pair: np.ndarray
+    seen: np.ndarray
+    total: np.ndarray
+
+    def price(self, found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The known pairs that are not common, after a row with the gains of those that are."""
+        slot = found["pair"].view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        keep = (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        at = np.minimum(np.searchsorted(self.pair, found["pair"]), max(len(self.pair) - 1, 0))
+        common = self.pair[at] == found["pair"] if len(self.pair) else np.zeros(len(at), bool)
+        sums = []
+        for own in (0, 1):
+            n, seen = found["n"][common], self.seen[at[common]] - own * found["n"][common]
+            rest = self.total[at[common]] - own * found["context_n"][common]
+            more = np.log(np.maximum(seen - DISCOUNT, 1e-9) / np.maximum(rest, 1) * (1 - SPELLED) / SPELLED) + found["cost"][common]
+            sums.append(float((n * np.logaddexp(0, more))[seen > 0].sum()))
+        rare = {k: v[keep & ~common] for k, v in found.items()}
+        size = len(rare["pair"])
+        if not common.any():
+            return rare | {"gain": np.zeros(size), "own_gain": np.zeros(size)} if size else {}
+        first = {k: np.concatenate([np.zeros(1, v.dtype), v]) for k, v in rare.items()}
+        return first | {"gain": np.append(sums[0], np.zeros(size)), "own_gain": np.append(sums[1], np.zeros(size))}
 
 
 @dataclass
 class WordPairs:
-    """``counts`` has ``pair``, its count ``seen`` and that of its first word, ``total``; ``texts`` the trusted ``text_hash``."""
+    """``counts`` has ``pair``, its count ``seen`` and that of its first word, ``total``; ``texts`` the trusted ``text_hash``.
+
+    ``priced`` keeps the gains of texts that were asked for before."""
 
     counts: DataFrame
     texts: DataFrame
-    known: bytes
+    lookups: Lookups
+    priced: DataFrame | None = None
 
     @classmethod
     def count(cls, texts: DataFrame, model: Model) -> WordPairs:
@@ -262,29 +304,48 @@ class WordPairs:
         pairs = materialize(_pairs(hashed, model).groupBy("pair").agg(
             F.sum("n").alias("seen"), F.first("context").alias("context")), "pairs")
         totals = pairs.groupBy("context").agg(F.sum("seen").alias("total"))
-        counts = materialize(pairs.join(totals, "context").select("pair", "seen", "total"), "pair_counts")
+        counts = materialize(join_ids(pairs, totals, "context").select("pair", "seen", "total"), "pair_counts")
         # One bit for each slot that a known pair falls into: a table of fixed size, whatever the number of pairs.
         slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
         words = counts.groupBy(F.shiftright(slot, 6).alias("at")).agg(
             F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pair, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
-        known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        known[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-        return cls(counts, materialize(hashed.select("text_hash").distinct(), "trusted_texts"), zlib.compress(known, 1))
+        bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+        n = counts.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+        common = counts.where(F.col("seen") * COMMON_PAIRS >= n).toArrow().to_pandas().sort_values("pair")
+        lookups = Lookups(bits, *[common[c].to_numpy(np.int64) for c in ("pair", "seen", "total")])
+        return cls(counts, materialize(hashed.select("text_hash").distinct(), "trusted_texts"), lookups)
 
     def gains(self, texts: DataFrame, model: Model) -> DataFrame:
-        """``text_hash``, ``gain``: by how much known pairs lower the cost of each row of ``text``."""
+        """``text_hash``, ``gain``: by how much known pairs lower the cost of each row of ``text``, and maybe of others.
+
+        Texts that were priced before are not priced again."""
         hashed = texts.select(_text_hash().alias("text_hash"), text_or_empty().alias("text"))
-        asked = _pairs(hashed, model, self.known).drop("context")
         # Equal texts ask alike, so their sum is divided by their number.
         copies = hashed.groupBy("text_hash").agg(F.count("*").alias("copies"))
+        if self.priced is not None:
+            copies = materialize(copies.join(self.priced, "text_hash", "left_anti"), "new_texts")
+            if copies.isEmpty():
+                return self.priced
+            hashed = join_ids(hashed, copies.select("text_hash"), "text_hash", "left_semi")
         trusted = self.texts.withColumn("trusted", F.lit(1))
-        copies = copies.join(trusted, "text_hash", "left").select("text_hash", "copies", F.coalesce("trusted", F.lit(0)).alias("own"))
-        found = join_ids(asked, materialize(copies, "copies"), "text_hash").join(self.counts, "pair")
+        copies = materialize(copies.join(trusted, "text_hash", "left").select(
+            "text_hash", "copies", F.coalesce("trusted", F.lit(0)).alias("own")), "copies")
+        # Rows with sums over common pairs look up nothing; the hash of their text spreads them over the tasks.
+        is_pair = F.col("context_n") > 0
+        asked = _pairs(hashed, model, self.lookups).drop("context").withColumn(
+            "pair", F.when(is_pair, F.col("pair")).otherwise(F.col("text_hash")))
+        found = join_ids(join_ids(asked, copies, "text_hash"), self.counts, "pair", "left")
         share = (F.col("seen") - F.col("own") * F.col("n") - DISCOUNT) / (F.col("total") - F.col("own") * F.col("context_n"))
-        found = found.where(F.col("seen") > F.col("own") * F.col("n")).withColumn(
-            "more", F.log(share * (1 - SPELLED) / SPELLED) + F.col("cost"))
-        gain = F.col("n") * (F.greatest("more", F.lit(0.0)) + F.log1p(F.exp(-F.abs("more")))) / F.col("copies")
-        return materialize(found.groupBy("text_hash").agg(F.sum(gain).alias("gain")), "gains")
+        more = F.log(share * (1 - SPELLED) / SPELLED) + F.col("cost")
+        rare = F.when(F.col("seen") > F.col("own") * F.col("n"),
+                      F.col("n") * (F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))))
+        common = F.when(F.col("own") == 1, F.col("own_gain")).otherwise(F.col("gain"))
+        gain = F.when(is_pair, F.coalesce(rare, F.lit(0.0))).otherwise(common) / F.col("copies")
+        sums = found.groupBy("text_hash").agg(F.sum(gain).alias("gain"))
+        priced = copies.join(sums, "text_hash", "left").select("text_hash", F.coalesce("gain", F.lit(0.0)).alias("gain"))
+        self.priced = materialize(priced if self.priced is None else priced.union(self.priced), "gains")
+        return self.priced
 
 
 def _with_costs(docs: DataFrame, model: Model, pairs: WordPairs, text: str = "text") -> DataFrame:
@@ -350,6 +411,7 @@ def fit_filter(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, slack:
                     ids, "doc_id", "left_semi")
     model = train(good)
     pairs = WordPairs.count(good, model)
+    pairs.gains(docs.select(F.col(text).alias("text")), model)  # all at once, the trusted ones among them
     costs = materialize(_with_costs(good, model, pairs).select("lang", "_costs"), "trusted_costs")
     mean = costs.agg(F.try_divide(F.sum("_costs.total"), F.sum("_costs.n"))).first()[0]
     mean = model.mean if mean is None else mean
