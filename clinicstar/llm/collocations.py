@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import BROADCAST_MAX_ROWS, lookup_join, row_count_at_most
 from ..session import materialize
+from .common import small_batches
 
 LONGEST = 4
 FILTER_BITS = 26
@@ -232,6 +233,7 @@ def phrases(docs: DataFrame, min_count: int = 30, absorbed_percent: int = 80, to
 
     A null ``lang`` is ``und``; null and empty texts have no words; repeated
     rows count as often as they occur; an empty table gives an empty result."""
+    small_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text).cast("binary").alias("text")).where("length(text) > 0")
     words = materialize(count_words(texts), "words")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import row_count_at_most
@@ -12,6 +12,11 @@ from ..session import materialize
 BROADCAST_MAX_IDS = 2_000_000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python a thousand at a time, so that a worker holds few texts at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, a null one taken as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .common import join_ids, text_or_empty
+from .common import join_ids, small_batches, text_or_empty
 
 ORDER = 4
 CLASSES = 64
@@ -406,6 +406,7 @@ def fit_filter(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, slack:
     The limits are the ``tail`` and ``1 - tail`` quantiles of the trusted
     documents' perplexities, widened by the factor ``slack``.  Without trusted
     documents everything with a word is accepted."""
+    small_batches(docs.sparkSession)
     ids = trusted.select(F.col(doc_id).alias("doc_id")).where("doc_id is not null").distinct()
     good = join_ids(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")),
                     ids, "doc_id", "left_semi")
