@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import analytics, approx, capacity, marts, quality, reports, star, validate, versions
+from .operators import analytics, approx, capacity, marts, monitoring, quality, reports, star, validate, versions
 from .sources.tables import read_sources, read_table
 
 
@@ -482,6 +482,32 @@ def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.overbooking_plan(_sources(spark, data_dir), schedules)
 
 
+def third_next_available(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and third open half hour of each active provider: how soon patients can be seen."""
+    schedules = read_table(spark, f"{data_dir.rstrip('/')}/provider_schedules.parquet", "provider_schedules")
+    return capacity.third_next_available(_sources(spark, data_dir), schedules)
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI counts that changed in the last 24 days, by newly loaded and by revised appointments."""
+    return monitoring.snapshot_changes(_sources(spark, data_dir))
+
+
+def no_show_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each clinic's no-show rate shifted beyond weekly noise, and by how much."""
+    return monitoring.no_show_shifts(_sources(spark, data_dir))
+
+
+def provider_no_show_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-shows per provider against those expected from their visit types and waits, with limits."""
+    return monitoring.provider_no_show_benchmark(_sources(spark, data_dir))
+
+
+def no_show_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of wait, weekday, hour, clinic, visit type and age on no-shows, each with the others held equal."""
+    return monitoring.no_show_drivers(_sources(spark, data_dir))
+
+
 def publish_masked_detail(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
     """Publish the detail rows without ids, hiding patient attributes that fewer than ``k`` patients share."""
     from .operators import privacy

@@ -15,6 +15,7 @@ from . import risk
 from .analytics import calendar_fact
 from .joins import source_join
 from .star import matched_appointments, reporting_calendar
+from .validate import TIME_PATTERN
 from .versions import latest_versions
 
 
@@ -76,6 +77,49 @@ def provider_double_booking(sources: Sources, as_of: str | dt.date | None = None
         minutes(2).cast("double").alias("double_booked_minutes"), F.max("running").alias("peak_visits"))
 
 
+SLOT_SECONDS = 1800
+
+
+def third_next_available(sources: Sources, schedules: DataFrame, as_of: str | dt.date | None = None,
+                         days: int = 30) -> DataFrame:
+    """The first and third open half hour of each active provider in the coming days.
+
+    A slot has as many places as sessions that cover all of it, less the open
+    bookings that touch it.  Both are summed per slot before they are put in
+    order, so a provider has at most 48 rows a day however many visits."""
+    today = dates.as_date(as_of, default_reporting_date())
+    coming = today + dt.timedelta(days=1), today + dt.timedelta(days=days)
+    current = latest_versions(schedules.select("ScheduleID", "CreatedAt", "ProviderID", "ScheduleDate", "StartTime",
+                                               "AvailableMins"), key="ScheduleID")
+    sessions = current.where(dates.in_range("ScheduleDate", coming) & F.expr(f"StartTime RLIKE '{TIME_PATTERN}'"))
+    bookings = matched_appointments(sources, ["StartTime", "DurationMins", "Status"], bounds=coming,
+                                    check=("clinic", "type", "patient")).where(status_fn.normalised("Status") == "scheduled")
+    part = lambda i: F.split_part("StartTime", F.lit(":"), F.lit(i)).cast("long")
+    start = part(1) * 3600 + part(2) * 60 + part(3)
+
+    def places(rows: DataFrame, day: str, minutes: str, whole: bool, change: int) -> DataFrame:
+        end = F.least(start + F.col(minutes).cast("long") * 60, F.lit(86400))
+        first = F.ceil(start / SLOT_SECONDS) if whole else F.floor(start / SLOT_SECONDS)
+        after = F.floor(end / SLOT_SECONDS) if whole else F.ceil(end / SLOT_SECONDS)
+        spans = rows.where(F.col(minutes) > 0).select("ProviderID", F.col(day).alias("day"), first.alias("first"),
+                                                      (after - 1).alias("last"))
+        return spans.where("first <= last").select("ProviderID", "day", F.explode(F.sequence("first", "last")).alias("slot"),
+                                                   F.lit(change).alias("places"))
+
+    slots = places(sessions, "ScheduleDate", "AvailableMins", True, 1).union(
+        places(bookings, "AppointmentDate", "DurationMins", False, -1))
+    free = slots.groupBy("ProviderID", "day", "slot").agg(F.sum("places").alias("places")).where("places > 0")
+    so_far = F.sum("places").over(Window.partitionBy("ProviderID").orderBy("day", "slot"))
+    starts = F.expr(f"cast(day as timestamp_ntz) + make_dt_interval(0, 0, 0, slot * {SLOT_SECONDS})")
+    found = free.select("ProviderID", "places", so_far.alias("so_far"), starts.alias("at")).groupBy("ProviderID").agg(
+        F.sum("places").alias("open_places"), F.min("at").alias("first_open"),
+        F.min(F.when(F.col("so_far") >= 3, F.col("at"))).alias("third_open"))
+    active = sources.providers.where("ActiveFlag").select("ProviderID", "ProviderName")
+    return active.join(found, "ProviderID", "left").select(
+        "ProviderID", "ProviderName", F.coalesce("open_places", F.lit(0).cast("long")).alias("open_places"), "first_open",
+        "third_open", F.datediff(F.col("third_open").cast("date"), F.lit(today)).alias("days_to_third"))
+
+
 def overbooking_plan(sources: Sources, schedules: DataFrame, as_of: str | dt.date | None = None, days: int = 30) -> DataFrame:
     """Available, booked and free minutes per provider and coming day, and the minutes likely lost to no-shows.
 
