@@ -251,6 +251,20 @@ def _pairs(texts: DataFrame, model: Model, lookups: Lookups | None = None) -> Da
     return texts.mapInPandas(split, f"text_hash long, pair long, context long, n int, context_n int, cost float{prices}")
 
 
+def _first_words(texts: DataFrame) -> DataFrame:
+    """``context``, ``total``: how often each word is followed by another one in ``text``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        signs = _word_signs()
+        for batch in batches:
+            words = [_words(text, signs)[2][:-1] for text in batch["text"]]
+            found, n = np.unique(np.concatenate(words), return_counts=True) if words else (np.zeros(0, np.uint64), [])
+            yield pd.DataFrame({"context": found.view(np.int64), "total": n})
+
+    return texts.select("text").mapInPandas(count, "context long, total long").groupBy("context").agg(
+        F.sum("total").alias("total"))
+
+
 def _joined(held: list[dict[str, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({k: np.concatenate([h[k] for h in held]) for k in held[0]})
 
@@ -301,9 +315,8 @@ class WordPairs:
     def count(cls, texts: DataFrame, model: Model) -> WordPairs:
         """Count the pairs of all rows of ``text``."""
         hashed = texts.select(_text_hash().alias("text_hash"), text_or_empty().alias("text"))
-        pairs = materialize(_pairs(hashed, model).groupBy("pair").agg(
-            F.sum("n").alias("seen"), F.first("context").alias("context")), "pairs")
-        totals = pairs.groupBy("context").agg(F.sum("seen").alias("total"))
+        pairs = _pairs(hashed, model).groupBy("pair").agg(F.sum("n").alias("seen"), F.max("context").alias("context"))
+        totals = materialize(_first_words(hashed), "first_words")
         counts = materialize(join_ids(pairs, totals, "context").select("pair", "seen", "total"), "pair_counts")
         # One bit for each slot that a known pair falls into: a table of fixed size, whatever the number of pairs.
         slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
