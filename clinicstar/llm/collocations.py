@@ -7,9 +7,11 @@ of ``k`` words that start at neighbouring positions of one piece.  Because the
 relation is sorted, the join is one pass over it.  Occurrences are then grouped
 and counted, and only those of frequent groups are extended to the next length.
 
-That semi-join with the frequent groups uses a table of ``2 ** FILTER_BITS``
-bits, so what every task holds does not grow with the corpus.  It lets all
-frequent groups pass and a few others, which their own exact count removes.
+Groups are first counted by a hash of their words, which takes little room, and
+then exactly where that count is high enough.  The semi-join with the frequent
+groups uses a table of ``2 ** FILTER_BITS`` bits, so what every task holds does
+not grow with the corpus.  It lets all frequent groups pass and a few others,
+which their own exact count removes.
 """
 
 from __future__ import annotations
@@ -161,11 +163,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(relation: DataFrame, length: int, frequent: list[bytes]) -> DataFrame:
-    """``key``, ``w1`` to ``w<length>`` and ``f`` of all phrases whose shorter parts may be frequent.
+    """``key`` and ``f`` of all phrases whose shorter parts may be frequent.
 
-    ``frequent`` has the filter tables of the phrases of 2, 3, ... words."""
+    ``frequent`` has the filter tables of the phrases of 2, 3, ... words.  If
+    it has one for ``length`` too, only phrases that pass it are counted, and
+    their words stand beside them as ``w1`` to ``w<length>``."""
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
-    names = [f"w{i + 1}" for i in range(length)]
+    names = [f"w{i + 1}" for i in range(length)] if len(frequent) == length - 1 else []
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables = [_table(t) for t in shared.value]
@@ -179,9 +183,14 @@ def count_phrases(relation: DataFrame, length: int, frequent: list[bytes]) -> Da
                 # Phrases of n - 1 words joined with those that start one word later.
                 there = there[:-1] & there[1:]
                 key = _mixed(key[:-1]) + flat[n - 1 :]
-                if n < length:
+                if n - 2 < len(tables):
                     there = there & _passes(tables[n - 2], key)
-            at = np.flatnonzero(there & first[: len(there)])
+            there = there & first[: len(there)]
+            if not names:
+                found, n = np.unique(key[there], return_counts=True)
+                yield pd.DataFrame({"key": found.view(np.int64), "f": n})
+                continue
+            at = np.flatnonzero(there)
             found, where, n = np.unique(key[at], return_index=True, return_counts=True)
             yield pd.DataFrame({"key": found.view(np.int64)} | {
                 w: flat[at[where] + i].view(np.int64) for i, w in enumerate(names)} | {"f": n})
@@ -242,9 +251,9 @@ def phrases(docs: DataFrame, min_count: int = 30, absorbed_percent: int = 80, to
     counts, tables = known.select(F.array("key").alias("words"), F.col("f").alias("a")), []
     longer = None
     for length in range(2, LONGEST + 1):
+        # Counts by key alone find the groups that may be frequent; only those are counted with their words.
+        tables.append(_filter_table(count_phrases(relation, length, tables).where(F.col("f") >= min_count), "key"))
         groups = materialize(count_phrases(relation, length, tables).where(F.col("f") >= min_count), f"phrases{length}")
-        if length < LONGEST:
-            tables.append(_filter_table(groups, "key"))
         own = groups.select(F.array(*[f"w{i + 1}" for i in range(length)]).alias("words"), F.col("f").alias("a"))
         longer = own if longer is None else longer.union(own)
     # A word that only passed the filter by chance has no count of its own, and a phrase with it is too rare.
