@@ -1,12 +1,14 @@
 """Packing tokenised documents into training sequences of several lengths.
 
-Documents are routed to tiers by their length.  What fills whole windows of
-the longest tier is cut into them; the rest waits in the tier whose window it
-fits.  Each tier fills its windows from its own longest pieces, and the gap
-that stays in a window is filled from the shorter tiers, where a piece may be
-cut to fit exactly.  Short sequences remain only for the last tokens of a
-task, at lengths that need no padding.  Sequences are then dealt to step
-groups so that the groups of a task cost about the same attention.
+Each context size is a tier, and documents are routed to tiers by length.
+What fills whole windows of the longest tier is cut into them; the rest goes
+to the shortest tier whose window it fits.  From the longest tier down, every
+tier packs its own pieces into windows of its size, longest first, and fills
+the gap that stays in a window from the shorter tiers, where a piece may be
+cut to fit exactly.  So short documents train at a short context, and no
+window is padded.  Still shorter sequences remain only for the last tokens of
+a batch.  Sequences are then dealt to step groups so that the groups of a task
+cost about the same attention.
 
 All of this needs no shuffle: every task packs the documents it reads.
 """
@@ -14,7 +16,7 @@ All of this needs no shuffle: every task packs the documents it reads.
 from __future__ import annotations
 
 import json
-from bisect import insort
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from .byte_bpe import ByteBpe
 from .common import text_or_empty
 
-WINDOW = 1024
+# Context sizes, each a power of two, longest first.
+WINDOWS = (1024, 512, 256)
 # Sequences of one training step.
 STEP_SEQUENCES = 64
 # Documents' tokens held at a time by a task while it packs them.
@@ -35,52 +38,54 @@ COLUMNS = ("doc_id {id}, start long, length long, ids binary, doc_tokens long, s
 
 
 class Packer:
-    """Packs pieces (document number, start, length) into sequences of ``window`` tokens."""
+    """Packs pieces (document number, start, length) into sequences of the lengths ``windows``."""
 
-    def __init__(self, window: int = WINDOW):
-        self.window = window
-        # Shorter pieces by tier: tier t holds lengths below ``2 ** t`` and not below half of it.
-        self.tiers: list[list[tuple[int, int, int]]] = [[] for _ in range(window.bit_length() + 1)]
+    def __init__(self, windows: tuple[int, ...] = WINDOWS):
+        self.windows = windows
+        # Waiting pieces as (length, document, start), in order of length.  The last list holds what fits the
+        # shortest window only, the one before it what needs the next longer window, and so on.
+        self.tiers: list[list[tuple[int, int, int]]] = [[] for _ in windows]
         self.waiting = 0
 
     def add(self, doc: int, length: int) -> Iterator[list[tuple[int, int, int]]]:
         """Route a document; yields the windows that it fills alone."""
-        whole = length - length % self.window
-        for start in range(0, whole, self.window):
-            yield [(doc, start, self.window)]
+        longest = self.windows[0]
+        whole = length - length % longest
+        for start in range(0, whole, longest):
+            yield [(doc, start, longest)]
         if length > whole:
             self._wait((length - whole, doc, whole))
 
     def _wait(self, piece: tuple[int, int, int]) -> None:
-        insort(self.tiers[piece[0].bit_length()], piece)
+        insort(self.tiers[sum(piece[0] <= w for w in self.windows) - 1], piece)
         self.waiting += piece[0]
 
     def _take(self, room: int) -> tuple[int, int, int]:
         """The longest waiting piece that fits into ``room``, else part of the shortest that doesn't."""
-        for tier in range(room.bit_length(), 0, -1):
-            pieces = self.tiers[tier]
+        for pieces in self.tiers:
             if pieces and pieces[0][0] <= room:
-                at = len(pieces) - 1
-                while pieces[at][0] > room:
-                    at = (at - 1) if at < 8 else at // 2
-                length, doc, start = pieces.pop(at)
+                length, doc, start = pieces.pop(bisect_left(pieces, (room + 1,)) - 1)
                 self.waiting -= length
                 return doc, start, length
-        pieces = next(p for p in self.tiers[room.bit_length():] if p)
-        length, doc, start = pieces.pop(0)
+        length, doc, start = next(p for p in reversed(self.tiers) if p).pop(0)
         self.waiting -= length
         self._wait((length - room, doc, start + room))
         return doc, start, room
 
-    def fill(self, last: bool = False) -> Iterator[list[tuple[int, int, int]]]:
-        """Full windows from the waiting pieces; with ``last`` also shorter ones, each a power of two."""
-        while self.waiting >= self.window or last and self.waiting:
-            size = min(self.window, 1 << (self.waiting.bit_length() - 1))
-            pieces, room = [], size
-            while room:
-                pieces.append(self._take(room))
-                room -= pieces[-1][2]
-            yield pieces
+    def _sequence(self, size: int) -> list[tuple[int, int, int]]:
+        pieces, room = [], size
+        while room:
+            pieces.append(self._take(room))
+            room -= pieces[-1][2]
+        return pieces
+
+    def fill(self) -> Iterator[list[tuple[int, int, int]]]:
+        """Pack all waiting pieces, tier by tier; what is left then goes to ever smaller powers of two."""
+        for size, own in zip(self.windows, self.tiers):
+            while own and self.waiting >= size:
+                yield self._sequence(size)
+        while self.waiting:
+            yield self._sequence(min(self.windows[-1], 1 << (self.waiting.bit_length() - 1)))
 
 
 def _balanced(sequences: list[list[tuple[int, int, int]]]) -> np.ndarray:
@@ -100,9 +105,10 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
     Returns one row per piece of a document: ``doc_id``, ``start`` (ids of its
     document before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
-    ``step_group``.  Every id lies in exactly one piece.  Sequences hold 1024
-    ids or, for the last ones of a task, a smaller power of two, so none needs
-    padding.  Null and empty texts are the end id alone."""
+    ``step_group``.  Every id lies in exactly one piece.  Sequences hold as many
+    ids as one of ``WINDOWS`` or, for the last ones of a batch, a smaller power
+    of two, so none needs padding.  Null and empty texts are the end id alone.
+    Repeated rows are packed each, and an empty table gives an empty result."""
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
     shared = docs.sparkSession.sparkContext.broadcast(spec)
@@ -137,10 +143,10 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
                 ready.extend(packer.add(len(ids) - 1, len(ids[-1]) // 4))
                 held += len(ids[-1]) // 4
                 if held >= BATCH_TOKENS:
-                    ready.extend(packer.fill(last=True))
+                    ready.extend(packer.fill())
                     yield rows()
                     ids, keys, held = [], [], 0
-        ready.extend(packer.fill(last=True))
+        ready.extend(packer.fill())
         if ready:
             yield rows()
 

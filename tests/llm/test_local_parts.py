@@ -35,12 +35,12 @@ def test_simhash_is_the_majority_of_shingle_hashes():
 
 def test_packed_sequences_hold_every_token_once_without_padding():
     rng = random.Random(5)
-    packer, lengths, found = packing.Packer(64), [rng.choice([1, 3, 20, 63, 64, 65, 500]) for _ in range(300)], []
+    packer, lengths, found = packing.Packer((64, 32, 16)), [rng.choice([1, 3, 20, 63, 64, 65, 500]) for _ in range(300)], []
     for doc, length in enumerate(lengths):
         found += packer.add(doc, length)
-    found += packer.fill(last=True)
+    found += packer.fill()
     sizes = [sum(n for _, _, n in s) for s in found]
-    assert all(size & (size - 1) == 0 and size <= 64 for size in sizes) and sum(size < 64 for size in sizes) <= 6
+    assert all(size & (size - 1) == 0 and size <= 64 for size in sizes) and sum(size < 16 for size in sizes) <= 4
     pieces = sorted(p for s in found for p in s)
     at = {}
     for doc, start, length in pieces:
@@ -49,6 +49,17 @@ def test_packed_sequences_hold_every_token_once_without_padding():
     assert at == dict(enumerate(lengths))
 
 
+def test_every_tier_packs_its_own_documents():
+    packer = packing.Packer((64, 32, 16))
+    alone = [s for doc, length in enumerate([130] + [40] * 5 + [20] * 20 + [10] * 40) for s in packer.add(doc, length)]
+    found = list(packer.fill())
+    assert alone == [[(0, 0, 64)], [(0, 64, 64)]]
+    sizes = [sum(n for _, _, n in s) for s in found]
+    assert sizes == sorted(sizes, reverse=True) and sizes.count(64) == 5 and sizes.count(32) > 10 and sizes.count(16) > 5
+    # Each long window holds one long document and fills up with shorter ones.
+    assert all(s[0][2] == 40 and all(n <= 20 for _, _, n in s[1:]) for s in found[:5])
+
+
 def test_segments_are_the_maximal_ones():
     def plain(scores, lo, hi):
         spans = [(sum(scores[i:j]), i - j, i, j) for i in range(lo, hi) for j in range(i + 1, hi + 1)]
