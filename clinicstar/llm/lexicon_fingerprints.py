@@ -27,6 +27,9 @@ MIN_DOCS = 2
 MAX_SHARE = 0.1
 # Terms are known by this many bits of their hash.
 TERM_BITS = 44
+# Terms in more than this share of the documents are looked up by broadcast.  There are at most as many of them as
+# a document has terms on average, divided by this share.
+FREQUENT_SHARE = 0.001
 
 
 def terms(text: Column) -> Column:
@@ -36,10 +39,14 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``term`` for every term of the corpus within the band, counted over all documents."""
+    """The terms of the corpus, counted over all documents, but for those in one document only.
+
+    Returns ``term``, whether it is ``usable`` (within the band) and whether it is ``frequent``."""
     counts = materialize(docs.select(F.explode(terms(text_or_empty(text))).alias("term")).groupBy("term").agg(
         F.count("*").alias("docs")).where(F.col("docs") >= MIN_DOCS), "terms")
-    return counts.where(F.col("docs") <= F.lit(max(MIN_DOCS, int(MAX_SHARE * docs.count())))).select("term")
+    n = docs.count()
+    return counts.select("term", (F.col("docs") <= max(MIN_DOCS, int(MAX_SHARE * n))).alias("usable"),
+                         (F.col("docs") > FREQUENT_SHARE * n).alias("frequent"))
 
 
 def _level(n_terms: Column) -> Column:
@@ -48,43 +55,63 @@ def _level(n_terms: Column) -> Column:
 
 
 def _digest(found: Column) -> Column:
-    """The hash of a set of terms as hex digits, never all zeros."""
+    """The hash of a set of terms as hex digits: all zeros for an empty set, and for no other."""
     number = F.pmod(F.xxhash64(F.array_sort(found)), F.lit(16**DIGITS - 1)) + 1
-    return F.lower(F.lpad(F.hex(number), DIGITS, "0"))
+    return F.when(F.size(found) > 0, F.lower(F.lpad(F.hex(number), DIGITS, "0"))).otherwise("0" * DIGITS)
+
+
+def _look_up(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose ``term`` is usable.
+
+    Frequent terms, which make up most rows, are told apart where they are; only the others are shuffled, and
+    none of those is in so many texts that it overfills a task."""
+    frequent = known.where("frequent")
+    rare = known.where("usable and not frequent").select("term")
+    return found.join(F.broadcast(frequent.where("usable").select("term")), "term", "left_semi").unionByName(
+        found.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(rare, "term"))
 
 
-def fingerprints(texts: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
+def _with_print(found: DataFrame, held: Column, name: str) -> DataFrame:
+    """``found`` with the fingerprint of the terms ``held`` in ``name``, null if none is left in any subset."""
+    dense = found.withColumn("_held", held).withColumn("_level", _level(F.size("_held")))
+    at = f"filter({{}}, t -> ((t div {SUBSETS}) & (shiftleft(1L, _level + {{}}) - 1)) = 0)"
+    dense = dense.withColumn("_own", F.expr(at.format("_held", 0))).withColumn("_thin", F.expr(at.format("_own", 1)))
+    hashes = [_digest(F.expr(f"filter({c}, t -> t % {SUBSETS} = {i})")) for c in ("_own", "_thin") for i in range(SUBSETS)]
+    level = F.lpad(F.col("_level").cast("string"), 2, "0")
+    return dense.withColumn(name, F.when(F.size("_own") > 0, F.concat(level, F.lit(":"), *hashes))).drop(
+        "_held", "_level", "_own", "_thin")
+
+
+def fingerprints(texts: DataFrame, known: DataFrame, text: str = "text", revised: str | None = None) -> DataFrame:
     """``texts`` without the text, and with its ``fingerprint``.
 
-    ``known`` is a lexicon.  Equal texts have equal fingerprints.  Null texts
-    count as empty.  A text without terms of the lexicon has the hash of its
-    whole text instead, so it is like equal texts only."""
-    whole = text_or_empty(text)
-    keep = [c for c in texts.columns if c != text]
-    rows = materialize(texts.select(
-        F.struct(*keep).alias("row"), F.xxhash64(whole).alias("text_hash"), terms(whole).alias("terms")),
-        "text_terms")
-    # Equal texts share one fingerprint, so copies are joined to the lexicon once.
-    distinct = rows.groupBy("text_hash").agg(F.first("terms").alias("terms"))
-    usable = distinct.select("text_hash", F.explode("terms").alias("term")).join(known, "term").groupBy("text_hash").agg(
-        F.collect_list("term").alias("terms")).withColumn("level", _level(F.size("terms")))
-    found = usable.select("text_hash", "level", F.explode(F.expr(
-        f"filter(terms, t -> ((t div {SUBSETS}) & (shiftleft(1L, level) - 1)) = 0)")).alias("term"))
-    subset = (F.col("term") % SUBSETS).cast("int")
-    thinner = F.expr(f"((term div {SUBSETS}) & (shiftleft(1L, level + 1) - 1)) = 0")
-    hashes = found.groupBy("text_hash", "level", subset.alias("subset")).agg(
-        F.collect_set("term").alias("own"), F.collect_set(F.when(thinner, F.col("term"))).alias("thin"))
-    empty = "0" * DIGITS
-    hashes = hashes.select("text_hash", "level", "subset", _digest(F.col("own")).alias("own"),
-                           F.when(F.size("thin") > 0, _digest(F.col("thin"))).otherwise(empty).alias("thin"))
-    by_text = hashes.groupBy("text_hash", "level").agg(
-        F.map_from_entries(F.collect_list(F.struct("subset", F.struct("own", "thin")))).alias("at"))
-    row_of = lambda name: F.concat(*[F.coalesce(F.col("at")[i][name], F.lit(empty)) for i in range(SUBSETS)])
-    prints = by_text.select("text_hash", F.concat(F.lpad(F.col("level").cast("string"), 2, "0"), F.lit(":"),
-                                                  row_of("own"), row_of("thin")).alias("fingerprint"))
-    alone = F.concat(F.lit("text:"), F.lower(F.hex("text_hash")))
-    return rows.join(prints, "text_hash", "left").select(
-        "row.*", F.coalesce("fingerprint", alone).alias("fingerprint"))
+    ``known`` is a lexicon.  ``revised`` may name a column with another version
+    of each text; it is replaced by ``revised_fingerprint``, and terms that both
+    versions hold are looked up once.  Equal texts have equal fingerprints, so
+    repeated rows stay and are alike.  Null texts count as empty.  A text
+    without terms of the lexicon has the hash of its whole text instead, so it
+    is like equal texts only.  An empty table gives an empty result.  ``texts``
+    may not have columns named like the results."""
+    names = {text: "fingerprint"} | ({revised: "revised_fingerprint"} if revised else {})
+    keep = [c for c in texts.columns if c not in names]
+    if clash := set(keep) & set(names.values()):
+        raise ValueError(f"columns named like results: {sorted(clash)}")
+    split = texts.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.monotonically_increasing_id().alias("row_id"),
+                         *[F.xxhash64(text_or_empty(c)).alias(f"{n}_hash") for c, n in names.items()],
+                         terms(text_or_empty(text)).alias("a"), terms(text_or_empty(revised or text)).alias("b"))
+    # Terms of both versions, of the first alone and of the second alone.
+    parts = [F.array_intersect("a", "b"), F.array_except("a", "b"), F.array_except("b", "a")] if revised else [F.col("a")]
+    rows = materialize(split.select("row", "row_id", *[f"{n}_hash" for n in names.values()], F.array(*parts).alias("parts")),
+                       "text_terms")
+    held = rows.select("row_id", F.posexplode("parts").alias("part", "terms")).select(
+        "row_id", "part", F.explode("terms").alias("term"))
+    # A term and its part travel as one number.
+    prints = _look_up(held, known).groupBy("row_id").agg(F.collect_list(F.col("term") * 4 + F.col("part")).alias("found"))
+    for name, other in zip(names.values(), (2, 1)):
+        prints = _with_print(prints, F.expr(f"transform(filter(found, t -> t % 4 != {other}), t -> t div 4)"), name)
+    alone = lambda n: F.concat(F.lit("text:"), F.lower(F.hex(f"{n}_hash")))
+    return rows.drop("parts").join(prints.drop("found"), "row_id", "left").select(
+        *[F.col("row")[c].alias(c) for c in keep], *[F.coalesce(n, alone(n)).alias(n) for n in names.values()])
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from clinicstar.llm import lexicon_fingerprints, sharding
 
@@ -43,9 +44,16 @@ def test_fingerprints_equal_a_plain_version(spark):
     seen = Counter(t for text in texts for t in _terms(text))
     known = {t for t, n in seen.items() if 2 <= n <= max(2, int(0.1 * len(texts)))}
     lexicon = lexicon_fingerprints.lexicon(docs)
-    assert {r[0] for r in lexicon.collect()} == known
+    assert {r["term"] for r in lexicon.where("usable").collect()} == known
     got = {r["doc_id"]: r["fingerprint"] for r in lexicon_fingerprints.fingerprints(docs, lexicon).collect()}
     assert got == {i: _fingerprint(t, known) for i, t in enumerate(texts)}
+    # Terms are found alike whether they are looked up by broadcast or by shuffle.
+    some = lexicon.withColumn("frequent", F.col("term") % 3 == 0)
+    revised = [" ".join(t.split()[: -len(t.split()) // 3]) + " " + texts[i - 1][:50] for i, t in enumerate(texts)]
+    both = spark.createDataFrame([(i, t, revised[i]) for i, t in enumerate(texts)], "doc_id long, text string, other string")
+    for r in lexicon_fingerprints.fingerprints(both, some, revised="other").collect():
+        assert r["fingerprint"] == got[r["doc_id"]]
+        assert r["revised_fingerprint"] == _fingerprint(revised[r["doc_id"]], known)
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
