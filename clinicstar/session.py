@@ -79,8 +79,8 @@ def materialize(df, name: str):
     """Write ``df`` as Parquet into a new folder under the shared checkpoint
     folder and return it read back: a cut in the lineage that survives the
     loss of executors, computed once (an RDD checkpoint computes twice unless
-    cached) and stored in columnar form."""
+    cached) and stored in columnar form, packed tightly to spare the shared disk."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/clinicstar/materialized/{run_id()}-{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
