@@ -128,17 +128,22 @@ def _evidence(passages: list[tuple[int, int, float]]) -> float:
     return float(np.log1p(sum(p[2] for p in passages)))
 
 
-def _weights(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> dict[str, float]:
-    """Log-odds under a Dirichlet prior, for the forms whose counts are not chance."""
-    prior = 0.5 + 0.01 * counts["n"] / counts["n"].mean()
-    y1, y0 = counts["toxic"] + prior, counts["n"] - counts["toxic"] + prior
-    odds = np.log(y1 / (toxic_docs + 1)) - np.log(y0 / (clean_docs + 1))
+def _weights(counts: DataFrame, toxic_docs: int, clean_docs: int) -> dict[str, float]:
+    """Log-odds under a Dirichlet prior, for the forms whose counts are not chance; the driver gets no others.
+
+    ``counts`` holds each ``word`` with the texts that have it (``n``) and the toxic ones among them (``toxic``)."""
+    mean = counts.agg(F.avg("n")).first()[0]
+    if mean is None:
+        return {}
+    prior = 0.5 + 0.01 * F.col("n") / mean
+    bad, good = F.col("toxic"), F.col("n") - F.col("toxic")
+    odds = F.log((bad + prior) / (toxic_docs + 1)) - F.log((good + prior) / (clean_docs + 1))
     share = toxic_docs / (toxic_docs + clean_docs)
-    bad, good = counts["toxic"].to_numpy(float), (counts["n"] - counts["toxic"]).to_numpy(float)
-    total = bad + good
-    expected = ((bad, total * share), (good, total * (1 - share)))
-    evidence = 2 * sum(seen * np.log(np.maximum(seen, 1e-9) / due) for seen, due in expected)
-    return {w: float(s) for w, s, e in zip(counts["word"], odds, evidence) if e >= MIN_EVIDENCE and abs(s) >= MIN_WEIGHT}
+    evidence = 2 * sum(seen * F.log(F.greatest(seen.cast("double"), F.lit(1e-9)) / (F.col("n") * part))
+                       for seen, part in ((bad, share), (good, 1 - share)))
+    telling = counts.select("word", odds.alias("odds"), evidence.alias("evidence")).where(
+        (F.col("evidence") >= MIN_EVIDENCE) & (F.abs("odds") >= MIN_WEIGHT))
+    return {r["word"]: r["odds"] for r in telling.select("word", "odds").collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -175,9 +180,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
                     bad.update(words)
             yield pd.DataFrame({"word": list(every), "n": list(every.values()), "toxic": [bad[w] for w in every]})
 
-    counts = (sample.mapInPandas(count, "word string, n long, toxic long").groupBy("word")
-              .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_DOCS))
-    model = ToxicityModel(_weights(counts.toPandas(), sizes[1], sizes[0]))
+    counts = materialize(sample.mapInPandas(count, "word string, n long, toxic long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_DOCS), "toxicity_words")
+    model = ToxicityModel(_weights(counts, sizes[1], sizes[0]))
     scored = with_passages(sample, model).select(
         "toxic", "n_words",
         F.log1p(F.aggregate("passages", F.lit(0.0), lambda s, p: s + p["score"])).alias("x")).toPandas()
@@ -196,7 +201,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def with_passages(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``passages`` (every maximal passage with its score) and ``toxicity`` (0 to 1).
 
-    Null texts count as empty; a text without evidence gets the lowest score."""
+    Columns of these names are replaced.  Null texts count as empty; a text
+    without evidence gets the lowest score.  Repeated rows stay and score alike,
+    and an empty table gives an empty result."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(f"n_words int, passages {PASSAGES}, toxicity double")
