@@ -34,7 +34,7 @@ from .common import join_ids, small_batches, text_or_empty
 ORDER = 4
 CLASSES = 64
 # Characters scored or counted at a time, which bounds the memory for a very long text.
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 # Characters of average trusted text that every document is taken to hold besides its own,
 # so that a few words are not judged by chance.
 PRIOR_CHARS = 100
@@ -45,7 +45,7 @@ SPELLED = 0.5
 DISCOUNT = 0.75
 # Bits of the table that tells most pairs unknown to trusted text before the join, and rows handed on at a time.
 FILTER_BITS = 26
-PAIR_ROWS = 200_000
+PAIR_ROWS = 50_000
 # Pairs that make up at least one in so many are common: there are no more of them than this, so every task holds them.
 COMMON_PAIRS = 1 << 19
 
@@ -112,6 +112,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _words(text: str, signs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where words start, which characters belong to words, and the hash of each word."""
+    parts, at = [], 0
+    while at < len(text) or not parts:
+        # A block ends before a space, so no word is cut.
+        end = text.find(" ", at + BLOCK)
+        end = len(text) if end < 0 else end
+        starts, inside, words = _block_words(text[at:end], signs)
+        parts.append((starts + at, inside, words))
+        at = end
+    return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
+
+
+def _block_words(text: str, signs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lower, kinds = signs
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     low = np.minimum(points, 0xFFFF)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import xxhash
 
-from clinicstar.llm import packing, simhash, spherical_filters, toxicity
+from clinicstar.llm import kneser_ney, packing, simhash, spherical_filters, toxicity
 from clinicstar.llm.tree_bpe import WordBpe, join_all
 
 
@@ -95,3 +95,13 @@ def test_thresholds_leave_the_wanted_number_of_caps():
     sums = np.sort([(a[:, None] + b).ravel() for a, b in zip(first, second)], axis=None)
     for wanted in (1, 60, 4000):
         assert (sums > spherical_filters._sum_exceeded(first, second, wanted)).sum() in (wanted, wanted + 1)
+
+
+def test_words_of_a_long_text_do_not_depend_on_blocks(monkeypatch):
+    text = "It is the  Cat's 2nd life, 你好 ไทย \n" * 20 + "end" * 30 + " "
+    whole = kneser_ney._words(text, kneser_ney._word_signs())
+    for block in (1, 7, 50):
+        monkeypatch.setattr(kneser_ney, "BLOCK", block)
+        for a, b in zip(whole, kneser_ney._words(text, kneser_ney._word_signs()), strict=True):
+            assert a.tolist() == b.tolist()
+    assert [len(x) for x in kneser_ney._words("", kneser_ney._word_signs())] == [0, 0, 0]
