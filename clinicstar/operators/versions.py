@@ -13,6 +13,10 @@ numbers) each column is picked with its own ``max_by`` and the aggregate runs
 as a hash aggregate; text columns are carried in one struct, which Spark
 aggregates by sorting.  Callers project the columns they need first, and
 turn text into fixed-width values (status flags) where they can.
+
+Few appointments are loaded more than once.  Their ids are found by counting
+ids alone, and only rows that may carry one of them go through the aggregate.
+All other rows are current as they are and never leave their task.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import status as status_fn
+from .joins import split_by_ids
 
 KEY = "AppointmentID"
 VERSION = "CreatedAt"
@@ -52,6 +57,18 @@ def latest_versions(df: DataFrame, key: str = KEY, version: str = VERSION) -> Da
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
+def split_repeated(rows: DataFrame, loaded: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may be on several rows of ``loaded``, and those that are alone."""
+    repeated = loaded.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
+    return split_by_ids(rows, key, repeated)
+
+
+def latest_of_repeated(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``latest_versions`` of ``rows``, all taken from ``loaded``, which shuffles only rows that may have another version."""
+    repeated, alone = split_repeated(rows, loaded)
+    return alone.unionByName(latest_versions(repeated))
+
+
 def booked_date_repairs(appointments: DataFrame, days: int = 7) -> DataFrame:
     """Every extract row booked after its visit, with the date that replaces the booking date."""
     return (appointments.where(F.col("BookedDate") > F.col("AppointmentDate"))

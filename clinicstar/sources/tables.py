@@ -21,7 +21,11 @@ class Sources:
     appointment_types: DataFrame
     patients: DataFrame
     appointments: DataFrame
+    # Whether ``appointments`` holds only current rows: valid, repaired and one per appointment.
+    settled: bool = False
     _small: dict = field(default_factory=dict, compare=False, repr=False)
+    # What jobs found out about the appointments, by name.
+    found: dict = field(default_factory=dict, compare=False, repr=False)
 
     LOOKUP_TABLES = ("clinics", "providers", "appointment_types", "patients")
 
@@ -47,11 +51,12 @@ class Sources:
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
-    def replace(self, **tables: DataFrame) -> "Sources":
+    def replace(self, settled: bool = False, **tables: DataFrame) -> "Sources":
+        """The same sources with other ``tables``; ``settled`` says whether new appointments are current rows."""
         merged = self.as_dict()
         merged.update(tables)
         # The row counts hold as long as no lookup table changes.
-        return Sources(**merged, _small={} if set(tables) & set(self.LOOKUP_TABLES) else self._small)
+        return Sources(**merged, settled=settled if "appointments" in tables else self.settled, _small={} if set(tables) & set(self.LOOKUP_TABLES) else self._small)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -85,3 +85,21 @@ def test_hot_group_of_copies_collapses(spark):
     assert current.count() == 2001
     dup = {r.AppointmentID: (r.row_count, r.distinct_rows) for r in versions.duplicate_keys(df).collect()}
     assert dup == {7: (20000, 1)}
+
+
+def test_only_rows_that_may_repeat_are_aggregated(spark):
+    spec = [(i, 0, "Scheduled", "2026-01-10", "2026-01-01") for i in range(1, 2001)]
+    df = spark.createDataFrame(rows(spec + SPEC), schemas.APPOINTMENTS)
+    repeated, alone = versions.split_repeated(df, df)
+    assert {r[0] for r in repeated.select("AppointmentID").collect()} == {1, 2, 3}
+    assert alone.count() == 1997
+    assert sorted(map(tuple, versions.latest_of_repeated(df, df).collect())) == \
+        sorted(map(tuple, versions.latest_versions(df).collect()))
+
+
+def test_settled_rows_are_taken_as_they_are(spark):
+    df = spark.createDataFrame(rows(SPEC), schemas.APPOINTMENTS)
+    current = star.current_appointments(df)
+    for settled in (star.current_appointments(current, settled=True), star.current_measures(current, ["ClinicID"], settled=True)):
+        assert settled.count() == 3
+    assert "Aggregate" not in star.current_appointments(df, settled=True)._jdf.queryExecution().executedPlan().toString()
