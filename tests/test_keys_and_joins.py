@@ -1,5 +1,7 @@
 """Dense keys, global positions and the lookup join's broadcast and split paths."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,35 @@ def test_positions_and_running_counts_are_exact_for_many_rows(spark):
     plain = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("want", F.coalesce(F.sum(F.col("hit").cast("long")).over(plain), F.lit(0)))
     assert counted.join(want.select("at", "want"), "at").where("before = want").count() == n
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kpi_rows_are_summed_once_and_named_afterwards(spark, small_dir, monkeypatch):
+    from clinicstar.operators import marts
+    from clinicstar.sources.tables import Sources, read_sources
+
+    got = marts.appointment_kpi(read_sources(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(Date#[^)]*ClinicName", plan_of(got))
+    monkeypatch.setattr(Sources, "is_small", lambda self, name, limit: name == "patients")
+    by_shuffle = marts.appointment_kpi(read_sources(spark, small_dir))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_shuffle.collect()))
+
+
+def test_a_large_patient_table_is_joined_before_rows_get_names(spark, small_dir, monkeypatch):
+    from clinicstar.operators import marts
+    from clinicstar.sources.tables import Sources, read_sources
+
+    src = read_sources(spark, small_dir)
+    kpi, detail = (sorted(map(tuple, f(src).collect())) for f in (marts.appointment_kpi, marts.appointment_detail))
+    monkeypatch.setattr(Sources, "is_small", lambda self, name, limit: name != "patients")
+    src = read_sources(spark, small_dir)
+    rows = marts.appointment_detail(src)
+    assert plan_of(rows).index("Join [PatientID#") > plan_of(rows).index("Join [ClinicID#")
+    assert sorted(map(tuple, rows.collect())) == detail
+    # Without the few unknown patients no row has to be shuffled to a patient record.
+    rows = marts.appointment_kpi(src)
+    assert "_salt" not in plan_of(rows)
+    assert sorted(map(tuple, rows.collect())) == kpi
