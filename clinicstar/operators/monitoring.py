@@ -24,6 +24,7 @@ from .analytics import calendar_fact
 from .joins import source_join
 from .marts import ID_GRAIN, NAME_GRAIN, name_lookups
 from .star import distinct_patients, matched_appointments, patient_semi_join, reporting_calendar
+from .versions import split_repeated
 
 # Each count of the KPI table and the visits it counts.
 MEASURES = {"ApptCount": "true", "CompletedCount": "IsCompleted", "NoShowCount": "IsNoShow", "CancelCount": "IsCanceled"}
@@ -41,7 +42,7 @@ def snapshot_changes(sources: Sources, base_date: str | dt.date | None = None,
     ``by_new`` comes from appointments first loaded after ``base_date`` (by
     default 24 days before the reporting date), ``by_revised`` from later
     versions of the others.  One aggregate by appointment picks the version
-    that each snapshot shows."""
+    that each snapshot shows; appointments loaded once need none."""
     today = dates.as_date(as_of, default_reporting_date())
     base = dates.as_date(base_date, (today - dt.timedelta(days=24)).isoformat())
     until = lambda day: F.col("CreatedAt") < F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
@@ -49,9 +50,13 @@ def snapshot_changes(sources: Sources, base_date: str | dt.date | None = None,
     columns = [*ID_GRAIN, "PatientID", *flags]
     rows = (validate.accepted(sources.appointments).where(until(today)).withColumns(flags)
             .select("AppointmentID", "CreatedAt", F.when(until(base), F.col("CreatedAt")).alias("early"), *columns))
-    versions = rows.groupBy("AppointmentID").agg(
+    repeated, alone = split_repeated(rows, sources.appointments)
+    versions = repeated.groupBy("AppointmentID").agg(
         *[F.max_by(c, "CreatedAt").alias(f"after_{c}") for c in columns],
         *[F.max_by(c, "early").alias(f"before_{c}") for c in columns])
+    versions = versions.unionByName(alone.select(
+        "AppointmentID", *[F.col(c).alias(f"after_{c}") for c in columns],
+        *[F.when(F.col("early").isNotNull(), F.col(c)).alias(f"before_{c}") for c in columns]))
     version = lambda side: F.struct(F.lit(side == "after").alias("after"), *[F.col(f"{side}_{c}").alias(c) for c in columns])
     shown = versions.select(
         F.col("before_PatientID").isNull().alias("new"),
