@@ -95,6 +95,8 @@ def test_near_duplicate_groups_equal_all_pairs(docs, no_docs, texts):
     assert {r["doc_id"]: r["component_id"] for r in got} == group and len(got) == len(rows)
     assert simhash.near_duplicates(docs).count() == len(texts)
     assert simhash.near_duplicates(no_docs).count() == 0
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_shards_have_gapless_slots(docs, no_docs, texts):
