@@ -155,3 +155,9 @@ def test_parts_are_replaced_added_and_dropped(spark, layers):
     layers.append_table(rows((5, "a", "b")), "raw", "u")
     layers.append_table(rows((6, "a", "b")), "raw", "u")
     assert layers.read("raw", "u").count() == 2
+
+
+def test_tables_are_stored_packed(spark, layers):
+    written = layers.write(spark.range(10), "raw", "numbers")
+    files = [f.rsplit("/", 1)[-1] for f in layers.read_written(written).inputFiles()]
+    assert files and all(".zstd." in f for f in files)
