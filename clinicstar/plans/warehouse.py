@@ -167,8 +167,10 @@ def write_clustered_appointments(layers: Layers, current: DataFrame, partitions:
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
-    """Export ``df`` as CSV into the new folder ``folder`` and read it back with ``schema``."""
-    csv_io.export_csv(df, folder)
+    """Export ``df`` as CSV into the new folder ``folder`` and read it back with ``schema``.
+
+    The files are packed with gzip, as text takes many times the space of the stored tables."""
+    csv_io.export_csv(df, folder, "gzip")
     return csv_io.read_csv(spark, folder, schema)
 
 

@@ -33,9 +33,9 @@ CSV_OPTIONS = {
 EMPTY_MARKER = "\u0000"
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header into the new folder ``path``."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV files with a header into the new folder ``path``, packed if ``compression`` names a codec."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

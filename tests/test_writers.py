@@ -84,6 +84,15 @@ def test_csv_round_trip_keeps_nulls_spaces_and_quotes(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, detail.collect()))
 
 
+def test_csv_round_trip_packs_its_files(spark, scratch):
+    kpi = marts.appointment_kpi(golden(spark))
+    back = warehouse.csv_round_trip(spark, kpi, f"{scratch}/kpi_csv", schemas.KPI)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, kpi.collect()))
+    assert all(f.endswith(".csv.gz") for f in back.inputFiles())
+    header = spark.read.text(f"{scratch}/kpi_csv").first()[0]
+    assert header == ",".join(schemas.KPI.names)
+
+
 def test_csv_read_fails_on_malformed_lines(spark, scratch):
     path = f"{scratch}/bad_csv"
     spark.createDataFrame([("2026-01-05", "not a number")], "a string, b string").write.csv(path, header=True)
