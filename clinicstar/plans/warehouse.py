@@ -116,7 +116,8 @@ def build_warehouse(layers: Layers, sources: Sources, as_of: str | dt.date | Non
     the published ones as they were.  Returns one row per table: layer, table_name, row_count."""
     spark = layers.spark
     loads = {name: validate.checked_load(getattr(sources, name), name)[0] for name in LOOKUPS}
-    accepted, quarantined = _both_parts(materialize(split_extract(sources.appointments), "extract"))
+    # Checking the extract again for the rejected rows costs less than storing one more copy of all its rows.
+    accepted, quarantined = _both_parts(split_extract(sources.appointments))
     loads |= {"patients": _declared(sources.patients, "patients"), "appointments": accepted,
               "appointments_quarantine": quarantined}
     layers.publish(*[layers.write(df, "raw", name) for name, df in loads.items()])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from clinicstar import schemas
+from clinicstar.session import checkpoint_root
 from clinicstar.sources.tables import Sources
 
 D = dt.date.fromisoformat
@@ -70,3 +72,8 @@ def with_appointments(spark: SparkSession, rows: list[tuple]) -> Sources:
     tables = lookups(spark)
     tables["appointments"] = spark.createDataFrame(rows, schemas.APPOINTMENTS)
     return Sources(**tables)
+
+
+def stored_copies(spark, name):
+    """The intermediate tables called ``name`` that jobs of this session stored."""
+    return set(Path(f"{checkpoint_root(spark)}/clinicstar/materialized".removeprefix("file:")).glob(f"*-{name}"))

@@ -11,7 +11,7 @@ from clinicstar.operators.validate import SchemaViolation
 from clinicstar.plans import warehouse
 from clinicstar.sources import csv_io
 from clinicstar.sources.tables import read_sources
-from fixtures import LOADED, golden, lookups
+from fixtures import LOADED, golden, lookups, stored_copies
 
 
 def counts(df):
@@ -155,6 +155,12 @@ def test_databases_are_typed_and_read_by_name_in_later_sessions(spark, layers, o
     assert (zips.row_count, zips.null_count) == (src.patients.count(), src.patients.where("ZipCode is null").count())
 
 
+def test_full_refresh_stores_no_copy_of_the_extract_beside_its_tables(spark, layers):
+    before = stored_copies(spark, "extract")
+    warehouse.build_warehouse(layers, golden(spark))
+    assert stored_copies(spark, "extract") == before
+
+
 def test_parts_are_replaced_added_and_dropped(spark, layers):
     rows = lambda *r: spark.createDataFrame(r, "k int, v string, p string")
     layers.overwrite_table(rows((1, "x", "m1"), (2, "y", "m2"), (3, "z", "m3")), "live", "t", "p")
