@@ -12,6 +12,7 @@ from clinicstar.plans import incremental, warehouse
 from clinicstar.session import DATABASES_CONF
 from clinicstar.sources.tables import read_sources
 from clinicstar.streaming import appointments as streaming
+from fixtures import stored_copies
 
 
 def same(a, b):
@@ -28,6 +29,14 @@ def test_incremental_refresh_equals_full_kpi(spark, layers, odd_dir, cutoff):
     same(got, marts.appointment_kpi(src))
 
 
+def test_first_load_is_stored_once(spark, layers, odd_dir):
+    src = read_sources(spark, odd_dir)
+    before = stored_copies(spark, "incoming")
+    incremental.refresh(layers, src, src.appointments, tables=())
+    assert stored_copies(spark, "incoming") == before
+    same(incremental.stored_appointments(layers), star.current_appointments(src.appointments))
+
+
 def test_later_refresh_merges_all_new_rows_and_moves_the_calendar(spark, layers, odd_dir):
     src = read_sources(spark, odd_dir)
     before = lambda day: F.col("CreatedAt") < F.lit(dt.datetime.fromisoformat(day))
