@@ -154,8 +154,11 @@ def test_stream_kpi_equals_full_kpi(spark, layers, scratch, odd_dir):
     parts = _split_files(spark, src.appointments, f"{scratch}/parts", 3)
     source = f"{scratch}/incoming"
     _stage(spark, parts, source, [2, 0, 1])
+    before = stored_copies(spark, "incoming")
     got = streaming.run_kpi(spark, source, src, layers, f"{scratch}/checkpoint", max_files_per_trigger=1)
     same(got, marts.appointment_kpi(src))
+    # Only the second and third batch had stored rows to be merged with.
+    assert len(stored_copies(spark, "incoming") - before) == 2
 
 
 def test_restarted_kpi_stream_changes_nothing(spark, layers, scratch, small_dir):
