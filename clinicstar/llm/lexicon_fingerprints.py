@@ -60,15 +60,19 @@ def _digest(found: Column) -> Column:
     return F.when(F.size(found) > 0, F.lower(F.lpad(F.hex(number), DIGITS, "0"))).otherwise("0" * DIGITS)
 
 
-def _look_up(found: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``found`` whose ``term`` is usable.
+def _usable_terms(held: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable terms in ``held``, a list ``often`` or ``seldom`` for each ``row_id``; a term and its part are one number.
 
     Frequent terms, which make up most rows, are told apart where they are; only the others are shuffled, and
     none of those is in so many texts that it overfills a task."""
     frequent = known.where("frequent")
     rare = known.where("usable and not frequent").select("term")
-    return found.join(F.broadcast(frequent.where("usable").select("term")), "term", "left_semi").unionByName(
-        found.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(rare, "term"))
+    number = (F.col("term") * 4 + F.col("part")).alias("number")
+    often = held.join(F.broadcast(frequent.where("usable").select("term")), "term", "left_semi").select("row_id", number)
+    seldom = held.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(rare, "term").select("row_id", number)
+    # A text's rare terms come from many tasks.  They travel as plain numbers, as lists of one take several times the room.
+    return (often.groupBy("row_id").agg(F.collect_list("number").alias("often")),
+            seldom.repartition("row_id").groupBy("row_id").agg(F.collect_list("number").alias("seldom")))
 
 
 def _with_print(found: DataFrame, held: Column, name: str) -> DataFrame:
@@ -105,12 +109,14 @@ def fingerprints(texts: DataFrame, known: DataFrame, text: str = "text", revised
                        "text_terms")
     held = rows.select("row_id", F.posexplode("parts").alias("part", "terms")).select(
         "row_id", "part", F.explode("terms").alias("term"))
-    # A term and its part travel as one number.
-    prints = _look_up(held, known).groupBy("row_id").agg(F.collect_list(F.col("term") * 4 + F.col("part")).alias("found"))
+    often, seldom = _usable_terms(held, known)
+    listed = [F.coalesce(c, F.array().cast("array<bigint>")) for c in ("often", "seldom")]
+    prints = rows.drop("parts").join(often, "row_id", "left").join(seldom, "row_id", "left").withColumn(
+        "found", F.concat(*listed)).drop("often", "seldom")
     for name, other in zip(names.values(), (2, 1)):
         prints = _with_print(prints, F.expr(f"transform(filter(found, t -> t % 4 != {other}), t -> t div 4)"), name)
     alone = lambda n: F.concat(F.lit("text:"), F.lower(F.hex(f"{n}_hash")))
-    return rows.drop("parts").join(prints.drop("found"), "row_id", "left").select(
+    return prints.select(
         *[F.col("row")[c].alias(c) for c in keep], *[F.coalesce(n, alone(n)).alias(n) for n in names.values()])
 
 

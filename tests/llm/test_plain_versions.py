@@ -56,6 +56,15 @@ def test_fingerprints_equal_a_plain_version(spark):
         assert r["revised_fingerprint"] == _fingerprint(revised[r["doc_id"]], known)
 
 
+def test_rare_terms_are_listed_after_their_shuffle(spark):
+    docs = spark.createDataFrame([(i, f"one{i % 9} two{i % 7}") for i in range(60)], "doc_id long, text string")
+    prints = lexicon_fingerprints.fingerprints(docs, lexicon_fingerprints.lexicon(docs))
+    steps = [line.lstrip(" :+-") for line in prints._jdf.queryExecution().executedPlan().toString().splitlines()]
+    below = [steps[i + 1].split(" ")[0] for i, step in enumerate(steps) if "partial_collect_list" in step]
+    # Frequent terms are listed where their text is.
+    assert sorted(step == "Exchange" for step in below) == [False, True]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choices("abc ", k=rng.randint(0, 60))) + str(i) for i in range(3000)]
