@@ -13,6 +13,8 @@ neighbouring densities; texts with up to about twice as many can be compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ MIN_DOCS = 2
 MAX_SHARE = 0.1
 # Terms are known by this many bits of their hash.
 TERM_BITS = 44
-# Terms in more than this share of the documents are looked up by broadcast.  There are at most as many of them as
+# Terms in more than this share of the documents are looked up where they are.  There are at most as many of them as
 # a document has terms on average, divided by this share.
 FREQUENT_SHARE = 0.001
 
@@ -60,24 +62,27 @@ def _digest(found: Column) -> Column:
     return F.when(F.size(found) > 0, F.lower(F.lpad(F.hex(number), DIGITS, "0"))).otherwise("0" * DIGITS)
 
 
-def _usable_terms(held: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable terms in ``held``, a list ``often`` or ``seldom`` for each ``row_id``; a term and its part are one number.
+def _numbered(part: int) -> Callable[[Column], Column]:
+    return lambda term: term * 4 + part
+
 
-    Frequent terms, which make up most rows, are told apart where they are; only the others are shuffled, and
-    none of those is in so many texts that it overfills a task."""
-    frequent = known.where("frequent")
-    rare = known.where("usable and not frequent").select("term")
-    number = (F.col("term") * 4 + F.col("part")).alias("number")
-    often = held.join(F.broadcast(frequent.where("usable").select("term")), "term", "left_semi").select("row_id", number)
-    seldom = held.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(rare, "term").select("row_id", number)
+def _usable_others(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The usable terms among the ``others`` of each ``row_id``, as the list ``seldom``.
+
+    None of these terms is in so many texts that it overfills a task."""
+    held = rows.select("row_id", F.explode("others").alias("number")).select(
+        "row_id", F.expr("number div 4").alias("term"), (F.col("number") % 4).cast("int").alias("part"))
+    found = held.join(known.where("usable and not frequent").select("term"), "term")
     # A text's rare terms come from many tasks.  They travel as plain numbers, as lists of one take several times the room.
-    return (often.groupBy("row_id").agg(F.collect_list("number").alias("often")),
-            seldom.repartition("row_id").groupBy("row_id").agg(F.collect_list("number").alias("seldom")))
+    return found.select("row_id", (F.col("term") * 4 + F.col("part")).alias("number")).repartition("row_id").groupBy(
+        "row_id").agg(F.collect_list("number").alias("seldom"))
+
 
+def _with_print(found: DataFrame, held: Column, n_terms: Column, name: str) -> DataFrame:
+    """``found`` with the fingerprint of a text in ``name``, null if no term is left in any subset.
 
-def _with_print(found: DataFrame, held: Column, name: str) -> DataFrame:
-    """``found`` with the fingerprint of the terms ``held`` in ``name``, null if none is left in any subset."""
-    dense = found.withColumn("_held", held).withColumn("_level", _level(F.size("_held")))
+    The text has ``n_terms`` usable terms; ``held`` may lack those that its density leaves out."""
+    dense = found.withColumn("_held", held).withColumn("_level", _level(n_terms))
     at = f"filter({{}}, t -> ((t div {SUBSETS}) & (shiftleft(1L, _level + {{}}) - 1)) = 0)"
     dense = dense.withColumn("_own", F.expr(at.format("_held", 0))).withColumn("_thin", F.expr(at.format("_own", 1)))
     hashes = [_digest(F.expr(f"filter({c}, t -> t % {SUBSETS} = {i})")) for c in ("_own", "_thin") for i in range(SUBSETS)]
@@ -103,18 +108,31 @@ def fingerprints(texts: DataFrame, known: DataFrame, text: str = "text", revised
     split = texts.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.monotonically_increasing_id().alias("row_id"),
                          *[F.xxhash64(text_or_empty(c)).alias(f"{n}_hash") for c, n in names.items()],
                          terms(text_or_empty(text)).alias("a"), terms(text_or_empty(revised or text)).alias("b"))
-    # Terms of both versions, of the first alone and of the second alone.
+    hashes = [f"{n}_hash" for n in names.values()]
+    # Terms of both versions, of the first alone and of the second alone; a term and its part are one number.
     parts = [F.array_intersect("a", "b"), F.array_except("a", "b"), F.array_except("b", "a")] if revised else [F.col("a")]
-    rows = materialize(split.select("row", "row_id", *[f"{n}_hash" for n in names.values()], F.array(*parts).alias("parts")),
-                       "text_terms")
-    held = rows.select("row_id", F.posexplode("parts").alias("part", "terms")).select(
-        "row_id", "part", F.explode("terms").alias("term"))
-    often, seldom = _usable_terms(held, known)
-    listed = [F.coalesce(c, F.array().cast("array<bigint>")) for c in ("often", "seldom")]
-    prints = rows.drop("parts").join(often, "row_id", "left").join(seldom, "row_id", "left").withColumn(
-        "found", F.concat(*listed)).drop("often", "seldom")
-    for name, other in zip(names.values(), (2, 1)):
-        prints = _with_print(prints, F.expr(f"transform(filter(found, t -> t % 4 != {other}), t -> t div 4)"), name)
+    numbered = split.select("row", "row_id", *hashes, F.concat(
+        *[F.transform(part, _numbered(i)) for i, part in enumerate(parts)]).alias("numbers"))
+    # Frequent terms make up most of a text.  There are few different ones, so they are told apart where the text is.
+    frequent = known.where("frequent").select("term", "usable").collect()
+    chosen = "filter(numbers, t -> t div 4 {} ({}))"
+    listed = lambda rows: ", ".join(["-1L", *[f"{r['term']}L" for r in rows]])  # no term is negative
+    versions = list(zip(names.values(), (2, 1)))
+    of_version = "filter({}, t -> t % 4 != {})"
+    told = numbered.select(
+        "row", "row_id", *hashes, F.expr(chosen.format("in", listed(r for r in frequent if r["usable"]))).alias("often"),
+        F.expr(chosen.format("not in", listed(frequent))).alias("others")).withColumns(
+        {f"{n}_often": F.size(F.expr(of_version.format("often", other))) for n, other in versions})
+    # A text has at least its frequent terms, so what their number alone leaves out is left out in any case.
+    least = _level(F.least(*[f"{n}_often" for n in names.values()]) if revised else F.col("fingerprint_often"))
+    rows = materialize(told.withColumn("_least", least).withColumn("often", F.expr(
+        f"filter(often, t -> ((t div {4 * SUBSETS}) & (shiftleft(1L, _least) - 1)) = 0)")).drop("_least"), "text_terms")
+    prints = rows.drop("others").join(_usable_others(rows, known), "row_id", "left").withColumn(
+        "seldom", F.coalesce("seldom", F.array().cast("array<bigint>"))).withColumn("found", F.concat("often", "seldom"))
+    for name, other in versions:
+        held = F.expr(f"transform({of_version.format('found', other)}, t -> t div 4)")
+        n_terms = F.col(f"{name}_often") + F.size(F.expr(of_version.format("seldom", other)))
+        prints = _with_print(prints, held, n_terms, name)
     alone = lambda n: F.concat(F.lit("text:"), F.lower(F.hex(f"{n}_hash")))
     return prints.select(
         *[F.col("row")[c].alias(c) for c in keep], *[F.coalesce(n, alone(n)).alias(n) for n in names.values()])

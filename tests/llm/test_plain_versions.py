@@ -61,8 +61,8 @@ def test_rare_terms_are_listed_after_their_shuffle(spark):
     prints = lexicon_fingerprints.fingerprints(docs, lexicon_fingerprints.lexicon(docs))
     steps = [line.lstrip(" :+-") for line in prints._jdf.queryExecution().executedPlan().toString().splitlines()]
     below = [steps[i + 1].split(" ")[0] for i, step in enumerate(steps) if "partial_collect_list" in step]
-    # Frequent terms are listed where their text is.
-    assert sorted(step == "Exchange" for step in below) == [False, True]
+    # Frequent terms stay where their text is, so only rare ones are listed anew.
+    assert [step == "Exchange" for step in below] == [True]
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
