@@ -61,6 +61,14 @@ def test_phrases_equal_a_plain_count(spark):
     assert collocations.phrases(docs.limit(0)).count() == 0
 
 
+def test_words_are_shuffled_without_their_hash(spark):
+    words = collocations.count_words(spark.createDataFrame([("en", b"one naive one")], "lang string, text binary"))
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(lang" in plan and "key#" not in plan.split("Exchange hashpartitioning")[1]
+    hashes = collocations._Hashes("en", b"\xff" * (1 << collocations.FILTER_BITS - 3))
+    assert {(r["word"], r["key"], r["f"]) for r in words.collect()} == {("one", hashes[b"one"], 2), ("naive", hashes[b"naive"], 1)}
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
