@@ -105,3 +105,16 @@ def test_words_of_a_long_text_do_not_depend_on_blocks(monkeypatch):
         for a, b in zip(whole, kneser_ney._words(text, kneser_ney._word_signs()), strict=True):
             assert a.tolist() == b.tolist()
     assert [len(x) for x in kneser_ney._words("", kneser_ney._word_signs())] == [0, 0, 0]
+
+
+def test_a_quality_model_is_unpacked_without_a_second_copy():
+    import pickle
+    import tracemalloc
+    costs = np.arange(kneser_ney.CLASSES**kneser_ney.ORDER, dtype=np.float32) % 1000
+    packed = pickle.dumps(kneser_ney.Model(costs, 2.5))
+    tracemalloc.start()
+    model = pickle.loads(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.mean == 2.5 and np.array_equal(model.costs, costs)
+    assert peak < 1.5 * costs.nbytes + len(packed)
