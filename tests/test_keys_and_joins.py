@@ -161,3 +161,21 @@ def test_a_large_patient_table_is_joined_before_rows_get_names(spark, small_dir,
     rows = marts.appointment_kpi(src)
     assert "_salt" not in plan_of(rows)
     assert sorted(map(tuple, rows.collect())) == kpi
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    import time
+
+    from clinicstar.session import materialize
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+", disk.getAllBlocks().mkString(" ")))
+    before = shuffled()
+    assert materialize(spark.range(1000).repartition(5, "id"), "numbers").count() == 1000
+    # Spark removes the files in the background; the count leaves a shuffle of one number a task.
+    kept = {name.split("_")[1] for name in shuffled() - before}
+    for _ in range(50):
+        kept = {name.split("_")[1] for name in shuffled() - before}
+        if len(kept) <= 1:
+            break
+        time.sleep(0.1)
+    assert len(kept) <= 1
